@@ -47,3 +47,16 @@ def revision_texts(wiki: Wiki, rev_ids: DataFrame, id_col: str) -> DataFrame:
     wanted = rev_ids.select(F.col(id_col).alias("_want")).distinct()
     revs = wiki.page_revision.select("rev_id", "content")
     return revs.join(wanted, revs.rev_id == wanted._want, "left_semi").dropDuplicates(["rev_id"])
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+CURRENT_PAGE_TEXT_SQL = """
+SELECT DISTINCT p.page_id, p.page_namespace AS namespace,
+       CASE p.page_namespace WHEN 0 THEN '' WHEN 1 THEN 'Talk:' WHEN 2 THEN 'User:'
+            WHEN 3 THEN 'User talk:' WHEN 4 THEN 'Wikipedia:' WHEN 10 THEN 'Template:'
+            WHEN 14 THEN 'Category:' WHEN 118 THEN 'Draft:'
+            ELSE CAST(p.page_namespace AS VARCHAR) || ':' END
+         || replace(p.page_title, '_', ' ') AS full_title,
+       p.page_latest AS rev_id, r.content
+FROM wiki_page p JOIN page_revision r ON r.rev_id = p.page_latest
+"""

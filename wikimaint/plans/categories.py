@@ -157,3 +157,57 @@ def child_category_page_counts(wiki: Wiki) -> DataFrame:
     held = page_links.join(children, page_links.cl_to == children._c, "left_semi")
     counts = held.groupBy("cl_to").agg(F.countDistinct("cl_from").alias("pages"))
     return edges.join(counts, edges.child == counts.cl_to).select("parent", "child", "pages")
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+DRAFT_POLLUTED_CATEGORIES_SQL = """
+SELECT cl_to AS category, COUNT(DISTINCT cl_from) AS count
+FROM category_link
+WHERE cl_from IN (SELECT page_id FROM wiki_page WHERE page_namespace = 118)
+  AND NOT (contains(cl_to, 'AfC') OR contains(cl_to, 'raft') OR contains(cl_to, 'Pages')
+        OR contains(cl_to, 'pages') OR contains(cl_to, 'edirect') OR contains(cl_to, 'CS1')
+        OR contains(cl_to, 'deletion') OR contains(cl_to, 'rticles') OR contains(cl_to, 'emplate')
+        OR contains(cl_to, 'with') OR contains(cl_to, 'tracking') OR contains(cl_to, 'nfobox'))
+GROUP BY cl_to
+ORDER BY count DESC, category
+"""
+
+CONTAINER_CATEGORIES_WITH_PAGES_SQL = """
+SELECT cl_to AS category, COUNT(DISTINCT cl_from) AS count
+FROM category_link
+WHERE cl_type = 'page'
+  AND cl_to IN (SELECT p.page_title FROM wiki_page p JOIN category_link c ON c.cl_from = p.page_id
+                WHERE c.cl_to = 'Container_categories')
+GROUP BY cl_to
+ORDER BY count DESC, category
+"""
+
+DISAMBIGUATION_CATEGORIES_WITH_PAGES_SQL = CONTAINER_CATEGORIES_WITH_PAGES_SQL.replace(
+    "Container_categories", "Disambiguation_categories")
+
+CATEGORY_MEMBER_COUNTS_SQL = """
+SELECT cl_to AS category,
+       COUNT(DISTINCT CASE WHEN cl_type = 'page' THEN cl_from END) AS pages,
+       COUNT(DISTINCT CASE WHEN cl_type = 'subcat' THEN cl_from END) AS subcats,
+       COUNT(DISTINCT CASE WHEN cl_type = 'file' THEN cl_from END) AS files,
+       COUNT(DISTINCT cl_from) AS total
+FROM category_link
+GROUP BY cl_to
+"""
+
+NAMESPACE_CATEGORY_COUNTS_SQL = """
+SELECT p.page_namespace AS namespace, c.cl_to AS category, COUNT(DISTINCT c.cl_from) AS count
+FROM category_link c JOIN wiki_page p ON p.page_id = c.cl_from
+GROUP BY 1, 2
+"""
+
+CHILD_CATEGORY_PAGE_COUNTS_SQL = """
+WITH edges AS (
+  SELECT DISTINCT c.cl_to AS parent, p.page_title AS child
+  FROM category_link c JOIN wiki_page p ON p.page_id = c.cl_from
+  WHERE p.page_namespace = 14 AND c.cl_type = 'subcat'),
+counts AS (
+  SELECT cl_to, COUNT(DISTINCT cl_from) AS pages FROM category_link
+  WHERE cl_type = 'page' GROUP BY cl_to)
+SELECT e.parent, e.child, c.pages FROM edges e JOIN counts c ON c.cl_to = e.child
+"""

@@ -102,3 +102,65 @@ def wanted_pages(wiki: Wiki) -> DataFrame:
     return wanted.join(counts, wanted.lt_id == counts.pl_target_id).select(
         "lt_id", F.col("lt_namespace").alias("namespace"), F.col("lt_title").alias("title"),
         "sources")
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+_COUNTED_LINKS = """
+  SELECT DISTINCT p.page_id, pl.pl_from, pl.pl_target_id
+  FROM {pages} p
+  JOIN link_target lt ON lt.lt_namespace = p.page_namespace AND lt.lt_title = p.page_title
+  JOIN page_link pl ON pl.pl_target_id = lt.lt_id
+  WHERE pl.pl_from_namespace = 0
+    AND pl.pl_from IN (SELECT page_id FROM wiki_page WHERE page_is_redirect = 0)
+"""
+
+_ORPHANS = """
+  SELECT page_id, page_namespace, page_title FROM wiki_page
+  WHERE page_id IN (SELECT cl_from FROM category_link WHERE cl_to = 'All_orphaned_articles')
+"""
+
+LINKED_ORPHANS_SQL = f"""
+WITH o AS ({_ORPHANS}),
+l AS ({_COUNTED_LINKS.format(pages='o')})
+SELECT o.page_title AS page, COUNT(*) AS count
+FROM l JOIN o ON o.page_id = l.page_id
+GROUP BY o.page_title HAVING COUNT(*) >= 3
+ORDER BY count DESC, page
+"""
+
+INCOMING_LINK_COUNTS_SQL = f"""
+WITH l AS ({_COUNTED_LINKS.format(pages='wiki_page')})
+SELECT p.page_id, p.page_namespace AS namespace, p.page_title AS title,
+       COUNT(l.pl_from) AS links, COUNT(DISTINCT l.pl_from) AS sources
+FROM wiki_page p LEFT JOIN l ON l.page_id = p.page_id
+GROUP BY 1, 2, 3
+"""
+
+UNTAGGED_ORPHANS_SQL = f"""
+WITH a AS (SELECT page_id, page_namespace, page_title FROM wiki_page
+           WHERE page_namespace = 0 AND page_is_redirect = 0),
+l AS ({_COUNTED_LINKS.format(pages='a')})
+SELECT page_id, page_title AS title FROM a
+WHERE page_id NOT IN (SELECT page_id FROM l WHERE pl_from <> page_id)
+  AND page_id NOT IN (SELECT cl_from FROM category_link WHERE cl_to = 'All_orphaned_articles')
+"""
+
+ORPHAN_TAG_AUDIT_SQL = f"""
+WITH o AS ({_ORPHANS}),
+l AS ({_COUNTED_LINKS.format(pages='o')})
+SELECT o.page_id, o.page_namespace AS namespace, o.page_title AS title,
+       COUNT(l.pl_from) AS links,
+       CASE WHEN COUNT(l.pl_from) > 2 THEN 'remove_tag' ELSE 'keep_tag' END AS verdict
+FROM o LEFT JOIN l ON l.page_id = o.page_id
+GROUP BY 1, 2, 3
+"""
+
+WANTED_PAGES_SQL = """
+SELECT lt.lt_id, lt.lt_namespace AS namespace, lt.lt_title AS title,
+       COUNT(DISTINCT pl.pl_from) AS sources
+FROM link_target lt JOIN page_link pl ON pl.pl_target_id = lt.lt_id
+WHERE NOT EXISTS (SELECT 1 FROM wiki_page p
+                  WHERE p.page_namespace = lt.lt_namespace AND p.page_title = lt.lt_title)
+  AND pl.pl_from IN (SELECT page_id FROM wiki_page)
+GROUP BY 1, 2, 3
+"""

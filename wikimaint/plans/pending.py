@@ -120,3 +120,47 @@ def identity_reverts(wiki: Wiki) -> DataFrame:
         "rev_id", F.col("rev_page").alias("page_id"), "restored_rev_id",
         F.when(F.col("_prior_pos") == F.col("_pos") - 1, "null_edit").otherwise("revert")
         .alias("kind"))
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+NULL_PENDING_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT rev_id, content FROM page_revision WHERE content IS NOT NULL)
+SELECT DISTINCT q.pr_stable_revid AS stable_revid, q.pr_revid AS revid
+FROM pending_review q
+JOIN r s ON s.rev_id = q.pr_stable_revid
+JOIN r p ON p.rev_id = q.pr_revid
+WHERE s.content = p.content
+"""
+
+PENDING_ACCEPT_ACTIONS_SQL = f"""
+SELECT DISTINCT 'accept' AS action, revid,
+       'Task 65: Automatically accept, no net change' AS comment
+FROM ({NULL_PENDING_CHANGES_SQL})
+"""
+
+PENDING_BACKLOG_SQL = """
+WITH q AS (SELECT q.*, p.page_namespace FROM pending_review q
+           JOIN wiki_page p ON p.page_id = q.pr_page_id),
+e AS (SELECT page_namespace, COUNT(*) AS entries
+      FROM (SELECT DISTINCT page_namespace, pr_stable_revid, pr_revid FROM q) GROUP BY 1)
+SELECT q.page_namespace AS namespace, COUNT(DISTINCT q.pr_page_id) AS pages,
+       ANY_VALUE(e.entries) AS entries,
+       MIN(q.pr_pending_since) AS oldest, MAX(q.pr_pending_since) AS newest
+FROM q JOIN e ON e.page_namespace = q.page_namespace
+GROUP BY 1
+"""
+
+LOAD_PENDING_QUEUE_SQL = """
+WITH g AS (
+  SELECT pr_page_id, pr_stable_revid, pr_revid,
+         arg_min(pr_pending_since, (pr_pending_since, pr_size_diff)) AS pending_since,
+         arg_min(pr_size_diff, (pr_pending_since, pr_size_diff)) AS size_diff
+  FROM pending_review GROUP BY 1, 2, 3),
+r AS (SELECT DISTINCT rev_id, rev_page FROM page_revision)
+SELECT pr_page_id AS page_id, pr_stable_revid AS stable_revid, pr_revid AS revid,
+       pending_since, size_diff,
+       (EXISTS (SELECT 1 FROM r WHERE r.rev_id = g.pr_stable_revid AND r.rev_page = g.pr_page_id)
+        AND EXISTS (SELECT 1 FROM r WHERE r.rev_id = g.pr_revid AND r.rev_page = g.pr_page_id)
+        AND pr_stable_revid < pr_revid) AS valid
+FROM g
+"""

@@ -153,3 +153,60 @@ def triage_backlog(wiki: Wiki, as_of: dt.datetime = DEFAULT_BACKLOG_TIME) -> Dat
                           F.col("page_is_redirect").alias("is_redirect"),
                           bucket.alias("age_bucket")).agg(
         F.countDistinct("ptrp_page_id").alias("pages"), F.min("ptrp_created").alias("oldest"))
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+PAGES_TO_UNREVIEW_SQL = """
+SELECT DISTINCT p.page_id AS pageid, replace(p.page_title, '_', ' ') AS title, g.gu_name AS user
+FROM global_account g
+JOIN wiki_actor a ON a.actor_name = g.gu_name
+JOIN triage_page t ON t.ptrp_last_reviewed_by = a.actor_user AND t.ptrp_reviewed = 3
+JOIN wiki_page p ON p.page_id = t.ptrp_page_id AND p.page_namespace = 0
+WHERE list_contains(g.gu_groups, 'global-rollbacker')
+  AND NOT EXISTS (SELECT 1 FROM local_user_group u
+                  WHERE u.ug_user = a.actor_user AND u.ug_group IN ('autoreviewer', 'sysop'))
+"""
+
+UNREVIEW_ACTIONS_SQL = f"""
+SELECT 'unreview' AS action, pageid, 0 AS reviewed, user FROM ({PAGES_TO_UNREVIEW_SQL})
+"""
+
+GLOBAL_GROUP_REVIEWS_SQL = """
+SELECT gg.global_group, t.ptrp_reviewed AS state, COUNT(DISTINCT t.ptrp_page_id) AS pages
+FROM triage_page t
+JOIN wiki_page p ON p.page_id = t.ptrp_page_id AND p.page_namespace = 0
+JOIN wiki_actor a ON a.actor_user = t.ptrp_last_reviewed_by
+JOIN (SELECT gu_name, unnest(gu_groups) AS global_group FROM global_account) gg
+  ON gg.gu_name = a.actor_name
+GROUP BY 1, 2
+"""
+
+REVIEWER_ACTIVITY_SQL = """
+WITH t AS (SELECT DISTINCT ptrp_page_id, ptrp_reviewed, ptrp_last_reviewed_by
+           FROM triage_page WHERE ptrp_last_reviewed_by <> 0),
+n AS (SELECT actor_user, min(actor_name) AS user FROM wiki_actor
+      WHERE actor_user IS NOT NULL GROUP BY 1)
+SELECT t.ptrp_last_reviewed_by AS user_id, n.user,
+       COUNT(DISTINCT CASE WHEN ptrp_reviewed = 1 THEN ptrp_page_id END) AS reviewed,
+       COUNT(DISTINCT CASE WHEN ptrp_reviewed = 2 THEN ptrp_page_id END) AS deletion,
+       COUNT(DISTINCT CASE WHEN ptrp_reviewed = 3 THEN ptrp_page_id END) AS autopatrolled,
+       COUNT(DISTINCT CASE WHEN ptrp_reviewed = 0 THEN ptrp_page_id END) AS unreviewed,
+       COUNT(DISTINCT ptrp_page_id) AS pages
+FROM t LEFT JOIN n ON n.actor_user = t.ptrp_last_reviewed_by
+GROUP BY 1, 2
+"""
+
+TRIAGE_BACKLOG_SQL = """
+WITH t AS (
+  SELECT ptrp_page_id, ptrp_created,
+         floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(ptrp_created))
+               / 86400000000) AS age
+  FROM triage_page
+  WHERE ptrp_reviewed = 0 AND ptrp_created <= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+SELECT p.page_namespace AS namespace, p.page_is_redirect AS is_redirect,
+       CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30'
+            WHEN age <= 90 THEN '31-90' ELSE '91+' END AS age_bucket,
+       COUNT(DISTINCT t.ptrp_page_id) AS pages, MIN(t.ptrp_created) AS oldest
+FROM t JOIN wiki_page p ON p.page_id = t.ptrp_page_id
+GROUP BY 1, 2, 3
+"""
