@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikimaint.operators import revisions
-from wikimaint.plans import (categories, orphans, pending, redirects, reminders, review,
-                             rewrites)
+from wikimaint.plans import (categories, graphs, ingest, orphans, pending, redirects, reminders,
+                             review, rewrites, sketches)
 from wikimaint.sources.tables import load_wiki
 
 
@@ -222,3 +222,54 @@ def draft_category_leaks(spark: SparkSession, location: str) -> DataFrame:
 
 def closed_case_holds(spark: SparkSession, location: str) -> DataFrame:
     return rewrites.closed_case_holds(load_wiki(spark, location))
+
+
+# Graphs
+def category_descendants(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.category_descendants(load_wiki(spark, location))
+
+
+def category_cycles(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.category_cycles(load_wiki(spark, location))
+
+
+def link_pagerank(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.link_pagerank(load_wiki(spark, location))
+
+
+def walled_gardens(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.walled_gardens(load_wiki(spark, location))
+
+
+# Ingestion
+def ingest_wiki_pages(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_wiki_pages(load_wiki(spark, location))
+
+
+def ingest_revision_dump(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_revision_dump(load_wiki(spark, location))
+
+
+def ingest_link_edges(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_link_edges(load_wiki(spark, location))
+
+
+def ingest_triage_state(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_triage_state(load_wiki(spark, location))
+
+
+# Sketches and similarity
+def approx_distinct_linkers(spark: SparkSession, location: str) -> DataFrame:
+    return sketches.approx_distinct_linkers(load_wiki(spark, location))
+
+
+def approx_top_linked_targets(spark: SparkSession, location: str) -> DataFrame:
+    return sketches.approx_top_linked_targets(load_wiki(spark, location))
+
+
+def approx_page_length_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return sketches.approx_page_length_quantiles(load_wiki(spark, location))
+
+
+def near_duplicate_pages(spark: SparkSession, location: str) -> DataFrame:
+    return sketches.near_duplicate_pages(load_wiki(spark, location))
