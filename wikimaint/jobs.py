@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wikimaint.config import run_folder
 from wikimaint.operators import revisions
-from wikimaint.plans import (categories, graphs, ingest, orphans, pending, redirects, reminders,
-                             review, rewrites, sketches)
+from wikimaint.plans import (categories, graphs, ingest, latest_text, orphans, pending,
+                             redirects, reminders, review, rewrites, sketches)
 from wikimaint.sources.tables import load_wiki
+from wikimaint.streaming import jobs as stream_jobs
 
 
 # Category reports
@@ -273,3 +275,37 @@ def approx_page_length_quantiles(spark: SparkSession, location: str) -> DataFram
 
 def near_duplicate_pages(spark: SparkSession, location: str) -> DataFrame:
     return sketches.near_duplicate_pages(load_wiki(spark, location))
+
+
+# Latest text and streams. Streams run until the input present at start is
+# consumed, under a fresh folder below the shared checkpoint folder.
+def upsert_current_text(spark: SparkSession, location: str) -> DataFrame:
+    return latest_text.upsert_current_text(load_wiki(spark, location))
+
+
+def stream_patrollable_redirects(spark: SparkSession, location: str) -> DataFrame:
+    run = run_folder(spark, "stream_patrollable_redirects")
+    stream_jobs.start_patrol_stream(spark, location, f"{run}/out", f"{run}/checkpoint"
+                                    ).awaitTermination()
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_null_pending_changes(spark: SparkSession, location: str) -> DataFrame:
+    run = run_folder(spark, "stream_null_pending_changes")
+    stream_jobs.start_null_pending_stream(spark, location, f"{run}/out", f"{run}/checkpoint"
+                                          ).awaitTermination()
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_current_text(spark: SparkSession, location: str) -> DataFrame:
+    run = run_folder(spark, "stream_current_text")
+    stream_jobs.start_latest_text_stream(spark, location, f"{run}/table", f"{run}/checkpoint"
+                                         ).awaitTermination()
+    return latest_text.read_latest_table(spark, f"{run}/table")
+
+
+def revision_activity_windows(spark: SparkSession, location: str) -> DataFrame:
+    run = run_folder(spark, "revision_activity_windows")
+    stream_jobs.start_activity_stream(spark, location, f"{run}/out", f"{run}/checkpoint"
+                                      ).awaitTermination()
+    return stream_jobs.read_activity(spark, f"{run}/out")
