@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wikimaint.config import run_folder
 from wikimaint.operators import revisions
-from wikimaint.plans import (categories, graphs, ingest, latest_text, orphans, pending,
-                             redirects, reminders, review, rewrites, sketches)
+from wikimaint.plans import (categories, graphs, ingest, latest_text, maintenance, orphans,
+                             pending, redirects, reminders, review, rewrites, sketches)
 from wikimaint.sources.tables import load_wiki
 from wikimaint.streaming import jobs as stream_jobs
 
@@ -309,3 +309,9 @@ def revision_activity_windows(spark: SparkSession, location: str) -> DataFrame:
     stream_jobs.start_activity_stream(spark, location, f"{run}/out", f"{run}/checkpoint"
                                       ).awaitTermination()
     return stream_jobs.read_activity(spark, f"{run}/out")
+
+
+# One maintenance run over the snapshot, written below the shared folder.
+def scheduled_maintenance_run(spark: SparkSession, location: str) -> DataFrame:
+    run = run_folder(spark, "scheduled_maintenance_run")
+    return maintenance.run_maintenance(load_wiki(spark, location), run)
