@@ -7,9 +7,11 @@ candidate pairs share a band, and every candidate is verified exactly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikimaint.config import ensure_checkpoint_dir
 from wikimaint.functions.patterns import SPACE
 from wikimaint.functions.titles import NS_ARTICLE
 from wikimaint.operators.revisions import current_text
@@ -78,28 +80,34 @@ def near_duplicate_pages(wiki: Wiki, threshold: float = 0.8, bands: int = BANDS,
                          rows: int = ROWS) -> DataFrame:
     """Pairs of articles whose shingle sets have Jaccard index >= ``threshold``.
 
-    Identical shingle sets are collapsed first, so each band bucket holds
-    distinct texts only; candidate pairs of distinct texts are verified
-    exactly, then expanded back to the pages sharing each text.
+    Identical texts are collapsed first, so each band bucket holds distinct
+    texts only; candidate pairs of distinct texts are verified exactly on
+    their shingle sets, then expanded back to the pages sharing each text.
     """
     articles = wiki.wiki_page.filter((F.col("page_namespace") == NS_ARTICLE)
                                      & (F.col("page_is_redirect") == 0)).select(
         "page_id", "page_latest")
-    # Shingling is CPU-bound per text; spread texts over all cores first.
     spark = wiki.spark
+    ensure_checkpoint_dir(spark)
     parts = max(spark.sparkContext.defaultParallelism * 2,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
-    texts_in = current_text(wiki, articles).filter(F.col("content").isNotNull())
-    docs = texts_in.repartition(parts, "page_id").select(
-        "page_id", shingle_sets(F.col("content")).alias("shingles"))
-    docs = docs.withColumn("_set", F.sha2(F.array_join(F.col("shingles"), "\n"), 256))
-    texts = docs.groupBy("_set").agg(F.min("page_id").alias("_rep"),
-                                     F.first("shingles").alias("shingles"))
+    # Pages are keyed by a digest of their text, so identical texts are
+    # shingled and compared once. Both inputs of the later joins are
+    # checkpointed: each is read several times, and the text scan and the
+    # CPU-bound shingling should run once.
+    base = (current_text(wiki, articles).filter(F.col("content").isNotNull())
+            .select("page_id", "content", F.sha2(F.col("content"), 256).alias("_set"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    docs = base.select("page_id", "_set").checkpoint()
+    texts = (base.groupBy("_set").agg(F.first("content").alias("content"))
+             .repartition(parts, "_set")
+             .select("_set", shingle_sets(F.col("content")).alias("shingles"))).checkpoint()
+    base.unpersist()
     # Signature: per text, the minimum of each of bands*rows seeded hashes
-    # over its shingles, as one map-side-combined aggregate.
-    # Texts are few rows but many shingles: spread them explicitly, since
-    # adaptive coalescing sizes partitions by the pre-explode bytes.
-    shingle_hashes = texts.repartition(parts, "_set").select(
+    # over its shingles, as one map-side-combined aggregate. The texts were
+    # spread explicitly above: they are few rows but many shingles, and
+    # adaptive coalescing would size partitions by the pre-explode bytes.
+    shingle_hashes = texts.select(
         "_set", F.explode("shingles").alias("_s")).select(
         "_set", F.xxhash64("_s").alias("_h"))
     sig = shingle_hashes.groupBy("_set").agg(*[
