@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.operators import revisions
-from wikimaint.plans import categories, orphans, pending, reminders, review
+from wikimaint.plans import categories, ingest, orphans, pending, reminders, review
 
 CASES = {
     "draft_polluted_categories": (categories.draft_polluted_categories,
@@ -40,6 +40,8 @@ CASES = {
     "load_pending_queue": (pending.load_pending_queue, pending.LOAD_PENDING_QUEUE_SQL),
     "reminder_opt_ins": (reminders.reminder_opt_ins, reminders.REMINDER_OPT_INS_SQL),
     "current_page_text": (revisions.current_page_text, revisions.CURRENT_PAGE_TEXT_SQL),
+    "ingest_link_edges": (ingest.ingest_link_edges, ingest.INGEST_LINK_EDGES_SQL),
+    "ingest_revision_dump": (ingest.ingest_revision_dump, ingest.INGEST_REVISION_DUMP_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",

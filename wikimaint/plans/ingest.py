@@ -62,15 +62,17 @@ def ingest_revision_dump(wiki: Wiki) -> DataFrame:
 
 def _edge_stats(name: str, rows: DataFrame, from_col: str, ns_col: str | None,
                 pages: DataFrame) -> DataFrame:
-    distinct = rows.distinct()
+    """One pass: rows are grouped into distinct rows with their copy count,
+    then matched to their from-page."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     joined = distinct.join(pages, distinct[from_col] == pages._pid, "left")
     stale = (F.col("_pid").isNotNull() & (F.col(ns_col) != F.col("_pns"))) if ns_col else F.lit(False)
-    out = joined.agg(F.count(F.lit(1)).alias("rows_out"),
-                     F.count(F.when(F.col("_pid").isNull(), 1)).alias("dangling"),
-                     F.count(F.when(stale, 1)).alias("stale_namespace"))
-    rows_in = rows.agg(F.count(F.lit(1)).alias("rows_in"))
-    return rows_in.join(out, how="inner").select(
-        F.lit(name).alias("link_table"), "rows_in", "rows_out", "dangling", "stale_namespace")
+    return joined.agg(
+        F.lit(name).alias("link_table"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_in"),
+        F.count(F.lit(1)).alias("rows_out"),
+        F.count(F.when(F.col("_pid").isNull(), 1)).alias("dangling"),
+        F.count(F.when(stale, 1)).alias("stale_namespace"))
 
 
 def ingest_link_edges(wiki: Wiki) -> DataFrame:
@@ -115,3 +117,30 @@ def ingest_triage_state(wiki: Wiki) -> DataFrame:
         F.col("ptrp_created").alias("created"), F.col("_snippet").alias("snippet"),
         _plain_int(F.col("_links")).alias("link_count"),
         _plain_int(F.col("_cats")).alias("category_count"))
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+INGEST_LINK_EDGES_SQL = """
+WITH p AS (SELECT DISTINCT page_id, page_namespace FROM wiki_page),
+c AS (SELECT DISTINCT * FROM category_link),
+l AS (SELECT DISTINCT * FROM page_link),
+t AS (SELECT DISTINCT * FROM template_link)
+SELECT 'category_link' AS link_table, (SELECT COUNT(*) FROM category_link) AS rows_in,
+       COUNT(*) AS rows_out, COUNT(*) FILTER (WHERE p.page_id IS NULL) AS dangling,
+       0 AS stale_namespace
+FROM c LEFT JOIN p ON p.page_id = c.cl_from
+UNION ALL
+SELECT 'page_link', (SELECT COUNT(*) FROM page_link), COUNT(*),
+       COUNT(*) FILTER (WHERE p.page_id IS NULL),
+       COUNT(*) FILTER (WHERE p.page_id IS NOT NULL AND l.pl_from_namespace <> p.page_namespace)
+FROM l LEFT JOIN p ON p.page_id = l.pl_from
+UNION ALL
+SELECT 'template_link', (SELECT COUNT(*) FROM template_link), COUNT(*),
+       COUNT(*) FILTER (WHERE p.page_id IS NULL),
+       COUNT(*) FILTER (WHERE p.page_id IS NOT NULL AND t.tl_from_namespace <> p.page_namespace)
+FROM t LEFT JOIN p ON p.page_id = t.tl_from
+"""
+
+INGEST_REVISION_DUMP_SQL = """
+SELECT DISTINCT r.* FROM page_revision r WHERE r.rev_page IN (SELECT page_id FROM wiki_page)
+"""

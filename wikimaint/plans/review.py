@@ -83,7 +83,8 @@ def global_group_reviews(wiki: Wiki) -> DataFrame:
         F.col("actor_user").isNotNull())
     reviewer_groups = actors.join(accounts, actors.actor_name == accounts.gu_name).select(
         "actor_user", "global_group").distinct()
-    triage = wiki.triage_page.select("ptrp_page_id", "ptrp_reviewed", "ptrp_last_reviewed_by")
+    triage = wiki.triage_page.filter(F.col("ptrp_last_reviewed_by") != 0).select(
+        "ptrp_page_id", "ptrp_reviewed", "ptrp_last_reviewed_by")
     pages = wiki.wiki_page.filter(F.col("page_namespace") == NS_ARTICLE).select("page_id")
     art = triage.join(pages, triage.ptrp_page_id == pages.page_id, "left_semi")
     joined = art.join(reviewer_groups, art.ptrp_last_reviewed_by == reviewer_groups.actor_user)
