@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wikimaint.config import run_folder
 from wikimaint.operators import revisions
 from wikimaint.plans import (categories, graphs, ingest, latest_text, maintenance, orphans,
-                             pending, redirects, reminders, review, rewrites, sketches)
+                             patrol_model, pending, redirects, reminders, review, rewrites,
+                             sketches)
 from wikimaint.sources.tables import load_wiki
 from wikimaint.streaming import jobs as stream_jobs
 
@@ -315,3 +316,8 @@ def revision_activity_windows(spark: SparkSession, location: str) -> DataFrame:
 def scheduled_maintenance_run(spark: SparkSession, location: str) -> DataFrame:
     run = run_folder(spark, "scheduled_maintenance_run")
     return maintenance.run_maintenance(load_wiki(spark, location), run)
+
+
+# Learned scores
+def redirect_patrol_model(spark: SparkSession, location: str) -> DataFrame:
+    return patrol_model.redirect_patrol_model(load_wiki(spark, location))
