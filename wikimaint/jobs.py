@@ -11,7 +11,7 @@ from wikimaint.config import run_folder
 from wikimaint.operators import revisions
 from wikimaint.plans import (categories, graphs, ingest, latest_text, maintenance, orphans,
                              patrol_model, pending, redirects, reminders, review, rewrites,
-                             sketches)
+                             sketches, suggestions)
 from wikimaint.sources.tables import load_wiki
 from wikimaint.streaming import jobs as stream_jobs
 
@@ -321,3 +321,7 @@ def scheduled_maintenance_run(spark: SparkSession, location: str) -> DataFrame:
 # Learned scores
 def redirect_patrol_model(spark: SparkSession, location: str) -> DataFrame:
     return patrol_model.redirect_patrol_model(load_wiki(spark, location))
+
+
+def draft_category_suggestion(spark: SparkSession, location: str) -> DataFrame:
+    return suggestions.draft_category_suggestion(load_wiki(spark, location))
