@@ -90,11 +90,12 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     depth = 0
     while True:
         depth += 1
+        # One expansion per round, checkpointed once; returns and the new
+        # frontier are both cheap filters of it.
         step = (frontier.join(e, frontier.node == e.src)
-                .select("start", F.col("dst").alias("node")).distinct())
+                .select("start", F.col("dst").alias("node")).distinct()).checkpoint()
         closed = step.filter(F.col("start") == F.col("node")).select(
             F.col("start").alias("node"), F.lit(depth).alias("cycle_length"))
-        closed = closed.checkpoint()
         found = _compact(found + [closed])
         done = _union(found).select(F.col("node").alias("start"))
         new = (step.filter(F.col("start") != F.col("node"))
