@@ -7,7 +7,9 @@ import pytest
 from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.operators import revisions
-from wikimaint.plans import categories, ingest, orphans, pending, reminders, review
+from wikimaint.plans import (categories, ingest, latest_text, orphans, pending, redirects,
+                             reminders, review)
+from wikimaint.streaming import jobs as stream_jobs
 
 CASES = {
     "draft_polluted_categories": (categories.draft_polluted_categories,
@@ -42,6 +44,13 @@ CASES = {
     "current_page_text": (revisions.current_page_text, revisions.CURRENT_PAGE_TEXT_SQL),
     "ingest_link_edges": (ingest.ingest_link_edges, ingest.INGEST_LINK_EDGES_SQL),
     "ingest_revision_dump": (ingest.ingest_revision_dump, ingest.INGEST_REVISION_DUMP_SQL),
+    "ingest_triage_state": (ingest.ingest_triage_state, ingest.INGEST_TRIAGE_STATE_SQL),
+    "ingest_wiki_pages": (ingest.ingest_wiki_pages, ingest.INGEST_WIKI_PAGES_SQL),
+    "identity_reverts": (pending.identity_reverts, pending.IDENTITY_REVERTS_SQL),
+    "reviewer_rights_audit": (review.reviewer_rights_audit, review.REVIEWER_RIGHTS_AUDIT_SQL),
+    "upsert_current_text": (latest_text.upsert_current_text, latest_text.UPSERT_CURRENT_TEXT_SQL),
+    "broken_redirects": (redirects.broken_redirects, redirects.BROKEN_REDIRECTS_SQL),
+    "double_redirects": (redirects.double_redirects, redirects.DOUBLE_REDIRECTS_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",
@@ -54,3 +63,11 @@ def test_matches_reference_sql(spark, data_root, dump, name):
     job, sql = CASES[name]
     location = f"{data_root}/{dump}"
     assert_same_rows(job(load_wiki(spark, location)), location, sql, ordered=name in ORDERED)
+
+
+def test_activity_stream_matches_reference_sql(spark, data_root, scratch):
+    location = f"{data_root}/sf0.01"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    stream_jobs.start_activity_stream(spark, location, out, ck).awaitTermination()
+    assert_same_rows(stream_jobs.read_activity(spark, out), location,
+                     stream_jobs.REVISION_ACTIVITY_WINDOWS_SQL)

@@ -144,3 +144,34 @@ FROM t LEFT JOIN p ON p.page_id = t.tl_from
 INGEST_REVISION_DUMP_SQL = """
 SELECT DISTINCT r.* FROM page_revision r WHERE r.rev_page IN (SELECT page_id FROM wiki_page)
 """
+
+INGEST_TRIAGE_STATE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM triage_tag WHERE ptrpt_tag_id IN (1, 2, 9)),
+w AS (SELECT ptrpt_page_id,
+             max(CASE WHEN ptrpt_tag_id = 9 THEN ptrpt_value END) AS snippet,
+             max(CASE WHEN ptrpt_tag_id = 1 THEN ptrpt_value END) AS links,
+             max(CASE WHEN ptrpt_tag_id = 2 THEN ptrpt_value END) AS cats
+      FROM t GROUP BY 1)
+SELECT p.ptrp_page_id AS page_id, p.ptrp_reviewed AS reviewed,
+       NULLIF(p.ptrp_last_reviewed_by, 0) AS last_reviewed_by, p.ptrp_created AS created,
+       w.snippet,
+       CASE WHEN regexp_full_match(w.links, '-?[0-9]+') THEN TRY_CAST(w.links AS INTEGER) END
+         AS link_count,
+       CASE WHEN regexp_full_match(w.cats, '-?[0-9]+') THEN TRY_CAST(w.cats AS INTEGER) END
+         AS category_count
+FROM triage_page p LEFT JOIN w ON w.ptrpt_page_id = p.ptrp_page_id
+"""
+
+INGEST_WIKI_PAGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM wiki_page),
+k AS (SELECT *, COUNT(*) OVER (PARTITION BY page_id) AS same_id,
+             MIN(page_id) OVER (PARTITION BY page_namespace, page_title) AS lo,
+             MAX(page_id) OVER (PARTITION BY page_namespace, page_title) AS hi
+      FROM d)
+SELECT page_id, page_namespace, page_title, page_is_redirect, page_latest, page_len, page_touched
+FROM k
+WHERE page_title IS NOT NULL AND page_title <> '' AND octet_length(encode(page_title)) <= 255
+  AND NOT starts_with(page_title, '_') AND NOT ends_with(page_title, '_')
+  AND NOT regexp_matches(page_title, '[ \\x00-\\x1f\\x7f-\\x9f#<>\\[\\]|{}]')
+  AND page_is_redirect IN (0, 1) AND same_id = 1 AND lo = hi
+"""

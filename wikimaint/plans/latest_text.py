@@ -80,3 +80,12 @@ def upsert_batch(spark: SparkSession, target: str, batch: DataFrame,
     merged = merge_latest(current, batch)
     merged.write.mode("overwrite").parquet(f"{target}/v={number:09d}")
     return number
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows.
+UPSERT_CURRENT_TEXT_SQL = """
+WITH r AS (SELECT DISTINCT rev_id, rev_page, rev_timestamp, content FROM page_revision),
+o AS (SELECT *, row_number() OVER (PARTITION BY rev_page
+                                   ORDER BY rev_timestamp DESC, rev_id DESC) AS k FROM r)
+SELECT rev_page AS page_id, rev_id, rev_timestamp, content FROM o WHERE k = 1
+"""

@@ -164,3 +164,16 @@ SELECT pr_page_id AS page_id, pr_stable_revid AS stable_revid, pr_revid AS revid
         AND pr_stable_revid < pr_revid) AS valid
 FROM g
 """
+
+IDENTITY_REVERTS_SQL = """
+WITH r AS (SELECT DISTINCT rev_id, rev_page, rev_timestamp, content FROM page_revision),
+o AS (SELECT *, row_number() OVER (PARTITION BY rev_page ORDER BY rev_timestamp, rev_id) AS pos
+      FROM r),
+m AS (SELECT a.rev_id, a.rev_page, b.rev_id AS restored, b.pos AS epos, a.pos,
+             row_number() OVER (PARTITION BY a.rev_id ORDER BY b.pos DESC) AS k
+      FROM o a JOIN o b
+        ON a.rev_page = b.rev_page AND b.pos < a.pos AND a.content = b.content)
+SELECT rev_id, rev_page AS page_id, restored AS restored_rev_id,
+       CASE WHEN epos = pos - 1 THEN 'null_edit' ELSE 'revert' END AS kind
+FROM m WHERE k = 1
+"""

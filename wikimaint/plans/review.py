@@ -211,3 +211,22 @@ SELECT p.page_namespace AS namespace, p.page_is_redirect AS is_redirect,
 FROM t JOIN wiki_page p ON p.page_id = t.ptrp_page_id
 GROUP BY 1, 2, 3
 """
+
+REVIEWER_RIGHTS_AUDIT_SQL = """
+WITH g AS (SELECT gu_id, gu_name FROM global_account
+           WHERE list_contains(gu_groups, 'global-rollbacker')),
+l AS (SELECT g.gu_id, g.gu_name, MIN(a.actor_user) AS local_user
+      FROM g LEFT JOIN wiki_actor a ON a.actor_name = g.gu_name GROUP BY 1, 2),
+ug AS (SELECT ug_user, list_sort(list_distinct(list(ug_group))) AS groups
+       FROM local_user_group GROUP BY 1),
+ap AS (SELECT t.ptrp_last_reviewed_by AS u, COUNT(DISTINCT t.ptrp_page_id) AS n
+       FROM triage_page t JOIN wiki_page p ON p.page_id = t.ptrp_page_id
+       WHERE t.ptrp_reviewed = 3 AND p.page_namespace = 0 GROUP BY 1)
+SELECT l.gu_id, l.gu_name AS user, l.local_user,
+       COALESCE(ug.groups, []::VARCHAR[]) AS local_groups,
+       COALESCE(ap.n, 0) AS autopatrolled_pages,
+       (l.local_user IS NOT NULL AND COALESCE(ap.n, 0) > 0
+        AND NOT list_has_any(COALESCE(ug.groups, []::VARCHAR[]), ['autoreviewer', 'sysop']))
+         AS flagged
+FROM l LEFT JOIN ug ON ug.ug_user = l.local_user LEFT JOIN ap ON ap.u = l.local_user
+"""

@@ -132,3 +132,13 @@ def read_activity(spark: SparkSession, output: str) -> DataFrame:
         F.max(F.struct("batch", "revisions", "editors")).alias("_l"))
     return latest.select("window_start", "namespace", F.col("_l.revisions").alias("revisions"),
                          F.col("_l.editors").alias("editors"))
+
+
+# Reference SQL (DuckDB, tables as views) for the final state of the activity stream.
+REVISION_ACTIVITY_WINDOWS_SQL = """
+WITH r AS (SELECT DISTINCT rev_id, rev_page, rev_actor, rev_timestamp FROM page_revision)
+SELECT date_trunc('hour', r.rev_timestamp) AS window_start, p.page_namespace AS namespace,
+       COUNT(DISTINCT r.rev_id) AS revisions, COUNT(DISTINCT r.rev_actor) AS editors
+FROM r LEFT JOIN wiki_page p ON p.page_id = r.rev_page
+GROUP BY 1, 2
+"""
