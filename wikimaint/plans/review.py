@@ -72,8 +72,13 @@ def unreview_report(wiki: Wiki) -> DataFrame:
 
 def unreview_actions(wiki: Wiki) -> DataFrame:
     """One ``unreview`` action (back to unreviewed) per page to unreview."""
-    return pages_to_unreview(wiki).select(F.lit("unreview").alias("action"), "pageid",
-                                          F.lit(0).alias("reviewed"), "user")
+    return unreview_rows(pages_to_unreview(wiki))
+
+
+def unreview_rows(pages: DataFrame) -> DataFrame:
+    """``unreview`` actions for rows of :func:`pages_to_unreview`."""
+    return pages.select(F.lit("unreview").alias("action"), "pageid",
+                        F.lit(0).alias("reviewed"), "user")
 
 
 def global_group_reviews(wiki: Wiki) -> DataFrame:
