@@ -8,11 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime join
-# choice, skew splitting, partition coalescing) and UTC time.
+# choice, skew splitting, partition coalescing), runtime Bloom filters (a
+# selective page side prunes the revision table before its text is
+# shuffled), RocksDB state for streams (deduplication state lives off the
+# JVM heap), dynamic partition overwrite and UTC time. The shuffle partition
+# count is left to the cluster; adaptive execution coalesces it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
