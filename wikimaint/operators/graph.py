@@ -53,6 +53,18 @@ def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _union(visited).filter(F.col("depth") > 0)
 
 
+# Peeling steps composed into one checkpointed round of trimming: each
+# round is cheap, so several peels share one job.
+PEELS_PER_ROUND = 3
+
+
+def _peel(e: DataFrame) -> DataFrame:
+    has_out = e.select(F.col("src").alias("_n")).distinct()
+    has_in = e.select(F.col("dst").alias("_n")).distinct()
+    return (e.join(has_in, e.src == has_in._n, "left_semi")
+            .join(has_out, e.dst == has_out._n, "left_semi"))
+
+
 def trim_acyclic(edges: DataFrame) -> DataFrame:
     """Edges left after repeatedly removing nodes without in- or out-edges.
 
@@ -63,10 +75,10 @@ def trim_acyclic(edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").distinct().checkpoint()
     size = e.count()
     while True:
-        has_out = e.select(F.col("src").alias("_n")).distinct()
-        has_in = e.select(F.col("dst").alias("_n")).distinct()
-        kept = (e.join(has_in, e.src == has_in._n, "left_semi")
-                .join(has_out, e.dst == has_out._n, "left_semi")).checkpoint()
+        kept = e
+        for _ in range(PEELS_PER_ROUND):
+            kept = _peel(kept)
+        kept = kept.checkpoint()
         kept_size = kept.count()
         if kept_size == size:
             return kept
