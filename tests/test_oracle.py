@@ -7,8 +7,8 @@ import pytest
 from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.operators import revisions
-from wikimaint.plans import (categories, ingest, latest_text, orphans, pending, redirects,
-                             reminders, review)
+from wikimaint.plans import (categories, graphs, ingest, latest_text, orphans, pending,
+                             redirects, reminders, review)
 from wikimaint.streaming import jobs as stream_jobs
 
 CASES = {
@@ -51,6 +51,11 @@ CASES = {
     "upsert_current_text": (latest_text.upsert_current_text, latest_text.UPSERT_CURRENT_TEXT_SQL),
     "broken_redirects": (redirects.broken_redirects, redirects.BROKEN_REDIRECTS_SQL),
     "double_redirects": (redirects.double_redirects, redirects.DOUBLE_REDIRECTS_SQL),
+    "redirect_chain_resolution": (redirects.redirect_chain_resolution,
+                                  redirects.REDIRECT_CHAIN_RESOLUTION_SQL),
+    "category_descendants": (graphs.category_descendants, graphs.CATEGORY_DESCENDANTS_SQL),
+    "category_cycles": (graphs.category_cycles, graphs.CATEGORY_CYCLES_SQL),
+    "walled_gardens": (graphs.walled_gardens, graphs.WALLED_GARDENS_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",

@@ -65,3 +65,65 @@ def walled_gardens(wiki: Wiki) -> DataFrame:
         F.broadcast(main), F.col("component") == F.col("_main"), "left")
     return out.select(F.col("node").alias("page_id"), "component", "size",
                       F.col("_main").isNotNull().alias("main"))
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows. The
+# recursive queries keep one row per key (USING KEY), so each iteration
+# works only on the rows changed by the one before.
+_SUBCATEGORY_EDGES_SQL = """
+edges AS (
+  SELECT DISTINCT c.cl_to AS src, p.page_title AS dst
+  FROM category_link c JOIN wiki_page p ON p.page_id = c.cl_from
+  WHERE p.page_namespace = 14 AND c.cl_type = 'subcat')
+"""
+
+CATEGORY_DESCENDANTS_SQL = f"""
+WITH RECURSIVE {_SUBCATEGORY_EDGES_SQL},
+bfs(node, depth) USING KEY (node) AS (
+  SELECT 'Container_categories', 0
+  UNION
+  (SELECT e.dst, min(b.depth) + 1 FROM bfs b JOIN edges e ON e.src = b.node
+   WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.node = e.dst)
+   GROUP BY e.dst))
+SELECT node AS category, depth FROM bfs WHERE depth > 0
+"""
+
+CATEGORY_CYCLES_SQL = f"""
+WITH RECURSIVE {_SUBCATEGORY_EDGES_SQL},
+bfs(start, node, depth) USING KEY (start, node) AS (
+  SELECT src, dst, min(1) FROM edges GROUP BY src, dst
+  UNION
+  (SELECT b.start, e.dst, min(b.depth) + 1 FROM bfs b JOIN edges e ON e.src = b.node
+   WHERE b.node <> b.start
+     AND NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.start = b.start AND r.node = e.dst)
+   GROUP BY b.start, e.dst))
+SELECT start AS category, min(depth) AS cycle_length FROM bfs WHERE node = start GROUP BY start
+"""
+
+_ARTICLE_GRAPH_SQL = """
+nodes AS (SELECT page_id AS node, page_title FROM wiki_page
+          WHERE page_namespace = 0 AND page_is_redirect = 0),
+edges AS (
+  SELECT DISTINCT pl.pl_from AS src, n.node AS dst
+  FROM page_link pl
+  JOIN link_target lt ON lt.lt_id = pl.pl_target_id AND lt.lt_namespace = 0
+  JOIN nodes n ON n.page_title = lt.lt_title
+  WHERE pl.pl_from IN (SELECT node FROM nodes) AND pl.pl_from <> n.node),
+und AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges)
+"""
+
+WALLED_GARDENS_SQL = f"""
+WITH RECURSIVE {_ARTICLE_GRAPH_SQL},
+cc(node, comp) USING KEY (node) AS (
+  SELECT node, node FROM nodes
+  UNION
+  (SELECT e.dst, min(c.comp) FROM cc c
+   JOIN und e ON e.src = c.node
+   JOIN recurring.cc r ON r.node = e.dst
+   WHERE c.comp < r.comp
+   GROUP BY e.dst)),
+sizes AS (SELECT comp, COUNT(*) AS size FROM cc GROUP BY comp),
+main AS (SELECT comp FROM sizes ORDER BY size DESC, comp LIMIT 1)
+SELECT cc.node AS page_id, cc.comp AS component, s.size, cc.comp IN (SELECT comp FROM main) AS main
+FROM cc JOIN sizes s ON s.comp = cc.comp
+"""
