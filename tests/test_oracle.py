@@ -56,6 +56,11 @@ CASES = {
     "category_descendants": (graphs.category_descendants, graphs.CATEGORY_DESCENDANTS_SQL),
     "category_cycles": (graphs.category_cycles, graphs.CATEGORY_CYCLES_SQL),
     "walled_gardens": (graphs.walled_gardens, graphs.WALLED_GARDENS_SQL),
+    "reminder_schedule_entries": (reminders.reminder_schedule_entries,
+                                  reminders.REMINDER_SCHEDULE_ENTRIES_SQL),
+    "due_reminders": (reminders.due_reminders, reminders.DUE_REMINDERS_SQL),
+    "reminder_load_by_day": (reminders.reminder_load_by_day, reminders.REMINDER_LOAD_BY_DAY_SQL),
+    "reminder_outbox": (reminders.reminder_outbox, reminders.REMINDER_OUTBOX_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",
