@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.operators import revisions
 from wikimaint.plans import (categories, graphs, ingest, latest_text, orphans, pending,
-                             redirects, reminders, review)
+                             redirects, reminders, review, rewrites)
 from wikimaint.streaming import jobs as stream_jobs
 
 CASES = {
@@ -61,6 +61,10 @@ CASES = {
     "due_reminders": (reminders.due_reminders, reminders.DUE_REMINDERS_SQL),
     "reminder_load_by_day": (reminders.reminder_load_by_day, reminders.REMINDER_LOAD_BY_DAY_SQL),
     "reminder_outbox": (reminders.reminder_outbox, reminders.REMINDER_OUTBOX_SQL),
+    "fix_stub_names": (rewrites.fix_stub_names, rewrites.FIX_STUB_NAMES_SQL),
+    "stub_name_audit": (rewrites.stub_name_audit, rewrites.STUB_NAME_AUDIT_SQL),
+    "clean_closed_cases": (rewrites.clean_closed_cases, rewrites.CLEAN_CLOSED_CASES_SQL),
+    "closed_case_holds": (rewrites.closed_case_holds, rewrites.CLOSED_CASE_HOLDS_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",
