@@ -65,6 +65,14 @@ CASES = {
     "stub_name_audit": (rewrites.stub_name_audit, rewrites.STUB_NAME_AUDIT_SQL),
     "clean_closed_cases": (rewrites.clean_closed_cases, rewrites.CLEAN_CLOSED_CASES_SQL),
     "closed_case_holds": (rewrites.closed_case_holds, rewrites.CLOSED_CASE_HOLDS_SQL),
+    "draft_polluted_categories_report": (categories.draft_polluted_categories_report,
+                                         categories.DRAFT_POLLUTED_CATEGORIES_REPORT_SQL),
+    "container_categories_report": (categories.container_categories_report,
+                                    categories.CONTAINER_CATEGORIES_REPORT_SQL),
+    "disambiguation_categories_report": (categories.disambiguation_categories_report,
+                                         categories.DISAMBIGUATION_CATEGORIES_REPORT_SQL),
+    "linked_orphans_report": (orphans.linked_orphans_report, orphans.LINKED_ORPHANS_REPORT_SQL),
+    "unreview_report": (review.unreview_report, review.UNREVIEW_REPORT_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",

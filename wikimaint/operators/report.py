@@ -66,3 +66,28 @@ def json_array_report(df: DataFrame, fields: list[str], order: list[str]) -> Dat
     line = F.to_json(F.struct(*[F.col(f) for f in fields]))
     body = ordered_text(df, line, [F.col(o) for o in order], ",")
     return body.select(F.concat(F.lit("["), F.col("text"), F.lit("]")).alias("content"))
+
+
+def wikitable_report_sql(rows_sql: str, key: str, headers: tuple[str, str], intro: str,
+                         link_prefix: str = "") -> str:
+    """Reference SQL (DuckDB) rendering the rows of ``rows_sql`` as
+    :func:`wikitable_report` does."""
+    head = f'{intro}\n\n{{| class="wikitable sortable" \n! {headers[0]} !! {headers[1]}'
+    head_sql = head.replace("'", "''").replace("\n", "' || chr(10) || '")
+    return f"""
+SELECT '{head_sql}' || coalesce((
+  SELECT string_agg(chr(10) || '|-' || chr(10) || '| [[{link_prefix}'
+                    || replace({key}, '_', ' ') || ']] || ' || CAST(count AS VARCHAR), ''
+                    ORDER BY count DESC, {key})
+  FROM ({rows_sql})), '') || chr(10) || '|}}' AS content
+"""
+
+
+def json_array_report_sql(rows_sql: str, fields: list[str], order: str) -> str:
+    """Reference SQL (DuckDB) rendering rows as :func:`json_array_report` does."""
+    struct = ", ".join(f"'{f}': {f}" for f in fields)
+    return f"""
+SELECT '[' || coalesce(string_agg(CAST(to_json({{{struct}}}) AS VARCHAR), ',' ORDER BY {order}),
+                       '') || ']' AS content
+FROM ({rows_sql})
+"""

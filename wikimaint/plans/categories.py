@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikimaint.functions.titles import NS_CATEGORY, NS_DRAFT
-from wikimaint.operators.report import wikitable_report
+from wikimaint.operators.report import wikitable_report, wikitable_report_sql
 from wikimaint.sources.tables import Wiki
 
 # Substrings that mark maintenance categories in the draft report; matched
@@ -211,3 +211,13 @@ counts AS (
   WHERE cl_type = 'page' GROUP BY cl_to)
 SELECT e.parent, e.child, c.pages FROM edges e JOIN counts c ON c.cl_to = e.child
 """
+
+DRAFT_POLLUTED_CATEGORIES_REPORT_SQL = wikitable_report_sql(
+    DRAFT_POLLUTED_CATEGORIES_SQL.replace("ORDER BY count DESC, category", ""), "category",
+    ("Category", "Drafts"), DRAFT_REPORT_INTRO, ":Category:")
+CONTAINER_CATEGORIES_REPORT_SQL = wikitable_report_sql(
+    CONTAINER_CATEGORIES_WITH_PAGES_SQL.replace("ORDER BY count DESC, category", ""), "category",
+    ("Category", "Pages"), CONTAINER_REPORT_INTRO, ":Category:")
+DISAMBIGUATION_CATEGORIES_REPORT_SQL = wikitable_report_sql(
+    DISAMBIGUATION_CATEGORIES_WITH_PAGES_SQL.replace("ORDER BY count DESC, category", ""),
+    "category", ("Category", "Pages"), DISAMBIGUATION_REPORT_INTRO, ":Category:")

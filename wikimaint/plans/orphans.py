@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wikimaint.functions.titles import NS_ARTICLE
 from wikimaint.operators.links import incoming_article_links, pages_in_category
-from wikimaint.operators.report import wikitable_report
+from wikimaint.operators.report import wikitable_report, wikitable_report_sql
 from wikimaint.plans.categories import by_count
 from wikimaint.sources.tables import Wiki
 
@@ -164,3 +164,7 @@ WHERE NOT EXISTS (SELECT 1 FROM wiki_page p
   AND pl.pl_from IN (SELECT page_id FROM wiki_page)
 GROUP BY 1, 2, 3
 """
+
+LINKED_ORPHANS_REPORT_SQL = wikitable_report_sql(
+    LINKED_ORPHANS_SQL.replace("ORDER BY count DESC, page", ""), "page", ("Page", "Links"),
+    ORPHAN_REPORT_INTRO)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikimaint.functions.titles import NS_ARTICLE, display_title
-from wikimaint.operators.report import json_array_report
+from wikimaint.operators.report import json_array_report, json_array_report_sql
 from wikimaint.sources.tables import Wiki
 
 GLOBAL_GROUP = "global-rollbacker"
@@ -235,3 +235,5 @@ SELECT l.gu_id, l.gu_name AS user, l.local_user,
          AS flagged
 FROM l LEFT JOIN ug ON ug.ug_user = l.local_user LEFT JOIN ap ON ap.u = l.local_user
 """
+
+UNREVIEW_REPORT_SQL = json_array_report_sql(PAGES_TO_UNREVIEW_SQL, UNREVIEW_FIELDS, "pageid")
