@@ -73,6 +73,8 @@ CASES = {
                                          categories.DISAMBIGUATION_CATEGORIES_REPORT_SQL),
     "linked_orphans_report": (orphans.linked_orphans_report, orphans.LINKED_ORPHANS_REPORT_SQL),
     "unreview_report": (review.unreview_report, review.UNREVIEW_REPORT_SQL),
+    "schedule_validation": (reminders.schedule_validation, reminders.SCHEDULE_VALIDATION_SQL),
+    "autopatrol_allowlist": (redirects.autopatrol_allowlist, redirects.AUTOPATROL_ALLOWLIST_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",
