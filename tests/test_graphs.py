@@ -63,3 +63,31 @@ def test_components(spark):
     assert got == {1: (1, 3, False), 2: (1, 3, False), 3: (1, 3, False),
                    4: (4, 5, True), 5: (4, 5, True), 6: (4, 5, True), 7: (4, 5, True),
                    8: (4, 5, True), 9: (9, 1, False)}
+
+
+def test_pagerank_on_dump_matches_numpy(spark, data_root):
+    from wikimaint import load_wiki
+
+    w = load_wiki(spark, f"{data_root}/sf0.01")
+    nodes, edges = graphs.article_graph(w)
+    ids = sorted(r.node for r in nodes.collect())
+    index = {v: i for i, v in enumerate(ids)}
+    pairs = [(index[r.src], index[r.dst]) for r in edges.collect()]
+    n = len(ids)
+    out = np.zeros(n)
+    for u, _ in pairs:
+        out[u] += 1
+    src = np.array([u for u, _ in pairs])
+    dst = np.array([v for _, v in pairs])
+    rank = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        dangling = rank[out == 0].sum()
+        new = np.full(n, 0.15 / n + 0.85 * dangling / n)
+        np.add.at(new, dst, 0.85 * rank[src] / out[src])
+        if np.abs(new - rank).sum() < 1e-15:
+            rank = new
+            break
+        rank = new
+    got = {r.page_id: r.rank for r in graphs.link_pagerank(w).collect()}
+    assert len(got) == n
+    assert max(abs(got[v] - rank[index[v]]) for v in ids) < 1e-10
