@@ -47,3 +47,16 @@ def test_container_child_with_only_subcats(spark):
     w = wiki_of(spark, wiki_page=pages, category_link=cats)
     assert [tuple(r) for r in categories.container_categories_with_pages(w).collect()] == [
         ("Child_a", 1)]
+
+
+def test_load_wiki_overrides(spark, data_root):
+    from wikimaint import load_wiki
+
+    # Made-up account row standing in for a second database.
+    other = spark.createDataFrame([(1, "Someone", T0, ["global-rollbacker"])],
+                                  "gu_id int, gu_name string, gu_registration timestamp, "
+                                  "gu_groups array<string>")
+    w = load_wiki(spark, f"{data_root}/sf0.001", overrides={"global_account": other})
+    assert w.global_account.schema["gu_id"].dataType.simpleString() == "bigint"
+    assert w.global_account.count() == 1
+    assert w.wiki_page.count() > 0

@@ -99,6 +99,15 @@ class Wiki:
         raise AttributeError(name)
 
 
-def load_wiki(spark: SparkSession, location: str) -> Wiki:
-    """Open the wiki tables stored as ``<location>/<table>.parquet``."""
-    return Wiki(spark, location)
+def load_wiki(spark: SparkSession, location: str,
+              overrides: dict[str, DataFrame] | None = None) -> Wiki:
+    """Open the wiki tables stored as ``<location>/<table>.parquet``.
+
+    ``overrides`` supplies some tables from elsewhere, for example global
+    accounts read over JDBC from a second database; they are cast to the
+    declared schema so the jobs see the same types.
+    """
+    frames = {name: df.select(*[df[f.name].cast(f.dataType).alias(f.name)
+                                for f in SCHEMAS[name].fields])
+              for name, df in (overrides or {}).items()}
+    return Wiki(spark, location, frames)
