@@ -60,3 +60,16 @@ def test_load_wiki_overrides(spark, data_root):
     assert w.global_account.schema["gu_id"].dataType.simpleString() == "bigint"
     assert w.global_account.count() == 1
     assert w.wiki_page.count() > 0
+
+
+def test_report_order_across_partitions(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(f"C_{i:05d}", rng.randint(1, 50)) for i in range(20000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "category string, count long").repartition(13)
+    got = wikitable_report(df, "category", ("Category", "Pages"), "I.").first()[0]
+    body = got.split("\n")[4:-1]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert body[1::2] == [f"| [[{c.replace('_', ' ')}]] || {n}" for c, n in expected]
