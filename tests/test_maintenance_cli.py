@@ -53,3 +53,16 @@ def test_command_line(spark, data_root, scratch, capsys):
         "tl_title = 'PleaseRemindMe' AND tl_namespace = 10 AND tl_from_namespace IN (2, 3)"
     ).select("tl_from").distinct().join(
         load_wiki(spark, location).wiki_page, F.col("tl_from") == F.col("page_id")).count()
+
+
+def test_outbox_rerun_replaces_the_day(spark, scratch):
+    from wikimaint.sources.sinks import write_outbox
+
+    rows = spark.createDataFrame([(1, 0, "m")], "optin_page_id long, pos int, text string")
+    other = spark.createDataFrame([(2, 0, "n")], "optin_page_id long, pos int, text string")
+    path = f"{scratch}/outbox"
+    write_outbox(rows, path, "2026-03-15")
+    write_outbox(other, path, "2026-03-16")
+    write_outbox(rows, path, "2026-03-15")
+    got = sorted((r.day, r.optin_page_id) for r in spark.read.parquet(path).collect())
+    assert [(str(d), p) for d, p in got] == [("2026-03-15", 1), ("2026-03-16", 2)]
