@@ -69,3 +69,24 @@ def test_triage_state_integers(spark):
     got = sorted((r.page_id, r.last_reviewed_by, r.snippet, r.link_count, r.category_count)
                  for r in ingest.ingest_triage_state(w).collect())
     assert got == [(1, None, "REDIRECT X", 12, None), (2, 55, None, None, -4)]
+
+
+def test_publish_layouts(spark, data_root, scratch):
+    import os
+
+    w = load_wiki(spark, f"{data_root}/odd")
+    ingest.publish_wiki_pages(w, f"{scratch}/pages")
+    assert any(d.startswith("page_namespace=") for d in os.listdir(f"{scratch}/pages/clean"))
+    clean = spark.read.parquet(f"{scratch}/pages/clean")
+    assert clean.count() == ingest.ingest_wiki_pages(w).count()
+    ingest.publish_revision_dump(w, f"{scratch}/revs")
+    ingest.publish_revision_dump(w, f"{scratch}/revs")
+    revs = spark.read.parquet(f"{scratch}/revs/clean")
+    assert all(d.startswith("rev_month=") for d in os.listdir(f"{scratch}/revs/clean")
+               if not d.startswith(("_", ".")))
+    assert revs.count() == revs.select("rev_id").distinct().count() == \
+        ingest.ingest_revision_dump(w).count()
+    ingest.publish_link_edges(w, f"{scratch}/links")
+    stats = {r.link_table: r.rows_out for r in ingest.ingest_link_edges(w).collect()}
+    for table, n in stats.items():
+        assert spark.read.parquet(f"{scratch}/links/{table}").count() == n

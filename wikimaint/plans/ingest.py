@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikimaint.sources.sinks import write_table, write_with_quarantine
 from wikimaint.sources.tables import SCHEMAS, Wiki
 
 PAGE_COLUMNS = [f.name for f in SCHEMAS["wiki_page"].fields]
@@ -175,3 +176,38 @@ WHERE page_title IS NOT NULL AND page_title <> '' AND octet_length(encode(page_t
   AND NOT regexp_matches(page_title, '[ \\x00-\\x1f\\x7f-\\x9f#<>\\[\\]|{}]')
   AND page_is_redirect IN (0, 1) AND same_id = 1 AND lo = hi
 """
+
+
+def publish_wiki_pages(wiki: Wiki, out: str) -> None:
+    """Write accepted pages to ``out/clean`` partitioned by namespace and the
+    rejected rows, with their reason, to ``out/quarantine``."""
+    checked = page_rejections(wiki)
+    write_with_quarantine(checked.filter(F.col("reason").isNull()).select(*PAGE_COLUMNS),
+                          checked.filter(F.col("reason").isNotNull()), out,
+                          ["page_namespace"])
+
+
+def publish_revision_dump(wiki: Wiki, out: str) -> None:
+    """Write revisions of known pages to ``out/clean`` partitioned by UTC month
+    of ``rev_timestamp``, and revisions of unknown pages to ``out/quarantine``.
+    Re-running replaces both."""
+    rows = revision_rows(wiki).withColumn(
+        "rev_month", F.date_format(F.col("rev_timestamp"), "yyyy-MM"))
+    clean = rows.filter(F.col("known")).select(*REVISION_COLUMNS, "rev_month")
+    unknown = rows.filter(~F.col("known")).select(
+        *REVISION_COLUMNS, F.lit("unknown_page").alias("reason"))
+    write_with_quarantine(clean, unknown, out, ["rev_month"])
+
+
+def publish_link_edges(wiki: Wiki, out: str) -> None:
+    """Write each deduplicated link table to ``out/<table>``. Rows are
+    spread by a hash of the whole row, so one hot target does not make one
+    huge output task."""
+    for table in ("category_link", "page_link", "template_link"):
+        rows = deduplicated_links(wiki, table)
+        write_table(rows.repartition(*[F.col(c) for c in rows.columns]), f"{out}/{table}")
+
+
+def publish_triage_state(wiki: Wiki, out: str) -> None:
+    """Write the wide review table to ``out``."""
+    write_table(ingest_triage_state(wiki), out)
