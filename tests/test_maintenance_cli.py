@@ -66,3 +66,22 @@ def test_outbox_rerun_replaces_the_day(spark, scratch):
     write_outbox(rows, path, "2026-03-15")
     got = sorted((r.day, r.optin_page_id) for r in spark.read.parquet(path).collect())
     assert [(str(d), p) for d, p in got] == [("2026-03-15", 1), ("2026-03-16", 2)]
+
+
+def test_publish_queue_and_snapshot(spark, data_root, scratch):
+    from wikimaint.plans import pending, rewrites
+
+    w = load_wiki(spark, f"{data_root}/odd")
+    pending.publish_pending_queue(w, f"{scratch}/queue")
+    clean = spark.read.parquet(f"{scratch}/queue/clean")
+    bad = spark.read.parquet(f"{scratch}/queue/quarantine")
+    assert clean.count() + bad.count() == pending.load_pending_queue(w).count()
+    assert bad.filter("reason IS NULL").count() == 0
+    rewrites.publish_page_edits(w, f"{scratch}/edits")
+    snap = spark.read.parquet(f"{scratch}/edits/snapshot")
+    outcomes = spark.read.parquet(f"{scratch}/edits/outcomes")
+    applied = {r.page_id: r.content for r in outcomes.filter("status = 'applied'").collect()}
+    current = {r.page_id: r.content for r in rewrites.current_page_text(w).collect()}
+    got = {r.page_id: r.content for r in snap.collect()}
+    assert set(got) == set(current)
+    assert all(got[p] == applied.get(p, current[p]) for p in got)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikimaint.operators.revisions import revision_texts
+from wikimaint.sources.sinks import write_with_quarantine
 from wikimaint.sources.tables import Wiki
 
 ACCEPT_COMMENT = "Task 65: Automatically accept, no net change"
@@ -55,9 +56,10 @@ def pending_accept_actions(wiki: Wiki) -> DataFrame:
     return accept_actions(null_pending_changes(wiki))
 
 
-def load_pending_queue(wiki: Wiki) -> DataFrame:
+def checked_pending_queue(wiki: Wiki) -> DataFrame:
     """The queue collapsed to one row per entry, marked ``valid`` when both
-    revisions belong to the page and the stable one is older."""
+    revisions belong to the page and the stable one is older, else with the
+    ``reason`` it fails."""
     q = wiki.pending_review
     first = q.groupBy("pr_page_id", "pr_stable_revid", "pr_revid").agg(
         F.min(F.struct("pr_pending_since", "pr_size_diff")).alias("_first"))
@@ -73,10 +75,25 @@ def load_pending_queue(wiki: Wiki) -> DataFrame:
     p = owners.select(F.col("rev_id").alias("_r"), F.col("rev_page").alias("_rp"))
     fits = (entries.join(s, (entries.stable_revid == s._s) & (entries.page_id == s._sp), "left")
             .join(p, (entries.revid == p._r) & (entries.page_id == p._rp), "left"))
-    valid = (F.col("_s").isNotNull() & F.col("_r").isNotNull()
-             & (F.col("stable_revid") < F.col("revid")))
+    reason = (F.when(F.col("_s").isNull(), "stable_revision_not_on_page")
+              .when(F.col("_r").isNull(), "pending_revision_not_on_page")
+              .when(F.col("stable_revid") >= F.col("revid"), "pending_not_newer"))
     return fits.select("page_id", "stable_revid", "revid", "pending_since", "size_diff",
-                       valid.alias("valid")).dropDuplicates(["page_id", "stable_revid", "revid"])
+                       reason.isNull().alias("valid"), reason.alias("reason")
+                       ).dropDuplicates(["page_id", "stable_revid", "revid"])
+
+
+def load_pending_queue(wiki: Wiki) -> DataFrame:
+    """The validated queue, one row per entry (see :func:`checked_pending_queue`)."""
+    return checked_pending_queue(wiki).drop("reason")
+
+
+def publish_pending_queue(wiki: Wiki, out: str) -> None:
+    """Write valid entries to ``out/clean`` and invalid ones with their reason
+    to ``out/quarantine``."""
+    checked = checked_pending_queue(wiki)
+    write_with_quarantine(checked.filter(F.col("valid")).drop("reason"),
+                          checked.filter(~F.col("valid")), out)
 
 
 def pending_backlog(wiki: Wiki) -> DataFrame:
