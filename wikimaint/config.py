@@ -28,11 +28,15 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "wikimaint", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """A SparkSession with :data:`RECOMMENDED_CONF` plus ``conf``."""
+    """A SparkSession with :data:`RECOMMENDED_CONF` plus ``conf``.
+
+    The web UI stays off unless ``conf`` turns it on (``spark.ui.enabled``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **(conf or {})}
+    for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
