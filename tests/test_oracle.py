@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.operators import revisions
 from wikimaint.plans import (categories, graphs, ingest, latest_text, orphans, pending,
-                             redirects, reminders, review, rewrites)
+                             redirects, reminders, review, rewrites, sketches)
 from wikimaint.streaming import jobs as stream_jobs
 
 CASES = {
@@ -75,6 +75,8 @@ CASES = {
     "unreview_report": (review.unreview_report, review.UNREVIEW_REPORT_SQL),
     "schedule_validation": (reminders.schedule_validation, reminders.SCHEDULE_VALIDATION_SQL),
     "autopatrol_allowlist": (redirects.autopatrol_allowlist, redirects.AUTOPATROL_ALLOWLIST_SQL),
+    "approx_top_linked_targets": (sketches.approx_top_linked_targets,
+                                  sketches.APPROX_TOP_LINKED_TARGETS_SQL),
 }
 
 ORDERED = {"draft_polluted_categories", "container_categories_with_pages",

@@ -136,3 +136,14 @@ def near_duplicate_pages(wiki: Wiki, threshold: float = 0.8, bands: int = BANDS,
             .select(F.col("x.page_id").alias("page_a"), F.col("y.page_id").alias("page_b"),
                     F.lit(1.0).alias("similarity")))
     return across.unionByName(same)
+
+
+# Reference SQL (DuckDB, tables as views) stating the expected rows; the top
+# list is exact, with ties broken by link target id.
+APPROX_TOP_LINKED_TARGETS_SQL = """
+WITH c AS (SELECT pl_target_id, COUNT(*) AS links
+           FROM (SELECT DISTINCT pl_from, pl_from_namespace, pl_target_id FROM page_link)
+           GROUP BY 1 ORDER BY links DESC, pl_target_id LIMIT 100)
+SELECT c.pl_target_id AS lt_id, lt.lt_namespace AS namespace, lt.lt_title AS title, c.links
+FROM c LEFT JOIN link_target lt ON lt.lt_id = c.pl_target_id
+"""
