@@ -265,3 +265,13 @@ def _labelled(edges: DataFrame) -> DataFrame:
 def document_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents that share 85% or more of their three-word shingles."""
     return near_duplicate_groups(load(spark, location, "documents"), width=3, percent=85)
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stand for their near-duplicate group; all
+    columns stay. Of rows that repeat an id one stays; rows without an id all stay."""
+    groups = near_duplicate_groups(docs, width, percent).filter("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    marked = written(groups.filter("not kept or rows > 1"), "duplicates")
+    repeated = docs.join(marked.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(marked.select("doc_id"), "doc_id", "left_anti").unionByName(repeated).select(docs.columns)

@@ -72,8 +72,8 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text, and each text's bounds in that array."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word of every text, and each text's bounds among them."""
     solid = ~SPACE[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = solid
@@ -83,15 +83,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[offsets] = False
     starts = np.flatnonzero(solid & ~before[:-1])
     ends = np.flatnonzero(solid & ~after[1:]) + 1
-    bounds = np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``data``, A-Z as a-z."""
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds
+        return np.zeros(0, np.uint64)
     size = 1 << max(20, int(len(data) + 1).bit_length())
     up, down = _powers(size)
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=prefix[1:])
     hashes = (prefix[ends] - prefix[starts]) * down[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), bounds
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text, and each text's bounds in that array."""
+    starts, ends, bounds = word_spans(data, offsets)
+    return span_hashes(data, starts, ends), bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int
