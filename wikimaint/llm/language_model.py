@@ -48,8 +48,8 @@ def tokens(texts: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.nd
     """``(first row, hashes, endings, bounds)`` of the tokens of runs of texts."""
     for first, data, offsets in byte_slices(texts, limit):
         starts, ends, bounds = word_spans(data, offsets)
-        low = LOWER[data].astype(np.int64)
-        ending = low[ends - 1] | np.where(ends - starts > 1, low[ends - 2], 0) << 8
+        last, other = (LOWER[data[ends - k]].astype(np.int64) for k in (1, 2))
+        ending = last | np.where(ends - starts > 1, other, 0) << 8
         # One end token after the words of each text.
         yield (first, np.insert(span_hashes(data, starts, ends), bounds[1:], END),
                np.insert(ending, bounds[1:], END_KEY), bounds + np.arange(len(bounds)))
@@ -59,7 +59,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
     """``word, ending, count`` over all tokens of ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words, endings, _ in tokens(batch.column("text"), 2 * RUN_BYTES):
+            for _, words, endings, _ in tokens(batch.column("text"), RUN_BYTES):
                 own, at, n = np.unique(words, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own.view(np.int64)), pa.array(endings[at]), pa.array(n)], ["word", "ending", "count"])

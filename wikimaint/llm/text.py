@@ -87,15 +87,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span of ``data``, A-Z as a-z."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    size = 1 << max(20, int(len(data) + 1).bit_length())
-    up, down = _powers(size)
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=prefix[1:])
-    hashes = (prefix[ends] - prefix[starts]) * down[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64))
+    """Hash of each span of ``data``, A-Z as a-z. Spans are in order and apart."""
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):  # as many spans at once as fit in a slice
+        base = int(starts[first])
+        last = max(int(np.searchsorted(ends, base + SLICE_BYTES, "right")), first + 1)
+        part = data[base:ends[last - 1]]
+        up, down = _powers(1 << max(20, len(part).bit_length()))
+        prefix = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * up[:len(part)], out=prefix[1:])
+        a, b = starts[first:last] - base, ends[first:last] - base
+        out[first:last] = (prefix[b] - prefix[a]) * down[a] + (b - a).astype(np.uint64)
+        first = last
+    return mix(out)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
