@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from wikimaint import load_wiki
@@ -55,9 +56,12 @@ def test_command_line(spark, data_root, scratch, capsys):
         load_wiki(spark, location).wiki_page, F.col("tl_from") == F.col("page_id")).count()
 
 
-def test_outbox_rerun_replaces_the_day(spark, scratch):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_outbox_rerun_replaces_the_day(spark, scratch, mode):
     from wikimaint.sources.sinks import write_outbox
 
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
     rows = spark.createDataFrame([(1, 0, "m")], "optin_page_id long, pos int, text string")
     other = spark.createDataFrame([(2, 0, "n")], "optin_page_id long, pos int, text string")
     path = f"{scratch}/outbox"
@@ -66,6 +70,8 @@ def test_outbox_rerun_replaces_the_day(spark, scratch):
     write_outbox(rows, path, "2026-03-15")
     got = sorted((r.day, r.optin_page_id) for r in spark.read.parquet(path).collect())
     assert [(str(d), p) for d, p in got] == [("2026-03-15", 1), ("2026-03-16", 2)]
+    write_outbox(rows.limit(0), path, "2026-03-15")  # nothing is due any more
+    assert [r.optin_page_id for r in spark.read.parquet(path).collect()] == [2]
 
 
 def test_publish_queue_and_snapshot(spark, data_root, scratch):

@@ -31,6 +31,5 @@ def test_scan_pushdown_and_pruning(spark, data_root):
     assert "PushedFilters: [IsNotNull(ptrp_reviewed), EqualTo(ptrp_reviewed,0)" in plan
     assert "ReadSchema: struct<rev_id:bigint,rev_actor:bigint>" in plan
     assert "ReadSchema: struct<actor_id:bigint,actor_name:string>" in plan
-    # The allowlist text is looked up by its revision id at the scan.
-    assert "PushedFilters: [IsNotNull(rev_id), In(rev_id," in plan or \
-           "PushedFilters: [In(rev_id," in plan or "EqualTo(rev_id," in plan
+    # Text is read for the allowlist only and joined, whatever its size.
+    assert plan.count("ReadSchema: struct<rev_id:bigint,content:string>") <= 1

@@ -13,52 +13,24 @@ from wikimaint.functions.titles import full_title
 from wikimaint.sources.tables import Wiki
 
 
-# Up to this many wanted revision ids are looked up as literals, so the
-# filter reaches the Parquet reader and skips row groups by rev_id range;
-# larger sets are joined.
-LITERAL_LOOKUP_LIMIT = 1000
-
-
-def revisions_by_id(wiki: Wiki, ids: DataFrame, id_col: str, columns: list[str],
-                    small: bool = False) -> DataFrame:
-    """Revision rows whose ``rev_id`` is in ``ids[id_col]``.
-
-    With ``small`` (the caller expects a handful of ids) the ids are fetched
-    first, at most :data:`LITERAL_LOOKUP_LIMIT` of them, and pushed to the
-    scan; more ids than that fall back to a semi join.
-    """
-    revs = wiki.page_revision.select(*columns)
-    if small:
-        wanted = [r[0] for r in ids.select(id_col).distinct()
-                  .limit(LITERAL_LOOKUP_LIMIT + 1).collect()]
-        if len(wanted) <= LITERAL_LOOKUP_LIMIT:
-            return revs.filter(F.col("rev_id").isin(wanted))
-    keys = ids.select(F.col(id_col).alias("_want"))
-    return revs.join(keys, revs.rev_id == keys._want, "left_semi")
-
-
-def current_text(wiki: Wiki, pages: DataFrame | None = None, small: bool = False) -> DataFrame:
+def current_text(wiki: Wiki, pages: DataFrame | None = None) -> DataFrame:
     """Current revision of ``pages`` (default: all pages).
 
     Returns the page columns plus ``rev_id`` (= ``page_latest``) and
     ``content`` (null when hidden). Pages whose latest revision is absent
-    from the dump get no row. Pass ``small`` for a selective page set, see
-    :func:`revisions_by_id`.
+    from the dump get no row. The join leaves rows partitioned by revision,
+    so dropping its copies needs no further shuffle of the texts.
     """
     pages = wiki.wiki_page if pages is None else pages
-    if small:
-        revs = revisions_by_id(wiki, pages, "page_latest", ["rev_id", "content"], small=True)
-    else:
-        revs = wiki.page_revision.select(F.col("rev_id"), F.col("content"))
-    joined = pages.join(revs, pages.page_latest == revs.rev_id)
-    return joined.dropDuplicates(["page_id"])
+    revs = wiki.page_revision.select("rev_id", "content")
+    return pages.join(revs, pages.page_latest == revs.rev_id).dropDuplicates(["page_id", "rev_id"])
 
 
 def page_text(wiki: Wiki, namespace: int, title: str) -> DataFrame:
     """Current ``content`` of the page with this namespace and stored title."""
     page = wiki.wiki_page.filter((F.col("page_namespace") == namespace)
                                  & (F.col("page_title") == title))
-    return current_text(wiki, page, small=True).select("page_id", "content")
+    return current_text(wiki, page).select("page_id", "content")
 
 
 def current_page_text(wiki: Wiki) -> DataFrame:

@@ -7,16 +7,18 @@ previous output instead of adding a second copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a result table as Parquet, replacing what was there.
 
-    With ``partition_by`` and dynamic partition overwrite, only the
-    partitions present in ``df`` are replaced.
+    All earlier partitions go, whatever the session's overwrite mode. With
+    ``partition_by`` rows are brought together by partition first, large
+    partitions being split, so that few tasks write to each folder.
     """
-    writer = df.write.mode("overwrite")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -36,9 +38,9 @@ def write_with_quarantine(clean: DataFrame, rejected: DataFrame, path: str,
 
 
 def write_outbox(outbox: DataFrame, path: str, day: str) -> None:
-    """Write one day's reminder messages; re-running the day replaces only
-    that day's partition."""
-    write_table(outbox.withColumn("day", F.lit(day)), path, ["day"])
+    """Write one day's reminder messages; re-running the day replaces that
+    day's partition and no other, also when no message is due any more."""
+    write_table(outbox, f"{path.rstrip('/')}/day={day}")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
