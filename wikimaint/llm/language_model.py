@@ -121,6 +121,9 @@ def train_network(texts: DataFrame, v: Vocabulary, shared) -> gru.Weights:
     """
     end = int(classes(v, np.array([END]), np.array([END_KEY]))[0])
     weights = gru.initial_weights(WORD_CLASSES + ENDING_CLASSES)
+    # Start from the classes' overall shares, which few documents may not teach.
+    sizes = 10.0 ** v.share
+    weights["bias"] = np.log(sizes / sizes.sum()).astype(np.float32)
     few = texts.select("text").limit(FIRST_DOCUMENTS).toArrow()
     warm = gru.Trainer(weights, 0.01)
     for _ in range(2):
