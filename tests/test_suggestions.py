@@ -25,7 +25,21 @@ def test_similar_articles_vote(spark):
              rev(1010, 101, f"a robin and a wren {filler}"), rev(1020, 102, None)]
     cats.append((101, "Birds", "page", T0))
     w = wiki_of(spark, wiki_page=pages, page_revision=revs, category_link=cats)
-    got = suggestions.draft_category_suggestion(w, common_share=0.75).collect()
+    got = suggestions.draft_category_suggestion(w).collect()
     best = {r.page_id: (r.category, r.already_listed) for r in got if r.rank == 1}
     assert best == {100: ("Fish", False), 101: ("Birds", True)}
     assert all(r.category != "All_orphaned_articles" for r in got)
+
+
+def test_accuracy_on_held_out_drafts(spark):
+    # Made-up drafts: old ones teach two topics, later ones are scored.
+    old, new = T0, suggestions.ACCURACY_CUTOFF
+    rows = [(i, f"Old_{i}", old, f"{'salmon trout' if i % 3 else 'robin wren'} filler",
+             ["Fish", "Fish", None] if i % 3 else ["Birds"]) for i in range(1, 31)]
+    rows += [(100, "New_a", new, "a robin and a wren", ["Birds"]), (101, "New_b", new, "some trout", ["Fish"]),
+             (102, "New_c", new, None, ["Fish"]), (103, "New_d", new, "wren", []), (104, "New_e", new, "wren", None)]
+    drafts = wiki_of(spark, accepted_draft=rows).accepted_draft
+    got = suggestions.suggestion_accuracy(suggestions.held_out_suggestions(drafts)).orderBy("k").collect()
+    assert [tuple(r) for r in got] == [(1, 2, 1.0, 0.5), (3, 2, 1.0, 1.0), (5, 2, 1.0, 1.0)]
+    empty = suggestions.suggestion_accuracy(suggestions.held_out_suggestions(drafts.limit(0)))
+    assert [tuple(r) for r in empty.orderBy("k").collect()] == [(k, 0, None, None) for k in (1, 3, 5)]

@@ -1,92 +1,82 @@
-"""Category suggestions for drafts from the categories of similar articles.
-
-Texts are reduced to their sets of words (letters only, lower case).
-Words found in a large share of articles say little about topic and are
-dropped, as an inverse-document-frequency cut. Similar articles are found
-with MinHash banding between drafts and articles, each candidate pair is
-verified with its exact Jaccard index, and every category of a similar
-article receives that similarity as a vote. The top-ranked categories per
-draft are the suggestion.
+"""Category suggestions for drafts, learned from pages that have categories.
+
+Every word speaks for the categories whose pages use it more often than other
+pages do, by the logarithm of that ratio. A category's score is the sum over the
+distinct words of the draft, plus a share of the logarithm of its size. Words that
+occur everywhere add almost nothing, so none has to be dropped, and a draft whose
+words say nothing still gets the largest categories.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikimaint.functions.titles import NS_ARTICLE, NS_DRAFT
 from wikimaint.operators.revisions import current_text
 from wikimaint.plans.categories import exclude_substrings
+from wikimaint.sources.sinks import write_table
 from wikimaint.sources.tables import Wiki
 
-BANDS, ROWS = 24, 2
-MIN_SIMILARITY = 0.02
-COMMON_WORD_SHARE = 0.005
 TOP_CATEGORIES = 3
-
-
-def word_sets(texts: DataFrame) -> DataFrame:
-    """``page_id, words``: distinct lower-case words of three or more letters."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col("content")),
-                                                  F.lit(r"\p{L}{3,}"), 0))
-    return texts.select("page_id", words.alias("words"))
-
-
-def _drop_common(sets: DataFrame, reference: DataFrame, share: float) -> DataFrame:
-    n = reference.count()
-    df = (reference.select(F.explode("words").alias("w")).groupBy("w").count()
-          .filter(F.col("count") > share * max(n, 1)).select("w"))
-    exploded = sets.select("page_id", "role", F.explode("words").alias("w"))
-    kept = exploded.join(df, "w", "left_anti")
-    return kept.groupBy("page_id", "role").agg(F.array_sort(F.collect_set("w")).alias("words"))
-
-
-def similar_pairs(queries: DataFrame, references: DataFrame, bands: int = BANDS,
-                  rows: int = ROWS, min_similarity: float = MIN_SIMILARITY,
-                  common_share: float = COMMON_WORD_SHARE) -> DataFrame:
-    """``query_id, ref_id, similarity`` for query/reference pairs whose word
-    sets (common words removed) have Jaccard index >= ``min_similarity``."""
-    q = word_sets(queries).withColumn("role", F.lit("q"))
-    r = word_sets(references).withColumn("role", F.lit("r"))
-    sets = _drop_common(q.unionByName(r), r, common_share).filter(F.size("words") > 0)
-    hashed = sets.select("page_id", "role", F.explode("words").alias("w")).select(
-        "page_id", "role", F.xxhash64("w").alias("_h"))
-    sig = hashed.groupBy("page_id", "role").agg(*[
-        F.min(F.xxhash64(F.lit(i), F.col("_h"))).alias(f"_m{i}") for i in range(bands * rows)])
-    keyed = sig.select("page_id", "role", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"_m{b * rows + j}") for j in range(rows)]).alias("key"))
-        for b in range(bands)])).alias("_b")).select("page_id", "role", "_b.band", "_b.key")
-    qk = keyed.filter(F.col("role") == "q").select(F.col("page_id").alias("query_id"), "band", "key")
-    rk = keyed.filter(F.col("role") == "r").select(F.col("page_id").alias("ref_id"), "band", "key")
-    cands = qk.join(rk, ["band", "key"]).select("query_id", "ref_id").distinct()
-    qs = sets.filter(F.col("role") == "q").select(F.col("page_id").alias("query_id"),
-                                                  F.col("words").alias("_qw"))
-    rs = sets.filter(F.col("role") == "r").select(F.col("page_id").alias("ref_id"),
-                                                  F.col("words").alias("_rw"))
-    jac = (F.size(F.array_intersect("_qw", "_rw")) / F.size(F.array_union("_qw", "_rw")))
-    return (cands.join(qs, "query_id").join(rs, "ref_id")
-            .select("query_id", "ref_id", jac.cast("double").alias("similarity"))
-            .filter(F.col("similarity") >= min_similarity))
-
-
-def vote_categories(pairs: DataFrame, ref_categories: DataFrame,
-                    top: int = TOP_CATEGORIES) -> DataFrame:
-    """Top ``top`` categories per query by summed similarity of the similar
-    references filed in them, each vote scaled by ``1 + ln(category size)``
-    so that well-populated categories win close calls (ties: more
-    supporters, then category name)."""
-    sizes = ref_categories.groupBy(F.col("category").alias("_cat")).agg(
-        F.count(F.lit(1)).alias("_size"))
-    votes = (pairs.join(ref_categories, pairs.ref_id == ref_categories.page_id)
-             .join(sizes, F.col("category") == sizes._cat)
-             .groupBy("query_id", "category").agg(
-                 F.sum(F.col("similarity") * (1 + F.log(F.col("_size")))).alias("score"),
-                 F.countDistinct("ref_id").alias("supporters")))
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(),
-                                                   F.col("supporters").desc(), "category")
-    return (votes.withColumn("rank", F.row_number().over(order))
-            .filter(F.col("rank") <= top))
+# Pages' worth of average behaviour mixed into each category's word shares.
+SMOOTHING = 5.0
+# Weight of the logarithm of a category's size beside the words.
+PRIOR = 1.0
+# Categories that the model keeps for each word, those it speaks for most; this
+# bounds the work for a word that occurs in every category.
+CATEGORIES_PER_WORD = 500
+ACCURACY_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+ACCURACY_RANKS = (1, 3, 5)
+
+
+def distinct_words(text: Column) -> Column:
+    """Distinct lower-case words of two or more letters; link targets of
+    categories are left out, since they would give the answer away."""
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?i)\[\[:?category:[^\]]*\]\]", " ")
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(r"\p{L}{2,}"), 0))
+
+
+def suggest_categories(pages: DataFrame, known: DataFrame, memberships: DataFrame,
+                       top: int = TOP_CATEGORIES, smoothing: float = SMOOTHING,
+                       prior: float = PRIOR) -> DataFrame:
+    """The ``top`` likeliest categories of every page.
+
+    ``pages`` and ``known`` hold ``page_id, text``; ``memberships`` holds the
+    distinct ``page_id, category`` of known pages. Returns ``page_id, category,
+    score, rank``; nothing when no known page has a category. Ties go to the
+    larger category, then by name.
+    """
+    words = known.select("page_id", F.explode(distinct_words(F.col("text"))).alias("word"))
+    members = memberships.join(known.select("page_id"), "page_id", "left_semi")
+    sizes = members.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
+    total = known.agg(F.count(F.lit(1))).scalar()
+    share = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).select(
+        "word", (F.col("uses") / total).alias("share"))
+    # Pages per category and word, combined before the shuffle.
+    joint = (words.join(members, "page_id").groupBy("category", "word")
+             .agg(F.count(F.lit(1)).alias("together")))
+    own_share = (F.col("together") + smoothing * F.col("share")) / (F.col("size") + smoothing)
+    strongest = Window.partitionBy("word").orderBy(F.desc("weight"), "category")
+    weights = (joint.join(share, "word").join(sizes, "category")
+               .select("category", "word", F.log(own_share / F.col("share")).alias("weight"))
+               .filter(F.col("weight") > 0)
+               .withColumn("place", F.row_number().over(strongest))
+               .filter(F.col("place") <= CATEGORIES_PER_WORD).drop("place"))
+    asked = pages.select("page_id", F.explode(distinct_words(F.col("text"))).alias("word"))
+    found = asked.join(weights, "word").select("page_id", "category", "weight")
+    # The largest categories are candidates for every page.
+    largest = (sizes.orderBy(F.desc("size"), "category").limit(top)
+               .agg(F.collect_list("category")).scalar())
+    always = pages.select("page_id", F.explode(largest).alias("category"), F.lit(0.0).alias("weight"))
+    scored = (found.unionByName(always).groupBy("page_id", "category")
+              .agg(F.sum("weight").alias("evidence")).join(sizes, "category")
+              .withColumn("score", F.col("evidence") + prior * F.log("size")))
+    order = Window.partitionBy("page_id").orderBy(F.desc("score"), F.desc("size"), "category")
+    return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("page_id", "category", "score", "rank"))
 
 
 def article_categories(wiki: Wiki) -> DataFrame:
@@ -95,29 +85,82 @@ def article_categories(wiki: Wiki) -> DataFrame:
     return cl.select(F.col("cl_from").alias("page_id"), F.col("cl_to").alias("category")).distinct()
 
 
-def draft_category_suggestion(wiki: Wiki, top: int = TOP_CATEGORIES,
-                              common_share: float = COMMON_WORD_SHARE,
-                              min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def _titled_text(title: Column, text: Column) -> Column:
+    return F.concat_ws("\n", F.translate(title, "_", " "), text)
+
+
+def draft_category_suggestion(wiki: Wiki, top: int = TOP_CATEGORIES) -> DataFrame:
     """Suggested article categories for every draft with text.
 
-    Columns ``page_id, title, rank, category, score, supporters,
-    already_listed`` (the draft's text already files it there).
+    Columns ``page_id, title, rank, category, score, already_listed`` (the
+    draft is already filed there).
     """
     pages = wiki.wiki_page.filter(F.col("page_is_redirect") == 0)
-    drafts = current_text(wiki, pages.filter(F.col("page_namespace") == NS_DRAFT)).filter(
-        F.col("content").isNotNull())
-    articles = current_text(wiki, pages.filter(F.col("page_namespace") == NS_ARTICLE)).filter(
-        F.col("content").isNotNull())
+
+    def texts(namespace: int) -> DataFrame:
+        own = current_text(wiki, pages.filter(F.col("page_namespace") == namespace))
+        return own.filter(F.col("content").isNotNull()).select(
+            "page_id", "page_title", _titled_text(F.col("page_title"), F.col("content")).alias("text"))
+
     cats = article_categories(wiki)
-    refs = articles.join(cats.select(F.col("page_id").alias("_c")).distinct(),
-                         articles.page_id == F.col("_c"), "left_semi")
-    pairs = similar_pairs(drafts.select("page_id", "content"), refs.select("page_id", "content"),
-                          min_similarity=min_similarity, common_share=common_share)
-    best = vote_categories(pairs, cats, top)
-    own = cats.select(F.col("page_id").alias("_d"), F.col("category").alias("_dc"))
-    titled = best.join(drafts.select(F.col("page_id").alias("_p"), "page_title"),
-                       best.query_id == F.col("_p"))
-    out = titled.join(own, (F.col("query_id") == own._d) & (F.col("category") == own._dc), "left")
-    return out.select(F.col("query_id").alias("page_id"), F.col("page_title").alias("title"),
-                      F.col("rank").cast("int"), "category", F.col("score").cast("double"),
-                      "supporters", F.col("_d").isNotNull().alias("already_listed"))
+    drafts = texts(NS_DRAFT)
+    known = texts(NS_ARTICLE).join(cats, "page_id", "left_semi")
+    best = suggest_categories(drafts, known, cats, top)
+    own = cats.withColumn("_listed", F.lit(True))
+    return (best.join(drafts.select("page_id", "page_title"), "page_id")
+            .join(own, ["page_id", "category"], "left")
+            .select("page_id", F.col("page_title").alias("title"), "rank", "category", "score",
+                    F.coalesce("_listed", F.lit(False)).alias("already_listed")))
+
+
+def held_out_suggestions(accepted: DataFrame, cutoff: dt.datetime = ACCURACY_CUTOFF,
+                         top: int = max(ACCURACY_RANKS)) -> DataFrame:
+    """Drafts accepted from ``cutoff`` on, with their own categories beside the
+    suggested and the most common ones, learned from drafts accepted before.
+
+    Columns ``page_id, own, suggested, largest``, the latter two in rank order.
+    Drafts without text or categories are not scored.
+    """
+    own = F.array_distinct(F.filter(F.coalesce("ad_categories", F.array().cast("array<string>")),
+                                    lambda c: c.isNotNull()))
+    rows = accepted.select(F.col("ad_id").alias("page_id"), (F.col("ad_accepted") < F.lit(cutoff)).alias("old"),
+                           F.col("ad_text").isNotNull().alias("has_text"), own.alias("own"),
+                           _titled_text(F.col("ad_title"), F.col("ad_text")).alias("text"))
+    known = rows.filter("old")
+    asked = rows.filter(~F.col("old") & F.col("has_text") & (F.size("own") > 0))
+    members = known.select("page_id", F.explode("own").alias("category"))
+    best = suggest_categories(asked, known.filter(F.size("own") > 0), members, top)
+
+    def in_order(rank: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct(rank, "category"))), lambda s: s["category"])
+
+    # At most ``top`` rows each, so these lists are bounded.
+    suggested = best.groupBy("page_id").agg(in_order("rank").alias("suggested"))
+    common = (members.groupBy("category").agg((-F.count(F.lit(1))).alias("less"))
+              .orderBy("less", "category").limit(top).withColumn("tie", F.struct("less", "category")))
+    largest = common.agg(in_order("tie")).scalar()
+    none = F.array().cast("array<string>")
+    return asked.select("page_id", "own").join(suggested, "page_id", "left").select(
+        "page_id", "own", F.coalesce("suggested", none).alias("suggested"), largest.alias("largest"))
+
+
+def suggestion_accuracy(held_out: DataFrame, ranks: tuple[int, ...] = ACCURACY_RANKS) -> DataFrame:
+    """Per ``k``: the share of rows of :func:`held_out_suggestions` with one of
+    their own categories among the ``k`` best suggestions, and among the ``k``
+    largest categories. Rates are null without rows."""
+    def hit(column: str) -> Column:
+        return F.avg(F.arrays_overlap("own", F.slice(column, 1, F.col("k"))).cast("int"))
+
+    ks = F.array(*[F.lit(k) for k in ranks])
+    rates = held_out.withColumn("k", F.explode(ks)).groupBy("k").agg(
+        F.count(F.lit(1)).alias("articles"), hit("suggested").alias("hit_rate"),
+        hit("largest").alias("baseline_hit_rate"))
+    all_ks = held_out.sparkSession.range(1).select(F.explode(ks).alias("k"))
+    return all_ks.join(rates, "k", "left").select(
+        "k", F.coalesce("articles", F.lit(0)).cast("long").alias("articles"), "hit_rate", "baseline_hit_rate")
+
+
+def publish_suggestion_accuracy(wiki: Wiki, out: str, cutoff: dt.datetime = ACCURACY_CUTOFF) -> DataFrame:
+    """Write :func:`held_out_suggestions` to ``out`` and return their accuracy."""
+    write_table(held_out_suggestions(wiki.accepted_draft, cutoff), out)
+    return suggestion_accuracy(wiki.spark.read.parquet(out))

@@ -43,6 +43,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "pending_review": _schema(
         ("pr_page_id", _L), ("pr_stable_revid", _L), ("pr_revid", _L),
         ("pr_pending_since", _TS), ("pr_size_diff", _I)),
+    "accepted_draft": _schema(
+        ("ad_id", _L), ("ad_title", _S), ("ad_accepted", _TS), ("ad_text", _S),
+        ("ad_categories", T.ArrayType(_S, True))),
+    "redirect_review": _schema(
+        ("rr_id", _L), ("rr_title", _S), ("rr_target", _S), ("rr_actor", _L),
+        ("rr_decided", _TS), ("rr_accepted", _I)),
 }
 
 TABLES = tuple(SCHEMAS)
