@@ -31,15 +31,26 @@ def _wiki(spark, n=120):
 
 
 def test_held_out_ranking(spark):
-    rows = patrol_model.labelled(patrol_model.redirect_features(_wiki(spark)))
-    train = rows.filter(F.col("pageid") % 10 < 7)
-    test = rows.filter(F.col("pageid") % 10 >= 7)
-    model = patrol_model.fit_patrol_model(train)
-    scored = patrol_model.score(model, test)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
+    rows = patrol_model.reviewed_redirects(_wiki(spark)).filter("label is not null").withColumn("accepted", F.col("label"))
+    hidden = rows.withColumn("label", F.when(F.col("pageid") % 10 < 7, F.col("label")))
+    scored = patrol_model.scored_undecided(hidden)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="accepted").evaluate(scored)
     assert auc > 0.95
 
 
+def test_creators_matter_beyond_the_title_rules(spark):
+    # Made-up reviews: no title rule matches, outcomes follow the creator alone.
+    rows = [(i, f"Title_{i}", "Elsewhere", i % 6, T0 if i < 150 else patrol_model.QUALITY_CUTOFF, i % 2)
+            for i in range(200)] + [(900, None, None, None, T0, 1)]
+    reviews = wiki_of(spark, redirect_review=rows).redirect_review
+    quality = patrol_model.ranking_quality(patrol_model.held_out_scores(reviews)).collect()
+    assert [(r.part, r.redirects, r.accepted, r.rules_quality) for r in quality] == [
+        ("all", 50, 25, 0.5), ("no_rule", 50, 25, 0.5)]
+    assert all(r.model_quality > 0.95 for r in quality)
+    empty = patrol_model.ranking_quality(patrol_model.held_out_scores(reviews.limit(0))).collect()
+    assert [tuple(r)[1:] for r in empty] == [(0, 0, None, None)] * 2
+
+
 def test_scores_every_unreviewed_redirect(spark):
     out = patrol_model.redirect_patrol_model(_wiki(spark))
     rows = out.collect()
