@@ -46,6 +46,7 @@ CASES = {
     "ingest_revision_dump": (ingest.ingest_revision_dump, ingest.INGEST_REVISION_DUMP_SQL),
     "ingest_triage_state": (ingest.ingest_triage_state, ingest.INGEST_TRIAGE_STATE_SQL),
     "ingest_wiki_pages": (ingest.ingest_wiki_pages, ingest.INGEST_WIKI_PAGES_SQL),
+    "bot_edit_outcomes": (pending.bot_edit_outcomes, pending.BOT_EDIT_OUTCOMES_SQL),
     "identity_reverts": (pending.identity_reverts, pending.IDENTITY_REVERTS_SQL),
     "reviewer_rights_audit": (review.reviewer_rights_audit, review.REVIEWER_RIGHTS_AUDIT_SQL),
     "upsert_current_text": (latest_text.upsert_current_text, latest_text.UPSERT_CURRENT_TEXT_SQL),

@@ -169,6 +169,10 @@ def identity_reverts(spark: SparkSession, location: str) -> DataFrame:
     return pending.identity_reverts(load_wiki(spark, location))
 
 
+def bot_edit_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    return pending.bot_edit_outcomes(load_wiki(spark, location))
+
+
 # Reminders
 def reminder_opt_ins(spark: SparkSession, location: str) -> DataFrame:
     return reminders.reminder_opt_ins(load_wiki(spark, location))
@@ -227,6 +231,10 @@ def closed_case_holds(spark: SparkSession, location: str) -> DataFrame:
     return rewrites.closed_case_holds(load_wiki(spark, location))
 
 
+def fix_double_redirects(spark: SparkSession, location: str) -> DataFrame:
+    return rewrites.fix_double_redirects(load_wiki(spark, location))
+
+
 # Graphs
 def category_descendants(spark: SparkSession, location: str) -> DataFrame:
     return graphs.category_descendants(load_wiki(spark, location))
@@ -325,3 +333,13 @@ def redirect_patrol_model(spark: SparkSession, location: str) -> DataFrame:
 
 def draft_category_suggestion(spark: SparkSession, location: str) -> DataFrame:
     return suggestions.draft_category_suggestion(load_wiki(spark, location))
+
+
+def redirect_patrol_model_quality(spark: SparkSession, location: str) -> DataFrame:
+    return patrol_model.publish_ranking_quality(
+        load_wiki(spark, location), run_folder(spark, "redirect_patrol_model_quality"))
+
+
+def draft_category_suggestion_accuracy(spark: SparkSession, location: str) -> DataFrame:
+    return suggestions.publish_suggestion_accuracy(
+        load_wiki(spark, location), run_folder(spark, "draft_category_suggestion_accuracy"))

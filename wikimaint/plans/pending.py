@@ -6,6 +6,9 @@ Texts are compared byte for byte; a missing or hidden text never matches.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from wikimaint.operators.revisions import revision_texts
 from wikimaint.sources.sinks import write_with_quarantine
 from wikimaint.sources.tables import Wiki
 
+BOT_NAME = "Tidyline Bot"
 ACCEPT_COMMENT = "Task 65: Automatically accept, no net change"
 
 
@@ -139,7 +143,83 @@ def identity_reverts(wiki: Wiki) -> DataFrame:
         .alias("kind"))
 
 
+def _undone_by(page: pd.DataFrame) -> pd.DataFrame:
+    """For one page's revisions, the position of the revision that undid each bot edit.
+
+    ``pos`` orders the revisions and ``text`` is the position of the first one with
+    the same text, null for hidden texts. A revision undoes every edit made since
+    the text that it restores, unless that edit has this very text.
+    """
+    page = page.sort_values("pos")
+    found: list[tuple[int, int]] = []
+    # Edits not undone yet, in order, in runs that share a text.
+    waiting: list[tuple[int, list[int]]] = []
+    for pos, text, by_bot in zip(page["pos"].tolist(), page["text"].tolist(), page["by_bot"].tolist()):
+        if text != text or text is None:
+            continue
+        text = int(text)
+        same: list[int] = []
+        while text < pos and waiting and waiting[-1][1][-1] > text:
+            own, edits = waiting.pop()
+            since = bisect_right(edits, text)
+            if own == text:
+                same = edits + same
+                continue
+            found += [(edit, pos) for edit in edits[since:]]
+            if since:
+                waiting.append((own, edits[:since]))
+                break
+        if by_bot:
+            same.append(pos)
+        if same:
+            waiting.append((text, same))
+    return pd.DataFrame({"page_id": page["page_id"].iloc[0], "pos": [e for e, _ in found],
+                         "undone_pos": [p for _, p in found]}, dtype="int64")
+
+
+def bot_edit_outcomes(wiki: Wiki, bot: str = BOT_NAME) -> DataFrame:
+    """Whether each edit by ``bot`` was later undone, by which revision and whom.
+
+    An edit is undone by the first later revision that brings back a text from
+    before it. ``undone`` is null for edits whose own text is hidden. Texts are
+    reduced to digests at the scan and to numbers before a page's history meets.
+    """
+    bots = wiki.wiki_actor.filter(F.col("actor_name") == bot).select(F.col("actor_id").alias("rev_actor")).distinct()
+    revs = wiki.page_revision.select(
+        "rev_id", F.col("rev_page").alias("page_id"), "rev_actor", "rev_timestamp",
+        F.sha2("content", 256).alias("digest")).dropDuplicates(["rev_id"])
+    revs = revs.join(bots.withColumn("_bot", F.lit(True)), "rev_actor", "left")
+    history = Window.partitionBy("page_id").orderBy("rev_timestamp", "rev_id")
+    ranked = revs.select("rev_id", "page_id", "rev_actor", "digest", F.coalesce("_bot", F.lit(False)).alias("by_bot"),
+                         F.row_number().over(history).cast("long").alias("pos"))
+    first = F.min("pos").over(Window.partitionBy("page_id", "digest"))
+    numbered = ranked.select("page_id", "pos", F.when(F.col("digest").isNotNull(), first).alias("text"), "by_bot")
+    undone = numbered.groupBy("page_id").applyInPandas(_undone_by, "page_id long, pos long, undone_pos long")
+    names = wiki.wiki_actor.select(F.col("actor_id").alias("rev_actor"), "actor_name").dropDuplicates(["rev_actor"])
+    undoing = (undone.join(ranked.select("page_id", F.col("pos").alias("undone_pos"), F.col("rev_id").alias("undone_rev_id"),
+                                         "rev_actor"), ["page_id", "undone_pos"])
+               .join(names, "rev_actor", "left")
+               .select("page_id", "pos", "undone_rev_id", F.col("actor_name").alias("undone_by")))
+    return ranked.filter("by_bot").join(undoing, ["page_id", "pos"], "left").select(
+        "rev_id", "page_id", F.when(F.col("digest").isNotNull(), F.col("undone_rev_id").isNotNull()).alias("undone"),
+        "undone_rev_id", "undone_by")
+
+
 # Reference SQL (DuckDB, tables as views) stating the expected rows.
+BOT_EDIT_OUTCOMES_SQL = f"""
+WITH d AS (SELECT DISTINCT rev_id, rev_page, rev_actor, rev_timestamp, content FROM page_revision),
+r AS (SELECT *, row_number() OVER (PARTITION BY rev_page ORDER BY rev_timestamp, rev_id) AS pos FROM d),
+k AS (SELECT *, min(pos) OVER (PARTITION BY rev_page, content) AS seen FROM r WHERE content IS NOT NULL),
+b AS (SELECT * FROM r WHERE rev_actor IN (SELECT actor_id FROM wiki_actor WHERE actor_name = '{BOT_NAME}')),
+u AS (SELECT b.rev_id, arg_min(f.rev_id, f.pos) AS undone_rev_id, arg_min(f.rev_actor, f.pos) AS actor
+      FROM b JOIN k f ON f.rev_page = b.rev_page AND f.pos > b.pos AND f.seen < b.pos AND f.content <> b.content
+      GROUP BY 1)
+SELECT b.rev_id, b.rev_page AS page_id,
+       CASE WHEN b.content IS NOT NULL THEN u.rev_id IS NOT NULL END AS undone, u.undone_rev_id,
+       a.actor_name AS undone_by
+FROM b LEFT JOIN u ON u.rev_id = b.rev_id LEFT JOIN wiki_actor a ON a.actor_id = u.actor
+"""
+
 NULL_PENDING_CHANGES_SQL = """
 WITH r AS (SELECT DISTINCT rev_id, content FROM page_revision WHERE content IS NOT NULL)
 SELECT DISTINCT q.pr_stable_revid AS stable_revid, q.pr_revid AS revid
