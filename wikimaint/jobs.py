@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wikimaint.config import run_folder
 from wikimaint.operators import revisions
 from wikimaint.plans import (categories, graphs, ingest, latest_text, maintenance, orphans,
-                             patrol_model, pending, redirects, reminders, review, rewrites,
-                             sketches, suggestions)
+                             patrol_model, pending, publishing, redirects, reminders, report_pages,
+                             review, rewrites, sketches, suggestions)
 from wikimaint.sources.tables import load_wiki
 from wikimaint.streaming import jobs as stream_jobs
 
@@ -326,6 +326,14 @@ def scheduled_maintenance_run(spark: SparkSession, location: str) -> DataFrame:
     return maintenance.run_maintenance(load_wiki(spark, location), run)
 
 
+def publish_wiki_tables(spark: SparkSession, location: str) -> DataFrame:
+    return publishing.publish_wiki_tables(load_wiki(spark, location), run_folder(spark, "publish_wiki_tables"))
+
+
+def report_lines(spark: SparkSession, location: str) -> DataFrame:
+    return report_pages.publish_report_lines(load_wiki(spark, location), run_folder(spark, "report_lines"))
+
+
 # Learned scores
 def redirect_patrol_model(spark: SparkSession, location: str) -> DataFrame:
     return patrol_model.redirect_patrol_model(load_wiki(spark, location))

@@ -8,9 +8,10 @@ joins one chunk per partition, in partition order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikimaint.config import ensure_checkpoint_dir
 from wikimaint.functions.titles import display_title
 
 
@@ -68,6 +69,47 @@ def json_array_report(df: DataFrame, fields: list[str], order: list[str]) -> Dat
     return body.select(F.concat(F.lit("["), F.col("text"), F.lit("]")).alias("content"))
 
 
+def numbered(df: DataFrame, line: Column, order: list[Column]) -> DataFrame:
+    """``pos, line`` of every row, ``pos`` counting from 0 by ``order``.
+
+    Rows are sorted by ranges; only the row counts of the ranges meet in one task.
+    The ranges are checkpointed, so that numbers stay the same when tasks are repeated.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(order)]
+    names = [f"_k{i}" for i in range(len(order))]
+    rows = (df.select(*keys, line.alias("line")).repartitionByRange(*names).sortWithinPartitions(*names)
+            .select("line", F.monotonically_increasing_id().alias("_at")).checkpoint())
+    # The id holds the partition above bit 33 and the row within it below.
+    rows = rows.select("line", F.shiftright("_at", 33).alias("_range"),
+                       F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return rows.join(starts, "_range").select((F.col("_start") + F.col("_row")).alias("pos"), "line")
+
+
+def wikitable_lines(df: DataFrame, key: str, headers: tuple[str, str], intro: str,
+                    link_prefix: str = "", count: str = "count") -> DataFrame:
+    """The lines of :func:`wikitable_report` as rows ``line_no, line``."""
+    cells = F.concat(F.lit(f"| [[{link_prefix}"), display_title(key), F.lit("]] || "), F.col(count).cast("string"))
+    rows = numbered(df, cells, [-F.col(count), F.col(key)])
+    head = f'{intro}\n\n{{| class="wikitable sortable" \n! {headers[0]} !! {headers[1]}'.split("\n")
+    first = len(head) + 2 * F.col("pos")
+    body = rows.select(F.explode(F.array(
+        F.struct(first.alias("line_no"), F.lit("|-").alias("line")),
+        F.struct((first + 1).alias("line_no"), F.col("line").alias("line")))).alias("_l")).select("_l.*")
+    top = df.sparkSession.createDataFrame(list(enumerate(head)), "line_no long, line string")
+    end = rows.agg((len(head) + 2 * F.count(F.lit(1))).alias("line_no"), F.lit("|}").alias("line"))
+    return top.unionByName(body).unionByName(end)
+
+
+def json_lines(df: DataFrame, fields: list[str], order: list[str]) -> DataFrame:
+    """The objects of :func:`json_array_report` as rows ``line_no, line``."""
+    rows = numbered(df, F.to_json(F.struct(*[F.col(f) for f in fields])), [F.col(o) for o in order])
+    return rows.select(F.col("pos").alias("line_no"), "line")
+
+
 def wikitable_report_sql(rows_sql: str, key: str, headers: tuple[str, str], intro: str,
                          link_prefix: str = "") -> str:
     """Reference SQL (DuckDB) rendering the rows of ``rows_sql`` as
