@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from wikimaint.llm.labelled import labelled_texts
 from wikimaint.llm.text import (LOWER, SPACE, arrow_map, byte_slices, held_out, load, mix)
 
-GRAM_BYTES = 5
+GRAM_BYTES = 7
 BUCKETS = 1 << 20
 # Smoothing of document frequencies, in documents, shared out by class size:
 # an unseen n-gram has ratio 0, a rare one a small ratio.
 SMOOTHING = 10.0
-# Buckets whose log ratio is nearer to 0 than this carry no weight.
-LEAST_RATIO = 0.5
+# Buckets whose log ratio is within this many standard errors of 0 carry no
+# weight; otherwise the many chance n-grams of a long text would drown the few
+# that matter.
+LEAST_ERRORS = 2.0
 FOLDS, HELD_OUT_FOLD = 5, 0
 
 
@@ -62,38 +64,33 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
     seen = np.zeros((2, BUCKETS + 1))
     seen[:, totals.column("bucket").to_numpy()] = [totals.column(c).to_numpy() for c in ("clean", "toxic")]
     docs = np.maximum(seen[:, -1:], 1)
-    rate = (seen[:, :-1] + SMOOTHING * docs / docs.sum()) / docs
-    ratio = np.log(rate[1] / rate[0])
-    ratio[np.abs(ratio) < LEAST_RATIO] = 0
+    smooth = seen[:, :-1] + SMOOTHING * docs / docs.sum()
+    ratio = np.log(smooth[1] / docs[1]) - np.log(smooth[0] / docs[0])
+    ratio[np.abs(ratio) < LEAST_ERRORS * np.sqrt((1 / smooth).sum(0))] = 0
     return ratio
 
 
 def fit_logistic(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray,
                  penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and intercept of an L2-penalised logistic regression on present
-    buckets scaled by ``ratio``, by accelerated gradient descent."""
+    buckets scaled by ``ratio``, by Adam steps. Both classes weigh the same, so
+    that the rare one is not missed."""
     used, codes = np.unique(np.concatenate(features), return_inverse=True)
-    scale = ratio[used]
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    value = scale[codes]
-    # A step is safe up to the inverse of the largest row norm.
-    norm = np.bincount(row, value * value, len(features))
-    rate = 4.0 / (np.percentile(norm, 90) + 1)
-    w, b = np.zeros(len(used)), float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    first, second, fb, sb = np.zeros(len(used)), np.zeros(len(used)), 0.0, 0.0
+    value = ratio[used][codes]
+    share = 1 / np.bincount(labels.astype(int), minlength=2).clip(1)[labels.astype(int)]
+    share /= share.sum()
+    w, first, second = np.zeros((3, len(used) + 1))  # the intercept comes last
     for t in range(1, steps + 1):
-        margin = np.bincount(row, value * w[codes], len(features)) + b
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
-        grad = np.bincount(codes, value * error[row], len(used)) / len(labels) + penalty * w
-        step = min(rate, 0.02)
-        first, fb = 0.9 * first + 0.1 * grad, 0.9 * fb + 0.1 * error.mean()
-        second, sb = 0.99 * second + 0.01 * grad ** 2, 0.99 * sb + 0.01 * error.mean() ** 2
-        fix, fix2 = 1 - 0.9 ** t, 1 - 0.99 ** t
-        w -= step * first / fix / (np.sqrt(second / fix2) + 1e-8)
-        b -= step * fb / fix / (np.sqrt(sb / fix2) + 1e-8)
+        margin = np.bincount(row, value * w[codes], len(features)) + w[-1]
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * share
+        grad = np.append(np.bincount(codes, value * error[row], len(used)) + penalty * w[:-1], error.sum())
+        first = 0.9 * first + 0.1 * grad
+        second = 0.99 * second + 0.01 * grad ** 2
+        w -= 0.02 * first / (1 - 0.9 ** t) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-8)
     weights = np.zeros(len(ratio), np.float32)
-    weights[used] = w * scale
-    return weights, b
+    weights[used] = w[:-1] * ratio[used]
+    return weights, float(w[-1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
