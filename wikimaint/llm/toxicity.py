@@ -23,10 +23,10 @@ BUCKETS = 1 << 20
 # Smoothing of document frequencies, in documents, shared out by class size:
 # an unseen n-gram has ratio 0, a rare one a small ratio.
 SMOOTHING = 10.0
-# Buckets whose log ratio is within this many standard errors of 0 carry no
-# weight; otherwise the many chance n-grams of a long text would drown the few
-# that matter.
-LEAST_ERRORS = 2.0
+# Buckets whose log ratio is nearer to 0 than this, or within this many standard
+# errors of it, carry no weight; otherwise the many chance n-grams of a long text
+# would drown the few that matter.
+LEAST_RATIO, LEAST_ERRORS = 1.0, 2.0
 FOLDS, HELD_OUT_FOLD = 5, 0
 
 
@@ -66,7 +66,7 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
     docs = np.maximum(seen[:, -1:], 1)
     smooth = seen[:, :-1] + SMOOTHING * docs / docs.sum()
     ratio = np.log(smooth[1] / docs[1]) - np.log(smooth[0] / docs[0])
-    ratio[np.abs(ratio) < LEAST_ERRORS * np.sqrt((1 / smooth).sum(0))] = 0
+    ratio[np.abs(ratio) < np.maximum(LEAST_RATIO, LEAST_ERRORS * np.sqrt((1 / smooth).sum(0)))] = 0
     return ratio
 
 
