@@ -72,6 +72,19 @@ def test_latest_text_stream_and_merge_order(spark, data_root, scratch):
     assert _rows(latest_text.read_latest_table(spark, target)) == expected
 
 
+def test_new_stream_adds_to_an_existing_text_table(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    _split_copy(src, f"{scratch}/dump", {"page_revision": 2})
+    table = f"{scratch}/latest"
+    for i, name in enumerate(sorted(os.listdir(f"{scratch}/dump/page_revision.parquet"))):
+        half = f"{scratch}/half{i}/page_revision.parquet"
+        spark.read.parquet(f"{scratch}/dump/page_revision.parquet/{name}").write.parquet(half)
+        stream_jobs.start_latest_text_stream(
+            spark, f"{scratch}/half{i}", table, f"{scratch}/checkpoint{i}").awaitTermination()
+    assert _rows(latest_text.read_latest_table(spark, table)) == \
+        _rows(latest_text.upsert_current_text(load_wiki(spark, src)))
+
+
 def test_activity_windows(spark, data_root, scratch):
     src = f"{data_root}/odd"
     loc = f"{scratch}/dump"

@@ -62,22 +62,18 @@ def read_latest_table(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(f"{target}/v={versions[-1]:09d}")
 
 
-def upsert_batch(spark: SparkSession, target: str, batch: DataFrame,
-                 batch_id: int | None = None) -> int:
+def upsert_batch(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Merge one batch into the table at ``target`` and commit a new version.
 
     Versions are written as ``v=<n>`` folders and only a finished write
     (with its ``_SUCCESS`` marker) counts, so a failed merge leaves the last
-    version in place. With ``batch_id``, a replayed batch whose version is
-    already committed is skipped. Returns the committed version number.
+    version in place. Merging a batch twice changes nothing, so every batch is
+    merged, whichever stream or run it comes from. Returns the committed
+    version number.
     """
     versions = _versions(spark, target)
-    number = batch_id if batch_id is not None else (versions[-1] + 1 if versions else 0)
-    if number in versions:
-        return number
-    older = [v for v in versions if v < number]
-    current = spark.read.parquet(f"{target}/v={older[-1]:09d}") if older else None
-    merged = merge_latest(current, batch)
+    number = versions[-1] + 1 if versions else 0
+    merged = merge_latest(read_latest_table(spark, target), batch)
     merged.write.mode("overwrite").parquet(f"{target}/v={number:09d}")
     return number
 

@@ -27,18 +27,27 @@ def queue_pairs(wiki: Wiki, queue: DataFrame | None = None) -> DataFrame:
                         F.col("pr_revid").alias("revid")).distinct()
 
 
+def text_digests(wiki: Wiki) -> DataFrame:
+    """``rev_id, digest`` of every revision row with text; equal digests mean
+    equal texts."""
+    return wiki.page_revision.filter(F.col("content").isNotNull()).select(
+        "rev_id", F.struct(F.octet_length("content").alias("bytes"),
+                           F.sha2("content", 256).alias("sha256")).alias("digest"))
+
+
 def unchanged_pairs(wiki: Wiki, pairs: DataFrame) -> DataFrame:
     """Pairs whose two revision texts exist, are not null and are equal.
 
-    Revision rows are first reduced to the ids the queue names, so only
-    those texts are shuffled.
+    Texts are compared by length and SHA-256, taken where they are read, so no
+    text is shuffled.
     """
     ids = (pairs.select(F.col("stable_revid").alias("_id"))
            .union(pairs.select(F.col("revid").alias("_id"))).distinct())
-    revs = wiki.page_revision.filter(F.col("content").isNotNull()).select("rev_id", "content")
-    texts = revs.join(ids, revs.rev_id == ids._id, "left_semi").dropDuplicates(["rev_id"])
-    stable = texts.select(F.col("rev_id").alias("_s"), F.col("content").alias("_sc"))
-    pending = texts.select(F.col("rev_id").alias("_p"), F.col("content").alias("_pc"))
+    revs = text_digests(wiki)
+    # An inner join: a semi join would be moved below the digests.
+    texts = revs.join(ids, revs.rev_id == ids._id).dropDuplicates(["rev_id"])
+    stable = texts.select(F.col("rev_id").alias("_s"), F.col("digest").alias("_sc"))
+    pending = texts.select(F.col("rev_id").alias("_p"), F.col("digest").alias("_pc"))
     joined = (pairs.join(stable, pairs.stable_revid == stable._s)
               .join(pending, pairs.revid == pending._p))
     return joined.filter(F.col("_sc") == F.col("_pc")).select("stable_revid", "revid")

@@ -125,15 +125,14 @@ def reviewer_rights_audit(wiki: Wiki, group: str = GLOBAL_GROUP,
 
 def reviewer_activity(wiki: Wiki) -> DataFrame:
     """Pages each reviewer last acted on, split by review state."""
-    triage = wiki.triage_page.filter(F.col("ptrp_last_reviewed_by") != 0).select(
-        "ptrp_page_id", "ptrp_reviewed", "ptrp_last_reviewed_by").distinct()
-
-    def state(n):
-        return F.countDistinct(F.when(F.col("ptrp_reviewed") == n, F.col("ptrp_page_id")))
-
-    per_user = triage.groupBy(F.col("ptrp_last_reviewed_by").alias("user_id")).agg(
-        state(1).alias("reviewed"), state(2).alias("deletion"), state(3).alias("autopatrolled"),
-        state(0).alias("unreviewed"), F.countDistinct("ptrp_page_id").alias("pages"))
+    states = {"reviewed": 1, "deletion": 2, "autopatrolled": 3, "unreviewed": 0}
+    # One row per reviewer and page first, which also spreads busy reviewers.
+    pages = (wiki.triage_page.filter(F.col("ptrp_last_reviewed_by") != 0)
+             .groupBy(F.col("ptrp_last_reviewed_by").alias("user_id"), "ptrp_page_id")
+             .agg(*(F.max((F.col("ptrp_reviewed") == n) & F.col("ptrp_page_id").isNotNull())
+                    .alias(name) for name, n in states.items())))
+    per_user = pages.groupBy("user_id").agg(
+        *(F.count_if(name).alias(name) for name in states), F.count("ptrp_page_id").alias("pages"))
     names = wiki.wiki_actor.filter(F.col("actor_user").isNotNull()).groupBy("actor_user").agg(
         F.min("actor_name").alias("user"))
     return per_user.join(names, per_user.user_id == names.actor_user, "left").select(

@@ -1,6 +1,6 @@
 """Approximate summaries and near-duplicate detection.
 
-Distinct counts use HyperLogLog++ sketches, quantiles use Greenwald-Khanna
+Distinct counts use HyperLogLog sketches, quantiles use Greenwald-Khanna
 summaries, both merged map-side. Near duplicates use MinHash with banding:
 candidate pairs share a band, and every candidate is verified exactly.
 """
@@ -17,17 +17,18 @@ from wikimaint.functions.titles import NS_ARTICLE
 from wikimaint.operators.revisions import current_text
 from wikimaint.sources.tables import Wiki
 
-# Relative standard deviation of the distinct-count sketch: a 5% bound is
-# five standard deviations.
-DISTINCT_RSD = 0.01
+# Log2 of the sketch's registers: its relative standard error is below 1%, so a
+# 5% bound is five standard errors.
+SKETCH_LOG_SIZE = 14
 # Rank accuracy of the quantile summary (1/accuracy of the rank).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_linkers(wiki: Wiki, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct linking pages per link target."""
+def approx_distinct_linkers(wiki: Wiki, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct linking pages per link target. A sketch grows with
+    its target's links, so the many targets with few links cost a few bytes."""
     return wiki.page_link.groupBy(F.col("pl_target_id").alias("lt_id")).agg(
-        F.approx_count_distinct("pl_from", rsd).alias("sources"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("pl_from", log_size)).alias("sources"))
 
 
 def approx_top_linked_targets(wiki: Wiki, k: int = 100) -> DataFrame:

@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from wikimaint.functions.redirects import patrol_reason, target_from_snippet
 from wikimaint.functions.titles import NS_ARTICLE, display_title
 from wikimaint.plans.latest_text import upsert_batch
+from wikimaint.plans.pending import text_digests
 from wikimaint.plans.redirects import SNIPPET_TAG, autopatrol_allowlist
 from wikimaint.sources.tables import Wiki
 from wikimaint.streaming.sources import read_stream
 
 
 def patrollable_stream(wiki: Wiki, triage_stream: DataFrame) -> DataFrame:
-    """Patrollable redirects among streamed review rows (stream on the left
-    of every join; one row per page across all batches)."""
-    unreviewed = (triage_stream.filter(F.col("ptrp_reviewed") == 0)
-                  .select("ptrp_page_id").dropDuplicates(["ptrp_page_id"]))
+    """Patrollable redirects among streamed review rows, one row per page
+    across all batches. Each batch meets the static tables as they are;
+    repeated rows are dropped from the small joined result."""
+    unreviewed = triage_stream.filter(F.col("ptrp_reviewed") == 0).select("ptrp_page_id")
     pages = wiki.wiki_page.filter((F.col("page_namespace") == NS_ARTICLE)
                                   & (F.col("page_is_redirect") == 1)).select(
         "page_id", "page_title", "page_latest")
-    tags = (wiki.triage_tag.filter(F.col("ptrpt_tag_id") == SNIPPET_TAG)
-            .select("ptrpt_page_id", "ptrpt_value").dropDuplicates(["ptrpt_page_id"]))
-    revs = wiki.page_revision.select("rev_id", "rev_actor").dropDuplicates(["rev_id"])
-    actors = wiki.wiki_actor.select("actor_id", "actor_name").dropDuplicates(["actor_id"])
-    listed = F.broadcast(autopatrol_allowlist(wiki).select(F.col("user").alias("_listed")))
+    tags = wiki.triage_tag.filter(F.col("ptrpt_tag_id") == SNIPPET_TAG).select(
+        "ptrpt_page_id", "ptrpt_value")
+    revs = wiki.page_revision.select("rev_id", "rev_actor")
+    actors = wiki.wiki_actor.select("actor_id", "actor_name")
+    listed = autopatrol_allowlist(wiki).select(F.col("user").alias("_listed"))
     cand = (unreviewed.join(pages, unreviewed.ptrp_page_id == pages.page_id)
             .join(tags, F.col("page_id") == tags.ptrpt_page_id)
             .join(revs, F.col("page_latest") == revs.rev_id)
@@ -37,7 +38,7 @@ def patrollable_stream(wiki: Wiki, triage_stream: DataFrame) -> DataFrame:
     flagged = cand.join(listed, cand.user == listed._listed, "left")
     reason = patrol_reason(F.col("title"), F.col("target"), F.col("_listed").isNotNull())
     return (flagged.select("pageid", "title", "target", "user", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+            .filter(F.col("reason").isNotNull()).dropDuplicates(["pageid"]))
 
 
 def start_patrol_stream(spark: SparkSession, location: str, output: str, checkpoint: str,
@@ -55,15 +56,14 @@ def start_patrol_stream(spark: SparkSession, location: str, output: str, checkpo
 def null_pending_stream(wiki: Wiki, queue_stream: DataFrame) -> DataFrame:
     """Streamed queue entries whose two revision texts exist and are equal,
     each pair once across all batches."""
-    pairs = (queue_stream.select(F.col("pr_stable_revid").alias("stable_revid"),
-                                 F.col("pr_revid").alias("revid"))
-             .dropDuplicates(["stable_revid", "revid"]))
-    texts = (wiki.page_revision.filter(F.col("content").isNotNull())
-             .select("rev_id", "content").dropDuplicates(["rev_id"]))
-    s = texts.select(F.col("rev_id").alias("_s"), F.col("content").alias("_sc"))
-    p = texts.select(F.col("rev_id").alias("_p"), F.col("content").alias("_pc"))
+    pairs = queue_stream.select(F.col("pr_stable_revid").alias("stable_revid"),
+                                F.col("pr_revid").alias("revid"))
+    texts = text_digests(wiki)
+    s = texts.select(F.col("rev_id").alias("_s"), F.col("digest").alias("_sc"))
+    p = texts.select(F.col("rev_id").alias("_p"), F.col("digest").alias("_pc"))
     joined = pairs.join(s, pairs.stable_revid == s._s).join(p, F.col("revid") == p._p)
-    return joined.filter(F.col("_sc") == F.col("_pc")).select("stable_revid", "revid")
+    return (joined.filter(F.col("_sc") == F.col("_pc")).select("stable_revid", "revid")
+            .dropDuplicates(["stable_revid", "revid"]))
 
 
 def start_null_pending_stream(spark: SparkSession, location: str, output: str,
@@ -82,12 +82,12 @@ def start_latest_text_stream(spark: SparkSession, location: str, target: str,
                              checkpoint: str, files_per_batch: int = 1,
                              available_now: bool = True):
     """Start the latest-text stream: each batch of revisions is merged into
-    the versioned table at ``target``; the batch id names the version, so
-    a batch replayed after a restart is not applied twice."""
+    the versioned table at ``target``. A batch replayed after a restart is
+    merged again, which changes nothing."""
     stream = read_stream(spark, location, "page_revision", files_per_batch)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, target, batch, batch_id)
+    def merge(batch: DataFrame, _: int) -> None:
+        upsert_batch(batch.sparkSession, target, batch)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
