@@ -6,9 +6,6 @@ Texts are compared byte for byte; a missing or hidden text never matches.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,38 +149,39 @@ def identity_reverts(wiki: Wiki) -> DataFrame:
         .alias("kind"))
 
 
-def _undone_by(page: pd.DataFrame) -> pd.DataFrame:
-    """For one page's revisions, the position of the revision that undid each bot edit.
+def _first_undoing(history: DataFrame) -> DataFrame:
+    """``page_id, pos, undone_pos``: for each bot edit that was undone, the
+    position of the revision that undid it.
 
-    ``pos`` orders the revisions and ``text`` is the position of the first one with
-    the same text, null for hidden texts. A revision undoes every edit made since
-    the text that it restores, unless that edit has this very text.
+    ``pos`` orders a page's revisions, ``text`` is the position of the first one
+    with the same text (null for hidden texts) and ``last`` the page's last
+    position. A revision undoes the edits between the text that it restores and
+    itself, unless they have this very text. That range is cut into blocks
+    whose size is a power of two and which start at a multiple of it; an edit
+    lies in one block of each size, so ranges and edits meet by equal blocks,
+    however long a page's history is.
     """
-    page = page.sort_values("pos")
-    found: list[tuple[int, int]] = []
-    # Edits not undone yet, in order, in runs that share a text.
-    waiting: list[tuple[int, list[int]]] = []
-    for pos, text, by_bot in zip(page["pos"].tolist(), page["text"].tolist(), page["by_bot"].tolist()):
-        if text != text or text is None:
-            continue
-        text = int(text)
-        same: list[int] = []
-        while text < pos and waiting and waiting[-1][1][-1] > text:
-            own, edits = waiting.pop()
-            since = bisect_right(edits, text)
-            if own == text:
-                same = edits + same
-                continue
-            found += [(edit, pos) for edit in edits[since:]]
-            if since:
-                waiting.append((own, edits[:since]))
-                break
-        if by_bot:
-            same.append(pos)
-        if same:
-            waiting.append((text, same))
-    return pd.DataFrame({"page_id": page["page_id"].iloc[0], "pos": [e for e, _ in found],
-                         "undone_pos": [p for _, p in found]}, dtype="int64")
+    undoing = (history.filter(F.col("text") < F.col("pos") - 1)
+               .select("page_id", "pos", "text",
+                       F.explode(F.expr("sequence(0, length(bin(pos - text - 1)) - 1)")).alias("level"))
+               .withColumn("_from", F.expr("-(-(text + 1) >> level)"))
+               .withColumn("_to", F.expr("pos >> level"))
+               .filter(F.col("_from") < F.col("_to"))
+               .withColumn("block", F.explode(F.array_compact(F.array(
+                   F.when(F.col("_from") % 2 == 1, F.col("_from")),
+                   F.when(F.col("_to") % 2 == 1, F.col("_to") - 1)))))
+               .groupBy("page_id", "level", "block", F.col("text").alias("restored"))
+               .agg(F.min("pos").alias("undone_pos")))
+    # An edit passes over one text at most, its own: two texts a block suffice.
+    nearest = Window.partitionBy("page_id", "level", "block").orderBy("undone_pos")
+    undoing = undoing.withColumn("_rank", F.row_number().over(nearest)).filter(F.col("_rank") <= 2)
+    edits = (history.filter(F.col("by_bot") & F.col("text").isNotNull())
+             .select("page_id", "pos", "text",
+                     F.explode(F.expr("sequence(0, length(bin(last)) - 1)")).alias("level"))
+             .withColumn("block", F.expr("pos >> level")))
+    return (edits.join(undoing, ["page_id", "level", "block"])
+            .filter(F.col("restored") != F.col("text"))
+            .groupBy("page_id", "pos").agg(F.min("undone_pos").alias("undone_pos")))
 
 
 def bot_edit_outcomes(wiki: Wiki, bot: str = BOT_NAME) -> DataFrame:
@@ -202,8 +200,9 @@ def bot_edit_outcomes(wiki: Wiki, bot: str = BOT_NAME) -> DataFrame:
     ranked = revs.select("rev_id", "page_id", "rev_actor", "digest", F.coalesce("_bot", F.lit(False)).alias("by_bot"),
                          F.row_number().over(history).cast("long").alias("pos"))
     first = F.min("pos").over(Window.partitionBy("page_id", "digest"))
-    numbered = ranked.select("page_id", "pos", F.when(F.col("digest").isNotNull(), first).alias("text"), "by_bot")
-    undone = numbered.groupBy("page_id").applyInPandas(_undone_by, "page_id long, pos long, undone_pos long")
+    undone = _first_undoing(ranked.select(
+        "page_id", "pos", F.when(F.col("digest").isNotNull(), first).alias("text"), "by_bot",
+        F.max("pos").over(Window.partitionBy("page_id")).alias("last")))
     names = wiki.wiki_actor.select(F.col("actor_id").alias("rev_actor"), "actor_name").dropDuplicates(["rev_actor"])
     undoing = (undone.join(ranked.select("page_id", F.col("pos").alias("undone_pos"), F.col("rev_id").alias("undone_rev_id"),
                                          "rev_actor"), ["page_id", "undone_pos"])
