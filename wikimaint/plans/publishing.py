@@ -40,10 +40,13 @@ def publish_wiki_tables(wiki: Wiki, out: str) -> DataFrame:
         outcomes.filter(F.col("status") == "conflict").withColumn("reason", F.lit("page_changed_since")),
         f"{out}/page_text")
 
-    def rows(path: str, name: str, column: str) -> DataFrame:
-        return spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias(column))
-
-    checked = [rows(f"{out}/{n}/clean", n, "published").join(
-        rows(f"{out}/{n}/quarantine", n, "quarantined"), "table_name") for n in CHECKED]
-    plain = [rows(f"{out}/{n}", n, "published").withColumn("quarantined", F.lit(0).cast("long")) for n in PLAIN]
-    return reduce(DataFrame.unionByName, checked + plain)
+    def rows(path: str, name: str, published: bool = True) -> DataFrame:
+        n, none = F.count(F.lit(1)), F.lit(0).cast("long")
+        return spark.read.parquet(path).agg(
+            F.lit(name).alias("table_name"), (n if published else none).alias("published"),
+            (none if published else n).alias("quarantined"))
+
+    counts = [rows(f"{out}/{n}/clean", n) for n in CHECKED] + [rows(f"{out}/{n}", n) for n in PLAIN]
+    counts += [rows(f"{out}/{n}/quarantine", n, published=False) for n in CHECKED]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("published").alias("published"), F.sum("quarantined").alias("quarantined"))
