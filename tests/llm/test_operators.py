@@ -83,6 +83,21 @@ def test_archives_give_back_what_was_written(spark):
                        "revisit" if i in first else "response", first.get(i)) for i, h in pages.items()}
 
 
+def test_archives_keep_repeated_rows(spark):
+    # Made-up pages: one row twice, in several segments, and the same id with other content.
+    long, other = "one page " * 9000, "another page " * 9000
+    rows = [(5, "http://a/", long), (5, "http://a/", long), (5, "http://b/", other), (4, "http://c/", long)]
+    path = run_folder(spark, "test-archives-repeated")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    records = warc.read_archives(spark, path)
+    got = sorted(tuple(r) for r in warc.page_records(records).select("page_id", "payload_bytes", "record_type", "refers_to")
+                 .fillna(0).collect())
+    assert got == [(4, len(long), "revisit", 5), *[(5, len(long), "response", 0)] * 2, (5, len(other), "response", 0)]
+    ids = {r.record_id: r.payload for r in records.collect()}
+    target = records.filter("record_type = 'revisit'").first().refers_to
+    assert len(ids) == 4 and ids[target].decode() == long
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://www.Example.com/en/x", "http://example.com/en/", "http://a.net/es/?q", "http://a.org/", "x", None,
             "http://example.com", "ftp://notexample.com/en/"]

@@ -165,13 +165,15 @@ def held_out(key: Column, folds: int, fold: int) -> Column:
 SPREAD = 32
 
 
-def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, scatter: Column) -> DataFrame:
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, scatter: Column, keep_copy: bool = False) -> DataFrame:
     """Left join of ``rows`` with ``lookup`` (unique ``key``) that splits
     frequent keys: each lookup row is copied :data:`SPREAD` times and every row
-    picks one copy by its ``scatter`` value."""
+    picks one copy by its ``scatter`` value. With ``keep_copy`` its number stays
+    as ``_copy``; windows over ``key`` and ``_copy`` then need no other shuffle."""
     copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     picked = rows.withColumn("_copy", F.pmod(F.xxhash64(scatter), F.lit(SPREAD)).cast("int"))
-    return picked.join(copies, [key, "_copy"], "left").drop("_copy")
+    found = picked.join(copies, [key, "_copy"], "left")
+    return found if keep_copy else found.drop("_copy")
 
 
 def sorted_groups(df: DataFrame, keys: list[str], schema: str,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -43,19 +43,28 @@ def _pieces(data: Column, size: int) -> Column:
                        lambda i: F.substring(data, i * size + 1, F.lit(size)).cast("string"))
 
 
+def _record_name(page: str, digest: str, copy: Column) -> Column:
+    """Start of a record id: the page, its content, and the number among equal rows."""
+    return F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(":"), digest, F.lit(":"), copy.cast("string"))
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to ``path``.
 
     Null pages have an empty payload. Of equal payloads of :data:`SHARED_BYTES`
     or more, the page with the largest id is a ``response`` and the others are
     ``revisit`` records that refer to it. Rows need a ``page_id``; others are left out.
+    Repeated rows are written each, under ids of their own.
     """
     rows = pages.filter("page_id is not null").select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn(
         "digest", F.sha1("payload"))
     shared = (rows.filter(F.octet_length("payload") >= SHARED_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
-    rows = spread_lookup(rows, shared.select("digest", "first"), "digest", F.col("page_id"))
+    rows = spread_lookup(rows, shared.select("digest", "first"), "digest", F.col("page_id"), keep_copy=True)
+    # Rows of one page and content lie together after the lookup.
+    equal = Window.partitionBy("digest", "_copy", "page_id").orderBy("url")
+    rows = rows.withColumn("copy", F.row_number().over(equal))
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     chunks = F.array_join(F.transform(_pieces(F.col("payload"), CHUNK_BYTES), lambda c: F.when(
         F.octet_length(c) > 0, F.concat(F.lower(F.hex(F.octet_length(c))), F.lit("\r\n"), c, F.lit("\r\n")))
@@ -63,18 +72,19 @@ def write_archives(pages: DataFrame, path: str) -> None:
     http = F.when(revisit, F.concat(F.lit(_HTTP_HEAD + "Content-Length: "), F.octet_length("payload").cast("string"),
                                     F.lit("\r\n\r\n"))).otherwise(
         F.concat(F.lit(_HTTP_HEAD + "Transfer-Encoding: chunked\r\n\r\n"), chunks, F.lit("0\r\n\r\n")))
-    rows = rows.select("page_id", "url", "digest", "first", revisit.alias("revisit"), http.cast("binary").alias("http"))
+    rows = rows.select("page_id", "url", "digest", "first", "copy", revisit.alias("revisit"), http.cast("binary").alias("http"))
     total = F.octet_length("http")
     rows = rows.select("*", total.alias("total"), F.posexplode(_pieces(F.col("http"), SEGMENT_BYTES)).alias("at", "block"))
-    name = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))
+    own = _record_name("page_id", "digest", F.col("copy"))
+    name = F.concat(own, F.lit(">"))
     cut, last = F.col("total") > SEGMENT_BYTES, (F.col("at") + 1) * SEGMENT_BYTES >= F.col("total")
     head = _header(
         ("WARC-Type", F.when(F.col("at") > 0, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
         ("WARC-Record-ID", F.when(F.col("at") == 0, name).otherwise(
-            F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(":"), (F.col("at") + 1).cast("string"), F.lit(">")))),
+            F.concat(own, F.lit(":"), (F.col("at") + 1).cast("string"), F.lit(">")))),
         ("WARC-Target-URI", F.regexp_replace("url", "[\r\n]", "")),
         ("WARC-Payload-Digest", F.when(F.col("at") == 0, F.concat(F.lit("sha1:"), "digest"))),
-        ("WARC-Refers-To", F.when(F.col("revisit"), F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">")))),
+        ("WARC-Refers-To", F.when(F.col("revisit"), F.concat(_record_name("first", "digest", F.lit(1)), F.lit(">")))),
         ("WARC-Segment-Number", F.when(cut, F.col("at") + 1)),
         ("WARC-Segment-Origin-ID", F.when(F.col("at") > 0, name)),
         ("WARC-Segment-Total-Length", F.when(cut & last, F.col("total"))),
@@ -192,7 +202,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def page_records(records: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of the
     records that :func:`write_archives` made."""
-    number = "<urn:page:([0-9-]+)>"
+    number = "<urn:page:([0-9-]+):"
     return records.select(
         F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"),
         F.when(F.col("record_type") == "revisit", F.col("entity_length"))
