@@ -116,6 +116,17 @@ def test_main_text_leaves_out_page_furniture():
     assert main_text.main_text(None) == main_text.main_text("<script>x</script>") == ""
 
 
+def test_class_names_do_not_leave_out_the_article():
+    wrapped = """<div class="content has-sidebar"><article class="post no-comments"><h1>Head</h1><p>Some text
+        <div class="comments"><article class="comment">I agree</article></div><p>More</article></div>
+        <div class="related"><article>Other</article></div>"""
+    # The second article has no such class itself, but the first holds most of the text.
+    assert main_text.main_text(wrapped.replace("Some text", "Some text " * 9)).startswith("Head\n\nSome text")
+    assert main_text.main_text(wrapped.replace(" no-comments", "")) == "Head\n\nSome text\n\nMore"
+    assert main_text.main_text("<div id=with-sidebar><p>All of it</div><div class=share>Tell</div>") == "All of it"
+    assert main_text.main_text("<div role=main>One<div class=ad>Buy</div>Two</div>") == "One\n\nTwo"
+
+
 def test_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
     path = bpe.tokenizer_path()

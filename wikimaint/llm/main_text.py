@@ -3,14 +3,17 @@
 Markup is stripped to one line for each block element. The lengths of the lines
 are summed over a sliding window; the main text lies between the points where
 these sums surge and where they dive to nothing again. Parts that markup
-declares to be menus, headers, footers and the like have no length, and where it
-declares an article, nothing outside has.
+declares to be menus, headers, footers and the like are left out, and where it
+declares an article, so is all outside. The name of a class or id alone never
+leaves out the article or most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,20 +50,93 @@ BLOCKS = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
-def _declares(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is page furniture, and whether it is the article."""
-    furniture, article = name in FURNITURE, name in ("article", "main")
+def _declares(name: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element is page furniture, whether its class or id names it so,
+    and whether it is an article."""
+    furniture, named, article = name in FURNITURE, False, name in ("article", "main")
     if attributes and name not in ("html", "body"):
         for m in _ATTRIBUTE.finditer(attributes):
-            value = (m[2] or m[3] or m[4] or "").lower()
-            if m[1].lower() == "hidden":
+            kind, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+            if kind == "hidden":
                 furniture = True
-            elif m[1].lower() == "itemprop":
+            elif kind == "itemprop":
                 article |= value == "articlebody"
             else:
-                article |= m[1].lower() == "role" and value in ("main", "article")
-                furniture |= not FURNITURE_WORDS.isdisjoint(_WORD.findall(value))
-    return furniture, article and not furniture
+                article |= kind == "role" and value in ("main", "article")
+                if not FURNITURE_WORDS.isdisjoint(_WORD.findall(value)):
+                    furniture |= kind == "role"
+                    named |= kind != "role"
+    return furniture, named, article and not furniture
+
+
+def _tags(page: str) -> Iterator[tuple[str, int, str, bool, str]]:
+    """``(text before it, position, name, closing, attributes)`` of each tag, without
+    elements that never hold text; comments and the end of the page have no name."""
+    at = 0
+    while m := _TAG.search(page, at):
+        text, at = page[at:m.start()], m.end()
+        name, closing = (m[2] or "").lower(), bool(m[1])
+        if name in RAW and not closing:
+            if not m[3].endswith("/"):
+                end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(page, at)
+                # A head may be left open; only its own elements are skipped then.
+                at = end.end() if end else at if name == "head" else len(page)
+            name = ""
+        yield text, m.start(), name, closing, m[3] or ""
+    yield page[at:], len(page), "", False, ""
+
+
+def _ended(name: str, closing: bool) -> tuple[str, ...]:
+    """Names of open elements that a tag of another name ends."""
+    if closing and name in ("body", "html"):
+        return ("*",)
+    return ("p",) * (name in BLOCKS and name != "p") + ("li",) * (closing and name in ("ul", "ol"))
+
+
+def kept_elements(page: str) -> set[int]:
+    """Where elements start that a class or id names like furniture, but that hold
+    the page's article or more than half of its text.
+
+    The article is the longest one that is not named so itself; failing that, the
+    longest outside all elements named so.
+    """
+    size = hidden = around = 0
+    # Per name, the open elements: start, text before, furniture, named so, article, inside one named so.
+    opened: dict[str, list[tuple]] = defaultdict(list)
+    spans: list[tuple] = []
+
+    def close(name: str) -> None:
+        nonlocal hidden, around
+        start, before, furniture, named, article, inside = opened[name].pop()
+        hidden -= furniture
+        around -= named
+        if (named or article) and not hidden:
+            spans.append((start, before, size, named, article, inside))
+
+    for text, start, name, closing, attributes in _tags(page):
+        if not hidden:
+            size += len(text.strip())
+        if not name:
+            continue
+        for other in _ended(name, closing):
+            for each in list(opened) if other == "*" else [other]:
+                while opened[each]:
+                    close(each)
+        if opened[name] and (closing or name in ("p", "li")):
+            close(name)
+        if not closing and name not in VOID:
+            furniture, named, article = _declares(name, attributes)
+            opened[name].append((start, size, furniture, named, article, around > 0))
+            hidden += furniture
+            around += named
+    for name in list(opened):
+        while opened[name]:
+            close(name)
+    articles = [s for s in spans if s[4] and s[2] > s[1]]
+    own = [s for s in articles if not s[3]] or [s for s in articles if not s[5]]
+    first, last = max(own, key=lambda s: s[2] - s[1])[1:3] if own else (-1, size + 1)
+    return {start for start, before, after, named, *_ in spans
+            if named and (before <= first and last <= after or 2 * (after - before) > size)}
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
@@ -69,11 +145,12 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
     outside the article have no length."""
     lines: list[list[str]] = [[]]
     plain, inside = [0], [False]
-    at = links = 0
+    links = 0
     open_furniture: list[str] = []   # the furniture element and those of its name inside it
     open_articles = 0
     articles: list[str] = []
     found = False
+    kept: set[int] | None = None     # looked up when a class or id first matters
 
     def add(text: str) -> None:
         if text and not open_furniture:
@@ -81,37 +158,33 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
             if not links:
                 plain[-1] += len(text.strip())
 
-    while m := _TAG.search(page, at):
-        add(page[at:m.start()])
-        at = m.end()
-        if m[2] is None:
-            continue
-        name, closing = m[2].lower(), bool(m[1])
-        if name in RAW and not closing:
-            if not m[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(page, at)
-                # A head may be left open; only its own elements are skipped then.
-                at = end.end() if end else at if name == "head" else len(page)
+    for text, start, name, closing, attributes in _tags(page):
+        add(text)
+        if not name:
             continue
+        ended = False
         if open_furniture:
             first = open_furniture[0]
-            if name == first and name not in VOID:
+            if name == first:
                 if closing or name in ("p", "li"):
                     open_furniture.pop()
-                if not closing and (name not in ("p", "li")):
+                    ended = closing
+                else:
                     open_furniture.append(name)
-            elif (first == "p" and name in BLOCKS) or (closing and name in ("body", "html")) \
-                    or (first == "li" and closing and name in ("ul", "ol")):
+            elif not {first, "*"}.isdisjoint(_ended(name, closing)):
                 open_furniture.clear()
             if open_furniture:
                 continue
         if name == "a":
             links = 0 if closing else 1
-        if closing and articles and name == articles[-1]:
+        if closing and articles and name == articles[-1] and not ended:
             open_articles -= 1
             articles.pop()
         elif not closing and name not in VOID:
-            furniture, article = _declares(name, m[3])
+            furniture, named, article = _declares(name, attributes)
+            if named and not furniture:
+                kept = kept_elements(page) if kept is None else kept
+                furniture = start not in kept
             if furniture:
                 open_furniture.append(name)
             elif article or (articles and name == articles[-1]):
@@ -127,7 +200,6 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
             inside[-1] = open_articles > 0
         elif name in ("br", "td", "th"):
             add(" ")
-    add(page[at:])
     texts = [" ".join(html.unescape("".join(x)).split()) for x in lines]
     sizes = np.array([len(t) for t in texts])
     if found:
