@@ -127,6 +127,12 @@ def test_class_names_do_not_leave_out_the_article():
     assert main_text.main_text("<div role=main>One<div class=ad>Buy</div>Two</div>") == "One\n\nTwo"
 
 
+def test_lines_of_links_stay_inside_the_main_text():
+    links = "".join(f"<li><a href=x>Source {i}</a></li>" for i in range(4))
+    page = f"<nav>Menu</nav><p>{'Long paragraph. ' * 40}</p><h2><a href=x>Linked</a></h2><ul>{links}</ul><p>Bye.</p>"
+    assert main_text.main_text(page).split("\n\n")[1:] == ["Linked", *[f"Source {i}" for i in range(4)], "Bye."]
+
+
 def test_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
     path = bpe.tokenizer_path()

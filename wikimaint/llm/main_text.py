@@ -1,8 +1,9 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped to one line for each block element. The lengths of the lines
-are summed over a sliding window; the main text lies between the points where
-these sums surge and where they dive to nothing again. Parts that markup
+outside links are summed over a sliding window; the main text goes from the first
+point where these sums surge to the last where they dive to nothing again, with
+every line between, links included. Parts that markup
 declares to be menus, headers, footers and the like are left out, and where it
 declares an article, so is all outside. The name of a class or id alone never
 leaves out the article or most of the page's text.
@@ -23,9 +24,6 @@ from pyspark.sql import functions as F
 from wikimaint.llm.text import arrow_map, load
 
 WINDOW = 3
-# On pages without a declared article, sums below this share of the largest
-# one are taken for page furniture.
-LEAST_SHARE = 0.1
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""", re.S)
@@ -207,32 +205,19 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
     return texts, sizes, np.minimum(np.array(plain), sizes), found
 
 
-def surges(sizes: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Spans from where window sums reach ``least`` to where they dive to nothing."""
+def main_span(sizes: np.ndarray) -> tuple[int, int]:
+    """From where window sums first surge to where they last dive to nothing."""
     sums = np.convolve(sizes, np.ones(WINDOW), "full")[WINDOW - 1:]  # of a line and those after it
-    spans, start = [], None
-    reached = False
-    for i, s in enumerate(sums):
-        if s > 0 and start is None:
-            start, reached = i, False
-        reached |= s >= least
-        if s == 0 and start is not None:
-            if reached:
-                spans.append((start, i))
-            start = None
-    if start is not None and reached:
-        spans.append((start, len(sums)))
-    return spans
+    some = np.flatnonzero(sums > 0)
+    return (int(some[0]), int(some[-1]) + 1) if len(some) else (0, 0)
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page, blocks separated by an empty line."""
     texts, sizes, plain, declared = page_lines(page or "")
     # Inside a declared article every line counts, links included.
-    weight = sizes if declared else plain
-    sums = np.convolve(weight, np.ones(WINDOW), "full")
-    least = 1 if declared else max(1, LEAST_SHARE * sums.max())
-    return "\n\n".join([texts[i] for a, b in surges(weight, least) for i in range(a, b) if weight[i] > 0])
+    first, last = main_span(sizes if declared else plain)
+    return "\n\n".join([texts[i] for i in range(first, last) if sizes[i] > 0])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
