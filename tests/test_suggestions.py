@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
+
 from tests.builders import T0, page, rev, wiki_of
 from wikimaint.plans import suggestions
 
@@ -43,3 +47,15 @@ def test_accuracy_on_held_out_drafts(spark):
     assert [tuple(r) for r in got] == [(1, 2, 1.0, 0.5), (3, 2, 1.0, 1.0), (5, 2, 1.0, 1.0)]
     empty = suggestions.suggestion_accuracy(suggestions.held_out_suggestions(drafts.limit(0)))
     assert [tuple(r) for r in empty.orderBy("k").collect()] == [(k, 0, None, None) for k in (1, 3, 5)]
+
+
+def test_a_word_speaks_for_every_category(spark):
+    # Made-up pages: one word on all pages of 600 small categories and on a third of a large one.
+    rows = [(i, "shared") for i in range(600)] + [(i, "shared" if i < 607 else "other") for i in range(600, 2000)]
+    members = [(i, f"Small_{i}") for i in range(600)] + [(i, "Large") for i in range(600, 620)]
+    known = spark.createDataFrame(rows, "page_id long, text string")
+    got = suggestions.suggest_categories(spark.createDataFrame([(1, "shared")], "page_id long, text string"), known,
+                                         spark.createDataFrame(members, "page_id long, category string"), top=1).first()
+    share = 607 / 2000
+    weight = math.log((7 + 5 * share) / (20 + 5) / share)
+    assert weight > 0 and (got.category, got.score) == ("Large", pytest.approx(weight + math.log(20)))

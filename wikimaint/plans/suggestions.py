@@ -25,9 +25,11 @@ TOP_CATEGORIES = 3
 SMOOTHING = 5.0
 # Weight of the logarithm of a category's size beside the words.
 PRIOR = 1.0
-# Categories that the model keeps for each word, those it speaks for most; this
-# bounds the work for a word that occurs in every category.
-CATEGORIES_PER_WORD = 500
+# Words on at least this share of the known pages speak for many categories. Their
+# weights are copied so often, and each page looks into one copy, so that no single
+# task has all the work for such a word. There are at most n / FREQUENT_SHARE of them
+# where pages have n distinct words on average, whatever the number of pages.
+FREQUENT_SHARE, WORD_COPIES = 0.01, 32
 ACCURACY_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 ACCURACY_RANKS = (1, 3, 5)
 
@@ -59,14 +61,17 @@ def suggest_categories(pages: DataFrame, known: DataFrame, memberships: DataFram
     joint = (words.join(members, "page_id").groupBy("category", "word")
              .agg(F.count(F.lit(1)).alias("together")))
     own_share = (F.col("together") + smoothing * F.col("share")) / (F.col("size") + smoothing)
-    strongest = Window.partitionBy("word").orderBy(F.desc("weight"), "category")
+    frequent = F.col("share") >= FREQUENT_SHARE
     weights = (joint.join(share, "word").join(sizes, "category")
-               .select("category", "word", F.log(own_share / F.col("share")).alias("weight"))
+               .select("category", "word", "share", F.log(own_share / F.col("share")).alias("weight"))
                .filter(F.col("weight") > 0)
-               .withColumn("place", F.row_number().over(strongest))
-               .filter(F.col("place") <= CATEGORIES_PER_WORD).drop("place"))
-    asked = pages.select("page_id", F.explode(distinct_words(F.col("text"))).alias("word"))
-    found = asked.join(weights, "word").select("page_id", "category", "weight")
+               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(frequent, WORD_COPIES - 1).otherwise(0)))))
+    asked = (pages.select("page_id", F.explode(distinct_words(F.col("text"))).alias("word"))
+             .join(F.broadcast(share.filter(frequent)), "word", "left")
+             .withColumn("copy", F.when(F.col("share").isNull(), 0).otherwise(
+                 F.pmod(F.xxhash64("page_id"), F.lit(WORD_COPIES)).cast("int"))))
+    # Summed per page and category in each task before the shuffle.
+    found = asked.drop("share").join(weights, ["word", "copy"]).select("page_id", "category", "weight")
     # The largest categories are candidates for every page.
     largest = (sizes.orderBy(F.desc("size"), "category").limit(top)
                .agg(F.collect_list("category")).scalar())
