@@ -179,6 +179,35 @@ def test_language_model_counts_and_learns(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_tells_words_of_a_class_apart(spark):
+    # Two made-up sets of words with the same ending that never mix within a text.
+    docs = [(i, " ".join(np.random.default_rng(i).choice([f"{'ab'[i % 2]}{k}ing" for k in range(40)], 400)))
+            for i in range(200)]
+    rows = language_model.score_texts(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    held = [r for r in rows if r.held_out]
+    # Knowing the set saves log10(2) a word; classes alone give a part of that.
+    assert sum(r.score - r.base_score for r in held) > 0.2 * sum(r.n_tokens for r in held)
+
+
+def test_word_gradients():
+    rng = np.random.default_rng(0)
+    first = np.array([0, 1, 4, 9])
+    w = {k: v.astype(float) for k, v in gru.initial_weights(3).items()}
+    w |= {"words": rng.normal(size=(9, gru.HIDDEN)), "word_bias": rng.normal(size=9)}
+    words = rng.integers(0, 9, (5, 3))
+    args = (rng.normal(size=(3, gru.HIDDEN)), rng.integers(0, 3, (5, 3)), np.searchsorted(first, words, "right") - 1,
+            rng.random((5, 3)) < 0.2, words, first)
+    g = gru.gradients(w, *args)[0]
+    for k in w:
+        at = tuple(rng.integers(0, n) for n in w[k].shape)
+        losses = []
+        for step in (1e-5, -1e-5):
+            w[k][at] += step
+            losses.append(gru.gradients(w, *args)[2])
+            w[k][at] -= step
+        assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(g[k][at], abs=1e-6)
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     w = {k: v.astype(float) for k, v in gru.initial_weights(7).items()}

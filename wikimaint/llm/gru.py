@@ -1,4 +1,8 @@
-"""A small gated recurrent network in numpy that predicts classes of tokens.
+"""A small gated recurrent network in numpy that predicts classes and words of tokens.
+
+One softmax over the state gives a token's class, a second one its word among
+those of the class. Words are numbered in order of their classes, and ``first``
+tells where the words of each class begin, with their number at its end.
 
 Documents run side by side in lanes. Their state is carried from window to
 window until they end, so a document's likelihood covers all of it, while
@@ -88,9 +92,34 @@ def log_probabilities(w: Weights, states: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
 
 
-def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray
-              ) -> tuple[Weights, np.ndarray, float]:
-    """Gradient of the mean loss of one window, its last state and that loss."""
+def within_classes(w: Weights, states: np.ndarray, classes: np.ndarray, words: np.ndarray, first: np.ndarray,
+                   learn: bool = False) -> tuple[np.ndarray, np.ndarray, Weights]:
+    """Natural log probability of each word in its class after each of ``states``;
+    with ``learn`` also the gradients of the summed loss by states and weights."""
+    out, above = np.zeros(len(words), states.dtype), np.zeros_like(states)
+    g = {k: np.zeros_like(w[k]) for k in ("words", "word_bias")} if learn else {}
+    order = np.argsort(classes, kind="stable")
+    cuts = np.searchsorted(classes[order], np.arange(len(first)))
+    for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(first) > 1)).tolist():
+        rows, own = order[cuts[k]:cuts[k + 1]], slice(first[k], first[k + 1])
+        h, pick = states[rows], (np.arange(len(rows)), words[rows] - first[k])
+        logits = h @ w["words"][own].T + w["word_bias"][own]
+        logits -= logits.max(1, keepdims=True)
+        share = np.exp(logits)
+        total = share.sum(1, keepdims=True)
+        out[rows] = logits[pick] - np.log(total[:, 0])
+        if learn:
+            share /= total
+            share[pick] -= 1
+            g["words"][own], g["word_bias"][own] = share.T @ h, share.sum(0)
+            above[rows] = share @ w["words"][own]
+    return out, above, g
+
+
+def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray,
+              words: np.ndarray | None = None, first: np.ndarray | None = None) -> tuple[Weights, np.ndarray, float]:
+    """Gradient of the mean loss of one window, its last state and that loss;
+    with ``words`` the loss is that of words, else that of classes alone."""
     states, kept = forward(w, state, inputs, fresh, True)
     steps, width = targets.shape
     logp = log_probabilities(w, states).reshape(steps * width, -1)
@@ -102,7 +131,13 @@ def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nda
     flat = states.reshape(steps * width, HIDDEN)
     g = {"output": flat.T @ error, "bias": error.sum(0), "gates": np.zeros_like(w["gates"]),
          "memory": np.zeros_like(w["memory"])}
-    above = (error @ w["output"].T).reshape(steps, width, HIDDEN)
+    above = error @ w["output"].T
+    if words is not None:
+        logp, more, own = within_classes(w, flat, targets.ravel(), words.ravel(), first, True)
+        loss -= float(logp.mean())
+        above += more / (steps * width)
+        g |= {k: v / (steps * width) for k, v in own.items()}
+    above = above.reshape(steps, width, HIDDEN)
     back, into = np.zeros((width, HIDDEN), np.float32), np.empty((steps, width, 3 * HIDDEN), np.float32)
     for t in range(steps - 1, -1, -1):
         h, update, reset, memory = kept[t]
@@ -130,10 +165,11 @@ class Trainer:
         self.first = {k: np.zeros_like(v) for k, v in weights.items()}
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, codes: np.ndarray, bounds: np.ndarray, end: int) -> None:
+    def learn(self, words: np.ndarray, bounds: np.ndarray, end: int, first: np.ndarray) -> None:
         state = np.zeros((LANES, HIDDEN), np.float32)
-        for inputs, targets, fresh, _ in windows(codes, bounds, end):
-            g, state, _ = gradients(self.w, state[:inputs.shape[1]], inputs, targets, fresh)
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        for before, own, fresh, _ in windows(words, bounds, end):
+            g, state, _ = gradients(self.w, state[:own.shape[1]], owner[before], owner[own], fresh, own, first)
             self.steps += 1
             fix = (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
             for k, own in g.items():
@@ -142,13 +178,15 @@ class Trainer:
                 self.w[k] -= self.rate * fix * self.first[k] / (np.sqrt(self.second[k]) + 1e-7)
 
 
-def document_scores(w: Weights, codes: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
-    """Natural log probability of the class sequence of each document."""
+def document_scores(w: Weights, words: np.ndarray, bounds: np.ndarray, end: int, first: np.ndarray) -> np.ndarray:
+    """Natural log probability of the words of each document."""
     out = np.zeros(len(bounds) - 1)
     state = np.zeros((LANES, HIDDEN), np.float32)
-    for inputs, targets, fresh, document in windows(codes, bounds, end):
-        states, _ = forward(w, state[:inputs.shape[1]], inputs, fresh, False)
-        state = states[-1]
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for before, own, fresh, document in windows(words, bounds, end):
+        states, _ = forward(w, state[:own.shape[1]], owner[before], fresh, False)
+        state, targets = states[-1], owner[own]
         logp = np.take_along_axis(log_probabilities(w, states), targets[..., None], -1)[..., 0]
+        logp += within_classes(w, states.reshape(-1, HIDDEN), targets.ravel(), own.ravel(), first)[0].reshape(own.shape)
         out += np.bincount(document.ravel(), logp.ravel(), len(out))
     return out

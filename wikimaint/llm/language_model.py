@@ -1,10 +1,11 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-The output softmax is factored by classes: a recurrent network gives the
-probability of a token's class from all tokens before it, and the corpus counts
-give the token's share of its class. The most frequent words are classes of
-their own; other words are grouped by their last two bytes, so that unseen words
-have a class as well. A text's tokens are its words and one end token.
+The output softmax is factored by classes: from all tokens before it, a recurrent
+network gives the probability of a token's class, and then that of the token
+among those of its class. The most frequent words are classes of their own; other
+words are grouped by their last two bytes, so that unseen words have a class as
+well. Words too rare to learn from share one leaf of their class, which the corpus
+counts divide. A text's tokens are its words and one end token.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from wikimaint.llm.text import (LOWER, byte_slices, held_out, load, span_hashes,
 FOLDS, HELD_OUT_FOLD = 5, 1
 # Classes of single words and of word endings.
 WORD_CLASSES, ENDING_CLASSES = 24, 40
+# Words that the network tells apart within their classes: the most frequent, if
+# seen so often.
+LEAF_WORDS, LEAF_COUNT = 4000, 50
 # Most words whose counts are sent to every task (12 bytes each); the counts of
 # all others are joined.
 FREQUENT_WORDS = 500_000
@@ -39,9 +43,11 @@ class Vocabulary(NamedTuple):
     types: int                # distinct ones
     words: np.ndarray         # hashes of frequent words, sorted
     logs: np.ndarray          # log10 of their counts plus a half
-    single: np.ndarray        # hashes of words with a class of their own, sorted
-    ending_class: np.ndarray  # class of each two-byte ending, from WORD_CLASSES on
-    share: np.ndarray         # log10 of each class's smoothed size
+    single: np.ndarray        # hashes of words with a leaf of their own, sorted
+    leaf: np.ndarray          # the leaf of each
+    ending_leaf: np.ndarray   # leaf of the other words of each two-byte ending
+    first: np.ndarray         # first leaf of each class, and the number of leaves
+    share: np.ndarray         # log10 of each leaf's smoothed size
 
 
 def tokens(texts: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -82,8 +88,10 @@ def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
     words = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     words, n, ending = words[order], *(frequent.column(c).to_numpy()[order] for c in ("count", "ending"))
-    top = np.lexsort((words, -n))
-    top = np.sort(top[ending[top] != END_KEY][:WORD_CLASSES - 1])
+    ranked = np.lexsort((words, -n))
+    ranked = ranked[ending[ranked] != END_KEY]
+    top, told = np.sort(ranked[:WORD_CLASSES - 1]), ranked[WORD_CLASSES - 1:][:LEAF_WORDS]
+    told = told[n[told] >= LEAF_COUNT]
     end = np.searchsorted(words, END)
     own = np.sort(np.append(top, end)) if len(words) > end and words[end] == END else top
     size = np.zeros(65536 + 1)
@@ -98,17 +106,29 @@ def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
     ending_class[byte_order] = WORD_CLASSES + np.minimum(
         reached / reached[-1] * ENDING_CLASSES, ENDING_CLASSES - 1).astype(np.int64)
     classes = WORD_CLASSES + ENDING_CLASSES
+    # Each class has a leaf for its other words, or its only one, and then those told apart.
+    told = told[np.argsort(ending_class[ending[told]], kind="stable")]
+    owner = ending_class[ending[told]]
+    first = np.append(0, np.cumsum(1 + np.bincount(owner, minlength=classes)))
+    told_leaf = np.arange(len(told)) + owner + 1
+    np.subtract.at(size, ending[told], n[told])
+    np.subtract.at(kinds, ending[told], 1)
     class_size = np.bincount(ending_class, size, classes) + 0.5 * (np.bincount(ending_class, kinds, classes) + 1)
     class_size[:len(own)] = n[own] + 0.5  # a word alone in its class has all of it
-    return Vocabulary(total, types, words, np.log10(n + 0.5), words[own], ending_class, np.log10(class_size)), cutoff
+    share = np.empty(first[-1])
+    share[first[:-1]], share[told_leaf] = class_size, n[told] + 0.5
+    single, leaf = np.append(own, told), np.append(first[:len(own)], told_leaf)
+    order = np.argsort(single)
+    return Vocabulary(total, types, words, np.log10(n + 0.5), words[single[order]], leaf[order], first[ending_class],
+                      first, np.log10(share)), cutoff
 
 
-def classes(v: Vocabulary, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """Class of each token."""
-    out = v.ending_class[endings]
+def leaves(v: Vocabulary, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Leaf of each token."""
+    out = v.ending_leaf[endings]
     if len(v.single):
         at = np.searchsorted(v.single, words).clip(max=len(v.single) - 1)
-        out = np.where(v.single[at] == words, at, out)
+        out = np.where(v.single[at] == words, v.leaf[at], out)
     return out
 
 
@@ -119,16 +139,18 @@ def train_network(texts: DataFrame, v: Vocabulary, shared) -> gru.Weights:
     partition trains on all its documents, and the results are averaged by the
     number of tokens behind them.
     """
-    end = int(classes(v, np.array([END]), np.array([END_KEY]))[0])
+    end = int(leaves(v, np.array([END]), np.array([END_KEY]))[0])
     weights = gru.initial_weights(WORD_CLASSES + ENDING_CLASSES)
-    # Start from the classes' overall shares, which few documents may not teach.
-    sizes = 10.0 ** v.share
+    # Start from overall shares, which few documents may not teach.
+    weights["words"] = np.zeros((len(v.share), gru.HIDDEN), np.float32)
+    weights["word_bias"] = (v.share * np.log(10)).astype(np.float32)
+    sizes = np.add.reduceat(10.0 ** v.share, v.first[:-1])
     weights["bias"] = np.log(sizes / sizes.sum()).astype(np.float32)
     few = texts.select("text").limit(FIRST_DOCUMENTS).toArrow()
     warm = gru.Trainer(weights, 0.01)
     for _ in range(2):
         for _, words, endings, bounds in tokens(few.column("text"), RUN_BYTES // 4):
-            warm.learn(classes(v, words, endings), bounds, end)
+            warm.learn(leaves(v, words, endings), bounds, end, v.first)
     start = texts.sparkSession.sparkContext.broadcast(warm.w)
     names = sorted(weights)
     size = sum(weights[k].size for k in names)
@@ -137,7 +159,7 @@ def train_network(texts: DataFrame, v: Vocabulary, shared) -> gru.Weights:
         own, seen = gru.Trainer(start.value, 0.003), 0
         for batch in batches:
             for _, words, endings, bounds in tokens(batch.column("text"), RUN_BYTES // 2):
-                own.learn(classes(shared.value, words, endings), bounds, end)
+                own.learn(leaves(shared.value, words, endings), bounds, end, shared.value.first)
                 seen += len(words)
         flat = np.concatenate([own.w[k].ravel() for k in names]).astype(float)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(flat * seen, seen), pa.float64()),
@@ -173,7 +195,7 @@ def score_texts(docs: DataFrame, folds: int = FOLDS, fold: int = HELD_OUT_FOLD)
     v, cutoff = build_vocabulary(counts)
     shared = spark.sparkContext.broadcast(v)
     network = spark.sparkContext.broadcast(train_network(training, v, shared))
-    end = int(classes(v, np.array([END]), np.array([END_KEY]))[0])
+    end = int(leaves(v, np.array([END]), np.array([END_KEY]))[0])
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,14 +203,14 @@ def score_texts(docs: DataFrame, folds: int = FOLDS, fold: int = HELD_OUT_FOLD)
         for batch in batches:
             for first, words, endings, bounds in tokens(batch.column("text"), RUN_BYTES):
                 n = len(bounds) - 1
-                code = classes(v, words, endings)
+                code = leaves(v, words, endings)
                 at = np.searchsorted(v.words, words).clip(max=max(len(v.words) - 1, 0))
                 known = v.words[at] == words if len(v.words) else np.zeros(len(words), bool)
                 logs = np.where(known, v.logs[at] if len(v.words) else 0, np.log10(0.5))
                 # Sums over each text; every text has its end token.
                 known_sum, logs, shares = (np.add.reduceat(x, bounds[:-1]) for x in (
                     known.astype(np.int64), logs, v.share[code]))
-                network_score = gru.document_scores(network.value, code, bounds, end) / np.log(10)
+                network_score = gru.document_scores(network.value, code, bounds, end, v.first) / np.log(10)
                 rare = np.flatnonzero(~known)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).slice(first, n) for c in ("row", "doc_id", "held_out")]
