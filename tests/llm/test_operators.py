@@ -70,6 +70,13 @@ def test_prefix_hashes_find_the_longest_common_extension():
     assert fingerprints.fingerprint_likeness(fingerprints.text_fingerprint(""), one) == 0
 
 
+def test_fingerprints_see_what_texts_share_between_their_ends():
+    base, other = text(1, 2000), text(2, 2000)
+    prints = [fingerprints.text_fingerprint(t) for t in (base, "A" + base[1:-1] + "Z", "A" + other[1:-1] + "Q")]
+    assert fingerprints.fingerprint_likeness(*prints[:2]) > 0.9
+    assert fingerprints.fingerprint_likeness(*prints[1:]) < 0.1
+
+
 def test_archives_give_back_what_was_written(spark):
     # A payload that looks like a record itself, long enough for several segments.
     tricky = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc é" * 2000

@@ -3,8 +3,9 @@
 The prefix array of a text answers the hash of any span in constant time, so
 two spans compare in constant time and the longest common extension from two
 positions is found by binary search. A fingerprint keeps the hash of the whole
-text and those of its beginnings and endings at geometrically growing lengths;
-two fingerprints therefore tell how far their texts agree from either end.
+text, those of its beginnings and endings at geometrically growing lengths, and
+the smallest hashes of its short spans. Two fingerprints therefore tell how far
+their texts agree from either end, and about how much they share anywhere.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ PRIMES = np.uint64(1 << 31) - REST
 BASES = (1_000_003_217, 1_234_567_891)
 # Hex digits kept of the hash of each beginning and ending.
 DIGITS = 6
+# Code points of the spans that are sampled, and the most that are kept of a text.
+SPAN, SAMPLE = 16, 64
 
 
 @lru_cache(maxsize=2)
@@ -95,15 +98,31 @@ def lengths(bits: int) -> np.ndarray:
     return np.unique((2 ** (np.arange(4 * bits) / 4)).astype(np.int64))
 
 
+def span_sample(hashes: PrefixHashes) -> np.ndarray:
+    """The smallest distinct hashes of all spans of :data:`SPAN` code points; a
+    shorter text is one span."""
+    size = min(SPAN, hashes.size)
+    count = hashes.size - size + 1 if size else 0
+    prime = PRIMES[0, 0]
+    own = (hashes.prefix[0, size:size + count] - hashes.prefix[0, :count]) % prime * hashes.down[0, :count] % prime
+    few = 4 * SAMPLE
+    if count > few:
+        least = np.unique(np.partition(own, few)[:few])
+        if len(least) >= SAMPLE:
+            return least[:SAMPLE]
+    return np.unique(own)[:SAMPLE]
+
+
 def text_fingerprint(text: str) -> str:
-    """Length, whole hash, and hashes of beginnings and endings, in hex."""
+    """Length, whole hash, hashes of beginnings and endings, and sampled spans, in hex."""
     hashes = PrefixHashes(text)
     n = hashes.size
     sizes = lengths(max(n.bit_length(), 1))
     sizes = sizes[sizes < n]
     ends = [hashes.span(np.zeros(len(sizes), np.int64), sizes), hashes.span(n - sizes, np.full(len(sizes), n))]
     short = ["".join([f"{h:0{DIGITS}x}" for h in (mix(e) >> np.uint64(64 - 4 * DIGITS)).tolist()]) for e in ends]
-    return f"{n:x}-{int(hashes.span(0, n)):016x}-{short[0]}-{short[1]}"
+    return f"{n:x}-{int(hashes.span(0, n)):016x}-{short[0]}-{short[1]}-" + "".join(
+        [f"{h:08x}" for h in span_sample(hashes).tolist()])
 
 
 def _agreement(a: str, b: str, sizes: np.ndarray, most: int) -> float:
@@ -119,14 +138,25 @@ def _agreement(a: str, b: str, sizes: np.ndarray, most: int) -> float:
     return (int(sizes[low - 1]) + (int(sizes[low]) if low < top else most)) / 2
 
 
+def _overlap(a: str, b: str) -> float:
+    """About which share of all spans of two texts both have, from their samples."""
+    one, other = ({s[i:i + 8] for i in range(0, len(s), 8)} for s in (a, b))
+    least = sorted(one | other)[:SAMPLE]
+    return len(one.intersection(least) & other) / max(len(least), 1)
+
+
 def fingerprint_likeness(a: str, b: str) -> float:
-    """Share of two texts that agrees from their ends, from 0 to 1; 1 for equal texts only."""
+    """Share of the longer of two texts that the other has as well, from 0 to 1; 1 for
+    equal texts only. It is estimated from the sampled spans, and is no less than
+    what agrees from the ends."""
     if a == b:
         return 1.0
-    (n, _, front, back), (m, _, other_front, other_back) = a.split("-"), b.split("-")
+    (n, _, front, back, spans), (m, _, other_front, other_back, other_spans) = a.split("-"), b.split("-")
     n, m = int(n, 16), int(m, 16)
     sizes = lengths(max(n, m, 1).bit_length())
     both = sum(_agreement(x, y, sizes, min(n, m)) for x, y in ((front, other_front), (back, other_back)))
+    overlap = _overlap(spans, other_spans)
+    both = max(both, overlap * (n + m) / (1 + overlap))
     return min(both, max(n, m) - 1.0, float(min(n, m))) / max(n, m)
 
 
