@@ -11,7 +11,7 @@ from wikimaint.llm.byte_bpe import (
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ALPHABETS = ["aabbc eE'st  \n\t", "the and ing  'll re", "".join(map(chr, range(32, 127))),
-             "\x1c\x1d\x85\xa0  ab1　é漢字кир\U0001f600́​", "   \n a0"]
+             "\x1c\x1d\x85\xa0  ab1\u3000é漢字кир\U0001f600\u0301\u200b", "   \n a0"]
 
 
 @pytest.fixture(scope="module")
