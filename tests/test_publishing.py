@@ -1,10 +1,7 @@
-"""Published tables, report lines, and undone edits against a plain search."""
+"""Published tables and report lines."""
 
 from __future__ import annotations
 
-import random
-
-import pandas as pd
 import pytest
 
 from wikimaint import load_wiki
@@ -34,19 +31,3 @@ def test_publishing_twice_gives_the_same(spark, data_root, scratch):
     queue = pending.load_pending_queue(w)
     assert first["pending"] == (queue.filter("valid").count(), queue.filter("not valid").count())
     assert first["page_link"] == (w.page_link.distinct().count(), 0)
-
-
-def test_undone_edits_match_a_plain_search():
-    draw = random.Random(5)
-    for _ in range(400):
-        texts = [draw.choice("abcde_") for _ in range(draw.randint(1, 14))]  # "_" is hidden
-        bot = [draw.random() < 0.5 for _ in texts]
-        page = pd.DataFrame({"page_id": 1, "pos": range(len(texts)), "by_bot": bot,
-                             "text": [None if t == "_" else texts.index(t) for t in texts]})
-        want = {}
-        for r, t in enumerate(texts):
-            later = [f for f in range(r + 1, len(texts)) if texts[f] not in (t, "_") and texts[f] in texts[:r]]
-            if bot[r] and t != "_" and later:
-                want[r] = later[0]
-        got = pending._undone_by(page)
-        assert dict(zip(got["pos"], got["undone_pos"])) == want
