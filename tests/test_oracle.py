@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.operators import revisions
+from wikimaint.config import run_folder
 from wikimaint.plans import (categories, graphs, ingest, latest_text, orphans, pending,
                              redirects, reminders, review, rewrites, sketches)
 from wikimaint.streaming import jobs as stream_jobs
@@ -49,7 +50,8 @@ CASES = {
     "bot_edit_outcomes": (pending.bot_edit_outcomes, pending.BOT_EDIT_OUTCOMES_SQL),
     "identity_reverts": (pending.identity_reverts, pending.IDENTITY_REVERTS_SQL),
     "reviewer_rights_audit": (review.reviewer_rights_audit, review.REVIEWER_RIGHTS_AUDIT_SQL),
-    "upsert_current_text": (latest_text.upsert_current_text, latest_text.UPSERT_CURRENT_TEXT_SQL),
+    "upsert_current_text": (lambda w: latest_text.upsert_current_text(w, run_folder(w.spark, "test")),
+                            latest_text.UPSERT_CURRENT_TEXT_SQL),
     "broken_redirects": (redirects.broken_redirects, redirects.BROKEN_REDIRECTS_SQL),
     "double_redirects": (redirects.double_redirects, redirects.DOUBLE_REDIRECTS_SQL),
     "redirect_chain_resolution": (redirects.redirect_chain_resolution,

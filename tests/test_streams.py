@@ -7,9 +7,12 @@ import random
 
 import pyarrow.parquet as pq
 
+from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
 from wikimaint.plans import latest_text, pending, redirects
+from wikimaint.sources.parts import PartTable
 from wikimaint.streaming import jobs as stream_jobs
+from wikimaint.streaming import link_counts
 
 
 def _split_copy(src: str, dst: str, tables: dict[str, int]) -> None:
@@ -57,7 +60,7 @@ def test_latest_text_stream_and_merge_order(spark, data_root, scratch):
     loc = f"{scratch}/dump"
     _split_copy(src, loc, {"page_revision": 5})
     wiki = load_wiki(spark, loc)
-    expected = _rows(latest_text.upsert_current_text(wiki))
+    expected = _rows(latest_text.latest_per_page(wiki.page_revision))
     table, ck = f"{scratch}/latest", f"{scratch}/latest_ck"
     stream_jobs.start_latest_text_stream(spark, loc, table, ck).awaitTermination()
     stream_jobs.start_latest_text_stream(spark, loc, table, ck).awaitTermination()
@@ -69,6 +72,8 @@ def test_latest_text_stream_and_merge_order(spark, data_root, scratch):
     for name in parts + parts[:1]:
         batch = spark.read.parquet(f"{loc}/page_revision.parquet/{name}")
         latest_text.upsert_batch(spark, target, batch)
+        if name == parts[2]:
+            latest_text.compact_latest_table(spark, target)
     assert _rows(latest_text.read_latest_table(spark, target)) == expected
 
 
@@ -82,7 +87,7 @@ def test_new_stream_adds_to_an_existing_text_table(spark, data_root, scratch):
         stream_jobs.start_latest_text_stream(
             spark, f"{scratch}/half{i}", table, f"{scratch}/checkpoint{i}").awaitTermination()
     assert _rows(latest_text.read_latest_table(spark, table)) == \
-        _rows(latest_text.upsert_current_text(load_wiki(spark, src)))
+        _rows(latest_text.latest_per_page(load_wiki(spark, src).page_revision))
 
 
 def test_activity_windows(spark, data_root, scratch):
@@ -101,3 +106,35 @@ def test_activity_windows(spark, data_root, scratch):
         " count(DISTINCT r.rev_id) AS revisions, count(DISTINCT r.rev_actor) AS editors"
         " FROM r LEFT JOIN p ON p.page_id = r.rev_page GROUP BY 1, 2"))
     assert got == expected
+
+
+def test_parts_hold_only_their_own_rows(spark, scratch):
+    table = PartTable(spark, f"{scratch}/table")
+    assert table.read() is None
+    table.compact(lambda df: df)
+    for i in range(3):
+        table.append(spark.range(i, i + 2))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 1, 2, 2, 3]
+    assert table.superseded() == []
+    table.compact(lambda df: df.distinct().coalesce(1))
+    assert len(table.read().inputFiles()) == 1 and len(table.superseded()) == 3
+    table.append(spark.range(9, 10))
+    spark.range(5).write.parquet(f"{scratch}/table/merged-unfinished/rows")  # a compaction that died
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 9]
+    table.compact(lambda df: df.distinct())
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 9]
+
+
+def test_link_counts_survive_restarts_and_late_revisions(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    loc = f"{scratch}/dump"
+    _split_copy(src, loc, {"page_revision": 4})
+    changes, counts = f"{scratch}/changes", f"{scratch}/counts"
+    q = link_counts.start_link_change_stream(spark, loc, changes, f"{scratch}/ck1", available_now=False)
+    while not q.recentProgress:
+        q.awaitTermination(1)
+    q.stop()
+    for _ in range(2):
+        link_counts.start_link_change_stream(spark, loc, changes, f"{scratch}/ck1").awaitTermination()
+        link_counts.start_link_count_stream(spark, changes, counts, f"{scratch}/ck2").awaitTermination()
+    assert_same_rows(link_counts.read_link_counts(spark, counts), src, link_counts.LINK_COUNTS_SQL)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wikimaint.config import run_folder
 from wikimaint.operators import revisions
-from wikimaint.plans import (categories, graphs, ingest, latest_text, maintenance, orphans,
-                             patrol_model, pending, publishing, redirects, reminders, report_pages,
-                             review, rewrites, sketches, suggestions)
+from wikimaint.plans import (categories, graphs, ingest, latest_text, maintenance, merging,
+                             nearest_titles, orphans, patrol_history, patrol_model, pending, publishing,
+                             redirects, reminders, report_pages, review, rewrites, rollback, sketches,
+                             suggestions, text_store)
 from wikimaint.sources.tables import load_wiki
 from wikimaint.streaming import jobs as stream_jobs
+from wikimaint.streaming import link_counts
 
 
 # Category reports
@@ -289,7 +291,7 @@ def near_duplicate_pages(spark: SparkSession, location: str) -> DataFrame:
 # Latest text and streams. Streams run until the input present at start is
 # consumed, under a fresh folder below the shared checkpoint folder.
 def upsert_current_text(spark: SparkSession, location: str) -> DataFrame:
-    return latest_text.upsert_current_text(load_wiki(spark, location))
+    return latest_text.upsert_current_text(load_wiki(spark, location), run_folder(spark, "upsert_current_text"))
 
 
 def stream_patrollable_redirects(spark: SparkSession, location: str) -> DataFrame:
@@ -320,6 +322,15 @@ def revision_activity_windows(spark: SparkSession, location: str) -> DataFrame:
     return stream_jobs.read_activity(spark, f"{run}/out")
 
 
+def stream_link_counts(spark: SparkSession, location: str) -> DataFrame:
+    run = run_folder(spark, "stream_link_counts")
+    link_counts.start_link_change_stream(spark, location, f"{run}/changes", f"{run}/checkpoint-changes"
+                                         ).awaitTermination()
+    link_counts.start_link_count_stream(spark, f"{run}/changes", f"{run}/counts", f"{run}/checkpoint-counts"
+                                        ).awaitTermination()
+    return link_counts.read_link_counts(spark, f"{run}/counts")
+
+
 # One maintenance run over the snapshot, written below the shared folder.
 def scheduled_maintenance_run(spark: SparkSession, location: str) -> DataFrame:
     run = run_folder(spark, "scheduled_maintenance_run")
@@ -334,6 +345,35 @@ def report_lines(spark: SparkSession, location: str) -> DataFrame:
     return report_pages.publish_report_lines(load_wiki(spark, location), run_folder(spark, "report_lines"))
 
 
+# Later corrections: each writes its tables below the shared folder
+def patrol_backtest(spark: SparkSession, location: str) -> DataFrame:
+    return patrol_history.publish_patrol_backtest(load_wiki(spark, location), run_folder(spark, "patrol_backtest"))
+
+
+def merge_edit_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    return merging.publish_merged_edits(load_wiki(spark, location), run_folder(spark, "merge_edit_conflicts"))
+
+
+def roll_back_user_edits(spark: SparkSession, location: str) -> DataFrame:
+    return rollback.publish_rollback(load_wiki(spark, location), run_folder(spark, "roll_back_user_edits"))
+
+
+def catch_up_reminders(spark: SparkSession, location: str) -> DataFrame:
+    return reminders.publish_catch_up(load_wiki(spark, location), run_folder(spark, "catch_up_reminders"))
+
+
+def store_revision_texts(spark: SparkSession, location: str) -> DataFrame:
+    return text_store.store_revision_texts(load_wiki(spark, location), run_folder(spark, "store_revision_texts"))
+
+
+def redirect_target_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    return nearest_titles.redirect_target_suggestions(load_wiki(spark, location))
+
+
+def category_tree_page_counts(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.category_tree_page_counts(load_wiki(spark, location))
+
+
 # Learned scores
 def redirect_patrol_model(spark: SparkSession, location: str) -> DataFrame:
     return patrol_model.redirect_patrol_model(load_wiki(spark, location))

@@ -8,6 +8,8 @@ lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,14 +150,48 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("component"))
 
 
+# Steps along the edges that share one checkpoint.
+STEPS_PER_ROUND = 5
+
+
+def merged_below(sketches: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node, the merged distinct-count sketch of all nodes it reaches.
+
+    ``sketches`` has ``node, sketch`` (null where a node has none of its own) and
+    names every node, ``edges`` has ``src, dst``. Returns ``node, members``, the estimate of the merged
+    sketch. Each step hands on only sketches that grew in the step before, so the
+    work ends when nothing grows any more, also on cycles: merging a sketch twice
+    changes nothing. A sketch has a bounded size, however much it counts.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    above = edges.filter(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("node")).agg(
+        F.collect_set("src").alias("_above")).checkpoint()
+    own = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
+    state = sketches.select("node", "sketch", own.alias("members"), (own > 0).alias("grew")).checkpoint()
+    while not state.filter("grew").isEmpty():
+        for _ in range(STEPS_PER_ROUND):
+            # A node keeps its sketch and hands a copy to each node above it.
+            takers = F.when(F.col("grew") & F.col("_above").isNotNull(), F.col("_above")).otherwise(F.array())
+            handed = state.join(above, "node", "left").select(
+                "sketch", "node", "members", F.explode(F.concat(F.array("node"), takers)).alias("_taker"))
+            merged = handed.groupBy(F.col("_taker").alias("node")).agg(
+                F.hll_union_agg("sketch").alias("sketch"),
+                F.max(F.when(F.col("_taker") == F.col("node"), F.col("members"))).alias("_before"))
+            size = F.hll_sketch_estimate("sketch")
+            state = merged.select("node", "sketch", size.alias("members"), (size != F.col("_before")).alias("grew"))
+        state = state.checkpoint()
+    return state.select("node", "members")
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 200) -> DataFrame:
+             tol: float = 1e-12) -> DataFrame:
     """Power iteration of PageRank with dangling mass spread evenly.
 
     ``rank(v) = (1-d)/N + d * (sum over edges u->v of rank(u)/out(u)
     + dangling/N)``. Stops when the summed absolute change falls below
-    ``tol`` or after ``max_iter`` rounds. Edges are partitioned by source
-    once and reused every round.
+    ``tol``. The change starts at 2 at most and shrinks by ``damping`` a round,
+    which bounds the rounds even where rounding keeps it above ``tol``. Edges are
+    partitioned by source once and reused every round.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -170,7 +206,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         "node", F.coalesce("_out", F.lit(0)).alias("_out"))
     ranks = outdeg.select("node", "_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.filter(F.col("_out") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for _ in range(math.ceil(math.log(tol / 2, damping)) + 1):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_w")).alias("_c")))
         base = (1.0 - damping) / n + damping * dangling / n

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikimaint.functions.titles import NS_ARTICLE
-from wikimaint.operators.graph import (connected_components, pagerank, shortest_cycles,
+from wikimaint.functions.titles import NS_ARTICLE, NS_CATEGORY
+from wikimaint.operators.graph import (connected_components, merged_below, pagerank, shortest_cycles,
                                        shortest_depths)
 from wikimaint.plans.categories import CONTAINER_PARENT, subcategory_edges
 from wikimaint.sources.tables import Wiki
@@ -29,6 +29,25 @@ def category_cycles(wiki: Wiki) -> DataFrame:
                                          F.col("cycle_length").cast("int"))
 
 
+# Log2 of the registers of a category's sketch; its standard error is 1.6%.
+TREE_SKETCH_LOG_SIZE = 12
+
+
+def category_tree_page_counts(wiki: Wiki) -> DataFrame:
+    """Estimated distinct pages in every category and all categories below it.
+
+    Each category's own pages become a sketch; sketches are then merged up the
+    category tree, so that a page in several categories counts once.
+    """
+    own = wiki.category_link.groupBy(F.col("cl_to").alias("node")).agg(
+        F.hll_sketch_agg(F.when(F.col("cl_type") == "page", F.col("cl_from")), TREE_SKETCH_LOG_SIZE).alias("sketch"))
+    pages = wiki.wiki_page.filter(F.col("page_namespace") == NS_CATEGORY).select(F.col("page_title").alias("node"))
+    every = own.unionByName(pages.withColumn("sketch", F.lit(None).cast("binary"))).groupBy("node").agg(
+        F.max("sketch").alias("sketch"))
+    edges = subcategory_edges(wiki).select(F.col("parent").alias("src"), F.col("child").alias("dst"))
+    return merged_below(every, edges).select(F.col("node").alias("category"), F.col("members").alias("pages"))
+
+
 def article_graph(wiki: Wiki) -> tuple[DataFrame, DataFrame]:
     """Nodes (non-redirect articles) and distinct links between different ones.
 
@@ -127,3 +146,17 @@ main AS (SELECT comp FROM sizes ORDER BY size DESC, comp LIMIT 1)
 SELECT cc.node AS page_id, cc.comp AS component, s.size, cc.comp IN (SELECT comp FROM main) AS main
 FROM cc JOIN sizes s ON s.comp = cc.comp
 """
+
+# Exact counts, for judging the estimates of category_tree_page_counts.
+CATEGORY_TREE_PAGE_COUNTS_SQL = f"""
+WITH RECURSIVE {_SUBCATEGORY_EDGES_SQL},
+names AS (SELECT cl_to AS node FROM category_link
+          UNION SELECT page_title FROM wiki_page WHERE page_namespace = 14),
+below(top, node) AS (
+  SELECT node, node FROM names
+  UNION
+  SELECT b.top, e.dst FROM below b JOIN edges e ON e.src = b.node)
+SELECT b.top AS category, count(DISTINCT c.cl_from) AS pages
+FROM below b LEFT JOIN category_link c ON c.cl_to = b.node AND c.cl_type = 'page'
+GROUP BY b.top
+"""

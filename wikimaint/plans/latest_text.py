@@ -1,8 +1,10 @@
 """A latest-text table per page, maintained by merging revision batches.
 
-The merge keeps, per page, the revision with the greatest
-``(rev_timestamp, rev_id)``. It is commutative, associative and idempotent,
-so batches may arrive in any order, late or twice.
+The table keeps, per page, the revision with the greatest
+``(rev_timestamp, rev_id)``. Each batch adds only its own newest revisions as a
+small part; which of them is the latest is settled when the table is read or
+compacted. Merging is commutative, associative and idempotent, so batches may
+arrive in any order, late or twice.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikimaint.sources.parts import PartTable
 from wikimaint.sources.tables import Wiki
 
 LATEST_COLUMNS = ["page_id", "rev_id", "rev_timestamp", "content"]
@@ -17,65 +20,43 @@ LATEST_COLUMNS = ["page_id", "rev_id", "rev_timestamp", "content"]
 
 def latest_per_page(revisions: DataFrame) -> DataFrame:
     """Newest revision of each page among ``revisions`` (page_revision rows or
-    rows of a latest-text table)."""
+    rows of a latest-text table), with its text.
+
+    The newest are found without their texts; only texts of revisions that win
+    are then looked up.
+    """
     if "rev_page" in revisions.columns:
         revisions = revisions.withColumnRenamed("rev_page", "page_id")
-    best = revisions.groupBy("page_id").agg(
-        F.max(F.struct("rev_timestamp", "rev_id", "content")).alias("_b"))
-    return best.select("page_id", "_b.rev_id", "_b.rev_timestamp", "_b.content")
-
-
-def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The target table after merging one batch of revisions."""
-    incoming = latest_per_page(batch).select(*LATEST_COLUMNS)
-    if target is None:
-        return incoming
-    return latest_per_page(target.select(*LATEST_COLUMNS).unionByName(incoming))
+    newest = revisions.groupBy("page_id").agg(F.max(F.struct("rev_timestamp", "rev_id")).alias("_newest"))
+    wins = newest.select(F.col("_newest.rev_id").alias("rev_id"))
+    return revisions.select(*LATEST_COLUMNS).join(wins, "rev_id", "left_semi").dropDuplicates(["rev_id"]).select(
+        *LATEST_COLUMNS)
 
 
-def upsert_current_text(wiki: Wiki) -> DataFrame:
-    """The latest-text table built from the whole revision dump."""
-    return merge_latest(None, wiki.page_revision)
+def upsert_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
+    """Merge one batch of revisions into the table at ``target``.
 
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    Writes the batch's own rows only, whatever the size of the table.
+    """
+    PartTable(spark, target).append(latest_per_page(batch))
 
 
 def read_latest_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed version of a latest-text table, or None."""
-    versions = _versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/v={versions[-1]:09d}")
+    """The latest-text table at ``target``; None before its first batch."""
+    rows = PartTable(spark, target).read()
+    return None if rows is None else latest_per_page(rows)
 
 
-def upsert_batch(spark: SparkSession, target: str, batch: DataFrame) -> int:
-    """Merge one batch into the table at ``target`` and commit a new version.
+def compact_latest_table(spark: SparkSession, target: str) -> None:
+    """Merge the parts of the table at ``target`` into one, so that reading
+    stays cheap. Can run at any time beside writers and readers."""
+    PartTable(spark, target).compact(latest_per_page)
 
-    Versions are written as ``v=<n>`` folders and only a finished write
-    (with its ``_SUCCESS`` marker) counts, so a failed merge leaves the last
-    version in place. Merging a batch twice changes nothing, so every batch is
-    merged, whichever stream or run it comes from. Returns the committed
-    version number.
-    """
-    versions = _versions(spark, target)
-    number = versions[-1] + 1 if versions else 0
-    merged = merge_latest(read_latest_table(spark, target), batch)
-    merged.write.mode("overwrite").parquet(f"{target}/v={number:09d}")
-    return number
+
+def upsert_current_text(wiki: Wiki, target: str) -> DataFrame:
+    """Merge the whole revision dump into the table at ``target`` and read it."""
+    upsert_batch(wiki.spark, target, wiki.page_revision)
+    return read_latest_table(wiki.spark, target)
 
 
 # Reference SQL (DuckDB, tables as views) stating the expected rows.

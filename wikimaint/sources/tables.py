@@ -49,6 +49,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "redirect_review": _schema(
         ("rr_id", _L), ("rr_title", _S), ("rr_target", _S), ("rr_actor", _L),
         ("rr_decided", _TS), ("rr_accepted", _I)),
+    "allowlist_change": _schema(("al_id", _L), ("al_user", _S), ("al_changed", _TS), ("al_listed", _I)),
+    "edit_conflict": _schema(
+        ("ec_id", _L), ("ec_page_id", _L), ("ec_refused", _TS), ("ec_base", _S),
+        ("ec_edited", _S), ("ec_current", _S)),
 }
 
 TABLES = tuple(SCHEMAS)

@@ -81,9 +81,10 @@ def start_null_pending_stream(spark: SparkSession, location: str, output: str,
 def start_latest_text_stream(spark: SparkSession, location: str, target: str,
                              checkpoint: str, files_per_batch: int = 1,
                              available_now: bool = True):
-    """Start the latest-text stream: each batch of revisions is merged into
-    the versioned table at ``target``. A batch replayed after a restart is
-    merged again, which changes nothing."""
+    """Start the latest-text stream: each batch of revisions adds its newest
+    ones to the table at ``target``. A batch replayed after a restart is merged
+    again, which changes nothing. Run :func:`compact_latest_table` now and then
+    beside a stream that goes on."""
     stream = read_stream(spark, location, "page_revision", files_per_batch)
 
     def merge(batch: DataFrame, _: int) -> None:
