@@ -228,3 +228,26 @@ def test_network_gradients():
             losses.append(gru.gradients(w, *args)[2])
             w[k][at] -= step
         assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(g[k][at], abs=1e-6)
+
+
+def test_windows_pass_every_token_once_and_in_order(monkeypatch):
+    rng = np.random.default_rng(3)
+    sizes = [rng.integers(1, 40, 30), np.array([700, 1, 2]), rng.integers(1, 9, 400), np.zeros(0, int)]
+    runs, want, at = [], [], 0
+    for own in sizes:
+        bounds = np.append(0, np.cumsum(own))
+        runs.append((np.arange(at, at + bounds[-1]), bounds))
+        want += [list(range(at + a, at + b)) for a, b in zip(bounds[:-1], bounds[1:])]
+        at += int(bounds[-1])
+    for most in (100, gru.MOST_HELD):
+        monkeypatch.setattr(gru, "MOST_HELD", most)
+        monkeypatch.setattr(gru, "LANES", 8)
+        got, last = [[] for _ in want], [None] * 8
+        for lanes, before, codes, fresh, documents in gru.windows(runs, -5):
+            assert len(codes) <= gru.WINDOW
+            for t in range(len(codes)):
+                for k, b, c, f, d in zip(lanes, before[t], codes[t], fresh[t], documents[t]):
+                    assert f == (not got[d]) and b == (-5 if f else got[d][-1]) and (f or last[k] == d)
+                    got[d].append(c)
+                    last[k] = d
+        assert got == want

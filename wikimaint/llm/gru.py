@@ -12,13 +12,17 @@ gradients stop at the window's edge (truncated backpropagation through time).
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 HIDDEN = 16
 LANES = 256
 WINDOW = 16
+# The learning rate falls with the root of the steps beyond these.
+STEADY_STEPS = 50
+# Tokens that lanes hold before they run with some lanes empty.
+MOST_HELD = 1 << 22
 
 Weights = dict[str, np.ndarray]
 
@@ -30,39 +34,51 @@ def initial_weights(classes: int, seed: int = 7) -> Weights:
         ("memory", (HIDDEN, HIDDEN), HIDDEN ** -0.5), ("output", (HIDDEN, classes), 0.1), ("bias", (classes,), 0.0))}
 
 
-def lanes(lengths: np.ndarray) -> list[list[int]]:
-    """Spread documents over lanes of like total length, longest lane first."""
-    heap = [(0, k) for k in range(min(LANES, len(lengths)))]
-    out: list[list[int]] = [[] for _ in heap]
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        size, k = heapq.heappop(heap)
-        out[k].append(i)
-        heapq.heappush(heap, (size + int(lengths[i]), k))
-    return sorted(out, key=lambda own: -int(lengths[own].sum()))
-
-
-def windows(codes: np.ndarray, bounds: np.ndarray, end: int
-            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(inputs, targets, fresh, documents)`` of consecutive windows, each of
-    shape (steps, lanes). A document starts with the class ``end`` as input and
-    a ``fresh`` state; all lanes of a window are full, so windows get narrower
-    as lanes run out, and shorter where a lane ends."""
-    own = lanes(np.diff(bounds))
-    order = [np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in lane]) for lane in own]
-    sizes = np.array([len(o) for o in order])
-    before = np.empty(len(codes), np.int64)
-    before[1:] = codes[:-1]
-    first = np.zeros(len(codes), bool)
-    first[bounds[:-1]] = True
-    before[first] = end
-    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    at = 0
-    while len(sizes) and at < sizes[0]:
-        active = int((sizes > at).sum())
-        stop = min(at + WINDOW, int(sizes[active - 1]))
-        take = np.stack([o[at:stop] for o in order[:active]], axis=1)
-        yield before[take], codes[take], first[take], document[take]
-        at = stop
+def windows(runs: Iterable[tuple[np.ndarray, np.ndarray]], end: int
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(lanes, inputs, targets, fresh, documents)`` of consecutive windows.
+
+    ``runs`` gives tokens and document bounds of one run of documents after the
+    other. ``lanes`` names the lanes that take part; the other arrays have the
+    shape (steps, lanes). A document starts with ``end`` as input and a ``fresh``
+    state. When a lane runs out, new documents are dealt to the shortest lanes, the
+    longest first; so a very long document keeps one lane busy while the others
+    go on. ``documents`` counts through all runs.
+    """
+    held = [np.zeros((3, 0), np.int64) for _ in range(LANES)]  # input or -1, target, document
+    runs, count, more = iter(runs), 0, True
+    while True:
+        sizes = np.array([lane.shape[1] for lane in held])
+        if more and sizes.min() < WINDOW and sizes.sum() < MOST_HELD:
+            run = next(runs, None)
+            more = run is not None
+            if more:
+                codes, bounds = run
+                rows = np.stack([np.append(-1, codes)[:-1], codes,
+                                 np.repeat(np.arange(count, count + len(bounds) - 1), np.diff(bounds))])
+                rows[0, bounds[:-1]] = -1
+                count += len(bounds) - 1
+                shortest = [(size, k) for k, size in enumerate(sizes.tolist())]
+                heapq.heapify(shortest)
+                dealt: list[list[np.ndarray]] = [[lane] for lane in held]
+                for i in np.argsort(bounds[:-1] - bounds[1:], kind="stable").tolist():
+                    size, k = shortest[0]
+                    dealt[k].append(rows[:, bounds[i]:bounds[i + 1]])
+                    heapq.heapreplace(shortest, (size + int(bounds[i + 1] - bounds[i]), k))
+                held = [np.concatenate(parts, axis=1) if len(parts) > 1 else parts[0] for parts in dealt]
+            continue
+        active = np.flatnonzero(sizes)
+        if not len(active):
+            return
+        least = int(sizes[active].min())
+        steps = least - least % WINDOW or least
+        block = np.stack([held[k][:, :steps] for k in active.tolist()], axis=2)
+        for k in active.tolist():
+            held[k] = held[k][:, steps:]
+        for at in range(0, steps, WINDOW):
+            before, codes, documents = block[:, at:at + WINDOW]
+            fresh = before < 0
+            yield active, np.where(fresh, end, before), codes, fresh, documents
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -85,11 +101,15 @@ def forward(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray
     return np.stack(states), kept
 
 
-def log_probabilities(w: Weights, states: np.ndarray) -> np.ndarray:
-    """Natural log probability of each class after each state."""
+def class_shares(w: Weights, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of one class after each state, and the probabilities of all."""
     logits = states @ w["output"] + w["bias"]
-    logits -= logits.max(-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
+    logits -= logits.max(1, keepdims=True)
+    picked = logits[np.arange(len(classes)), classes]
+    share = np.exp(logits, out=logits)
+    total = share.sum(1)
+    share /= total[:, None]
+    return picked - np.log(total), share
 
 
 def within_classes(w: Weights, states: np.ndarray, classes: np.ndarray, words: np.ndarray, first: np.ndarray,
@@ -122,13 +142,11 @@ def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nda
     with ``words`` the loss is that of words, else that of classes alone."""
     states, kept = forward(w, state, inputs, fresh, True)
     steps, width = targets.shape
-    logp = log_probabilities(w, states).reshape(steps * width, -1)
-    pick = (np.arange(steps * width), targets.ravel())
-    loss = -float(logp[pick].mean())
-    error = np.exp(logp)
-    error[pick] -= 1
-    error /= steps * width
     flat = states.reshape(steps * width, HIDDEN)
+    logp, error = class_shares(w, flat, targets.ravel())
+    loss = -float(logp.mean())
+    error[np.arange(steps * width), targets.ravel()] -= 1
+    error /= steps * width
     g = {"output": flat.T @ error, "bias": error.sum(0), "gates": np.zeros_like(w["gates"]),
          "memory": np.zeros_like(w["memory"])}
     above = error @ w["output"].T
@@ -157,7 +175,7 @@ def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nda
 
 
 class Trainer:
-    """Adam steps on one window after another."""
+    """Adam steps on one window after another, at a falling rate."""
 
     def __init__(self, weights: Weights, rate: float):
         self.w = {k: v.copy() for k, v in weights.items()}
@@ -165,28 +183,31 @@ class Trainer:
         self.first = {k: np.zeros_like(v) for k, v in weights.items()}
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, words: np.ndarray, bounds: np.ndarray, end: int, first: np.ndarray) -> None:
+    def learn(self, runs: Iterable[tuple[np.ndarray, np.ndarray]], end: int, first: np.ndarray) -> None:
+        """Learn from runs of words and document bounds."""
         state = np.zeros((LANES, HIDDEN), np.float32)
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        for before, own, fresh, _ in windows(words, bounds, end):
-            g, state, _ = gradients(self.w, state[:own.shape[1]], owner[before], owner[own], fresh, own, first)
+        for lanes, before, own, fresh, _ in windows(runs, end):
+            g, state[lanes], _ = gradients(self.w, state[lanes], owner[before], owner[own], fresh, own, first)
             self.steps += 1
+            rate = self.rate / (1 + self.steps / STEADY_STEPS) ** 0.5
             fix = (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
             for k, own in g.items():
                 self.first[k] += 0.1 * (own - self.first[k])
                 self.second[k] += 0.01 * (own * own - self.second[k])
-                self.w[k] -= self.rate * fix * self.first[k] / (np.sqrt(self.second[k]) + 1e-7)
+                self.w[k] -= rate * fix * self.first[k] / (np.sqrt(self.second[k]) + 1e-7)
 
 
-def document_scores(w: Weights, words: np.ndarray, bounds: np.ndarray, end: int, first: np.ndarray) -> np.ndarray:
-    """Natural log probability of the words of each document."""
-    out = np.zeros(len(bounds) - 1)
+def document_scores(w: Weights, runs: Iterable[tuple[np.ndarray, np.ndarray]], documents: int, end: int,
+                    first: np.ndarray) -> np.ndarray:
+    """Natural log probability of the words of each of all ``documents`` in ``runs``."""
+    out = np.zeros(documents)
     state = np.zeros((LANES, HIDDEN), np.float32)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    for before, own, fresh, document in windows(words, bounds, end):
-        states, _ = forward(w, state[:own.shape[1]], owner[before], fresh, False)
-        state, targets = states[-1], owner[own]
-        logp = np.take_along_axis(log_probabilities(w, states), targets[..., None], -1)[..., 0]
-        logp += within_classes(w, states.reshape(-1, HIDDEN), targets.ravel(), own.ravel(), first)[0].reshape(own.shape)
-        out += np.bincount(document.ravel(), logp.ravel(), len(out))
+    for lanes, before, own, fresh, document in windows(runs, end):
+        states, _ = forward(w, state[lanes], owner[before], fresh, False)
+        state[lanes] = states[-1]
+        flat, targets = states.reshape(-1, HIDDEN), owner[own].ravel()
+        logp = class_shares(w, flat, targets)[0] + within_classes(w, flat, targets, own.ravel(), first)[0]
+        out += np.bincount(document.ravel(), logp, documents)
     return out

@@ -147,20 +147,24 @@ def train_network(texts: DataFrame, v: Vocabulary, shared) -> gru.Weights:
     sizes = np.add.reduceat(10.0 ** v.share, v.first[:-1])
     weights["bias"] = np.log(sizes / sizes.sum()).astype(np.float32)
     few = texts.select("text").limit(FIRST_DOCUMENTS).toArrow()
-    warm = gru.Trainer(weights, 0.01)
-    for _ in range(2):
-        for _, words, endings, bounds in tokens(few.column("text"), RUN_BYTES // 4):
-            warm.learn(leaves(v, words, endings), bounds, end, v.first)
+    warm = gru.Trainer(weights, 0.02)
+    warm.learn(((leaves(v, words, endings), bounds) for _ in range(3)
+                for _, words, endings, bounds in tokens(few.column("text"), RUN_BYTES // 4)), end, v.first)
     start = texts.sparkSession.sparkContext.broadcast(warm.w)
     names = sorted(weights)
     size = sum(weights[k].size for k in names)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = gru.Trainer(start.value, 0.003), 0
-        for batch in batches:
-            for _, words, endings, bounds in tokens(batch.column("text"), RUN_BYTES // 2):
-                own.learn(leaves(shared.value, words, endings), bounds, end, shared.value.first)
-                seen += len(words)
+        own, seen = gru.Trainer(start.value, 0.004), 0
+
+        def runs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal seen
+            for batch in batches:
+                for _, words, endings, bounds in tokens(batch.column("text"), RUN_BYTES // 2):
+                    seen += len(words)
+                    yield leaves(shared.value, words, endings), bounds
+
+        own.learn(runs(), end, shared.value.first)
         flat = np.concatenate([own.w[k].ravel() for k in names]).astype(float)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(flat * seen, seen), pa.float64()),
                                           pa.array(np.arange(size + 1))], ["part", "at"])
@@ -201,23 +205,30 @@ def score_texts(docs: DataFrame, folds: int = FOLDS, fold: int = HELD_OUT_FOLD)
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = shared.value
         for batch in batches:
-            for first, words, endings, bounds in tokens(batch.column("text"), RUN_BYTES):
-                n = len(bounds) - 1
-                code = leaves(v, words, endings)
-                at = np.searchsorted(v.words, words).clip(max=max(len(v.words) - 1, 0))
-                known = v.words[at] == words if len(v.words) else np.zeros(len(words), bool)
-                logs = np.where(known, v.logs[at] if len(v.words) else 0, np.log10(0.5))
-                # Sums over each text; every text has its end token.
-                known_sum, logs, shares = (np.add.reduceat(x, bounds[:-1]) for x in (
-                    known.astype(np.int64), logs, v.share[code]))
-                network_score = gru.document_scores(network.value, code, bounds, end, v.first) / np.log(10)
-                rare = np.flatnonzero(~known)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(first, n) for c in ("row", "doc_id", "held_out")]
-                    + [pa.array(np.diff(bounds)), pa.array(known_sum), pa.array(logs), pa.array(network_score - shares),
-                       pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds).astype(np.int32)),
-                                                pa.array(words[rare].view(np.int64)))],
-                    ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "given", "rare"])
+            columns: list[tuple] = []
+
+            def runs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for _, words, endings, bounds in tokens(batch.column("text"), RUN_BYTES):
+                    code = leaves(v, words, endings)
+                    at = np.searchsorted(v.words, words).clip(max=max(len(v.words) - 1, 0))
+                    known = v.words[at] == words if len(v.words) else np.zeros(len(words), bool)
+                    logs = np.where(known, v.logs[at] if len(v.words) else 0, np.log10(0.5))
+                    rare = np.flatnonzero(~known)
+                    # Sums over each text; every text has its end token.
+                    columns.append((np.diff(bounds), *(np.add.reduceat(x, bounds[:-1]) for x in (
+                        known.astype(np.int64), logs, v.share[code])), np.diff(np.searchsorted(rare, bounds)), words[rare]))
+                    yield code, bounds
+
+            network_score = gru.document_scores(network.value, runs(), batch.num_rows, end, v.first) / np.log(10)
+            if not columns:
+                continue
+            size, known, logs, shares, rare_size, rare = (np.concatenate(c) for c in zip(*columns))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in ("row", "doc_id", "held_out")]
+                + [pa.array(size), pa.array(known), pa.array(logs), pa.array(network_score - shares),
+                   pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare_size)).astype(np.int32)),
+                                            pa.array(rare.view(np.int64)))],
+                ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "given", "rare"])
 
     parts = written(rows.withColumn("row", F.monotonically_increasing_id()).select(
         "row", "doc_id", "held_out", "text").mapInArrow(
