@@ -7,6 +7,7 @@ tells where the words of each class begin, with their number at its end.
 Documents run side by side in lanes. Their state is carried from window to
 window until they end, so a document's likelihood covers all of it, while
 gradients stop at the window's edge (truncated backpropagation through time).
+States lie between -1 and 1, which keeps the exponentials in range as they are.
 """
 
 from __future__ import annotations
@@ -103,8 +104,8 @@ def forward(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray
 
 def class_shares(w: Weights, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probability of one class after each state, and the probabilities of all."""
-    logits = states @ w["output"] + w["bias"]
-    logits -= logits.max(1, keepdims=True)
+    logits = states @ w["output"]
+    logits += w["bias"]
     picked = logits[np.arange(len(classes)), classes]
     share = np.exp(logits, out=logits)
     total = share.sum(1)
@@ -123,11 +124,12 @@ def within_classes(w: Weights, states: np.ndarray, classes: np.ndarray, words: n
     for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(first) > 1)).tolist():
         rows, own = order[cuts[k]:cuts[k + 1]], slice(first[k], first[k + 1])
         h, pick = states[rows], (np.arange(len(rows)), words[rows] - first[k])
-        logits = h @ w["words"][own].T + w["word_bias"][own]
-        logits -= logits.max(1, keepdims=True)
-        share = np.exp(logits)
+        logits = h @ w["words"][own].T
+        logits += w["word_bias"][own]
+        picked = logits[pick]
+        share = np.exp(logits, out=logits)
         total = share.sum(1, keepdims=True)
-        out[rows] = logits[pick] - np.log(total[:, 0])
+        out[rows] = picked - np.log(total[:, 0])
         if learn:
             share /= total
             share[pick] -= 1
@@ -147,8 +149,7 @@ def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nda
     loss = -float(logp.mean())
     error[np.arange(steps * width), targets.ravel()] -= 1
     error /= steps * width
-    g = {"output": flat.T @ error, "bias": error.sum(0), "gates": np.zeros_like(w["gates"]),
-         "memory": np.zeros_like(w["memory"])}
+    g = {"output": flat.T @ error, "bias": error.sum(0)}
     above = error @ w["output"].T
     if words is not None:
         logp, more, own = within_classes(w, flat, targets.ravel(), words.ravel(), first, True)
@@ -156,21 +157,25 @@ def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nda
         above += more / (steps * width)
         g |= {k: v / (steps * width) for k, v in own.items()}
     above = above.reshape(steps, width, HIDDEN)
-    back, into = np.zeros((width, HIDDEN), np.float32), np.empty((steps, width, 3 * HIDDEN), np.float32)
+    h, update, reset, memory = (np.stack(parts) for parts in zip(*kept))
+    # What does not depend on later steps is computed for all steps at once.
+    d_into_memory, d_into_update = (1 - update) * (1 - memory * memory), (h - memory) * update * (1 - update)
+    held, d_into_reset = reset * h, h * reset * (1 - reset)
+    back, into = np.zeros((width, HIDDEN), h.dtype), np.empty((steps, width, 3 * HIDDEN), h.dtype)
     for t in range(steps - 1, -1, -1):
-        h, update, reset, memory = kept[t]
-        dh = above[t] + back
-        d_memory = dh * (1 - update) * (1 - memory * memory)
+        dh, own = above[t] + back, into[t]
+        d_memory = np.multiply(dh, d_into_memory[t], out=own[:, 2 * HIDDEN:])
         d_inner = d_memory @ w["memory"].T
-        d_gate = np.concatenate([dh * (h - memory) * update * (1 - update), d_inner * h * reset * (1 - reset)], axis=1)
-        g["gates"] += h.T @ d_gate
-        g["memory"] += (reset * h).T @ d_memory
-        back = dh * update + d_inner * reset + d_gate @ w["gates"].T
+        np.multiply(dh, d_into_update[t], out=own[:, :HIDDEN])
+        np.multiply(d_inner, d_into_reset[t], out=own[:, HIDDEN:2 * HIDDEN])
+        back = dh * update[t] + d_inner * reset[t] + own[:, :2 * HIDDEN] @ w["gates"].T
         back[fresh[t]] = 0
-        into[t, :, :2 * HIDDEN], into[t, :, 2 * HIDDEN:] = d_gate, d_memory
+    into = into.reshape(steps * width, -1)
+    g["gates"] = h.reshape(-1, HIDDEN).T @ into[:, :2 * HIDDEN]
+    g["memory"] = held.reshape(-1, HIDDEN).T @ into[:, 2 * HIDDEN:]
     chosen = np.zeros((steps * width, len(w["bias"])), np.float32)
     chosen[np.arange(steps * width), inputs.ravel()] = 1
-    g["input"] = chosen.T @ into.reshape(steps * width, -1)
+    g["input"] = chosen.T @ into
     return g, states[-1], loss
 
 
