@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wikimaint import load_wiki
+from wikimaint import jobs, load_wiki
 from wikimaint.__main__ import main
 from wikimaint.plans import maintenance
 
@@ -91,3 +91,16 @@ def test_publish_queue_and_snapshot(spark, data_root, scratch):
     got = {r.page_id: r.content for r in snap.collect()}
     assert set(got) == set(current)
     assert all(got[p] == applied.get(p, current[p]) for p in got)
+
+
+@pytest.mark.parametrize("job", ["publish_wiki_tables", "scheduled_maintenance_run", "report_lines", "merge_edit_conflicts",
+                                 "roll_back_user_edits", "catch_up_reminders", "store_revision_texts", "patrol_backtest"])
+def test_dry_runs_write_nothing_and_give_the_same_rows(spark, data_root, monkeypatch, job):
+    location = f"{data_root}/odd"
+    want = sorted(map(tuple, getattr(jobs, job)(spark, location).collect()), key=repr)
+
+    def no_folder(*_):
+        raise AssertionError("a dry run asked for a folder")
+
+    monkeypatch.setattr(jobs, "run_folder", no_folder)
+    assert sorted(map(tuple, getattr(jobs, job)(spark, location, dry=True).collect()), key=repr) == want

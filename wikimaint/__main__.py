@@ -28,7 +28,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     spark = build_session()
-    df = getattr(jobs, args.job)(spark, args.location)
+    job = getattr(jobs, args.job)
+    writes = "dry" in inspect.signature(job).parameters
+    df = job(spark, args.location, dry=args.dry) if writes else job(spark, args.location)
     if args.out and not args.dry:
         write_table(df, f"{args.out.rstrip('/')}/{args.job}")
     else:

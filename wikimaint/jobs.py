@@ -1,6 +1,7 @@
 """Job entry points: each takes a SparkSession and the folder holding the
 wiki tables (``<location>/<table>.parquet``) and returns the job's result
-as a lazy DataFrame. ``python -m wikimaint`` runs them from the shell.
+as a lazy DataFrame. ``python -m wikimaint`` runs them from the shell. Jobs
+that also write tables take ``dry``, which keeps them from writing anything.
 """
 
 from __future__ import annotations
@@ -332,38 +333,40 @@ def stream_link_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 # One maintenance run over the snapshot, written below the shared folder.
-def scheduled_maintenance_run(spark: SparkSession, location: str) -> DataFrame:
-    run = run_folder(spark, "scheduled_maintenance_run")
+def scheduled_maintenance_run(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    run = None if dry else run_folder(spark, "scheduled_maintenance_run")
     return maintenance.run_maintenance(load_wiki(spark, location), run)
 
 
-def publish_wiki_tables(spark: SparkSession, location: str) -> DataFrame:
+def publish_wiki_tables(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    if dry:
+        return publishing.preview_wiki_tables(load_wiki(spark, location))
     return publishing.publish_wiki_tables(load_wiki(spark, location), run_folder(spark, "publish_wiki_tables"))
 
 
-def report_lines(spark: SparkSession, location: str) -> DataFrame:
-    return report_pages.publish_report_lines(load_wiki(spark, location), run_folder(spark, "report_lines"))
+def report_lines(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    return report_pages.publish_report_lines(load_wiki(spark, location), None if dry else run_folder(spark, "report_lines"))
 
 
 # Later corrections: each writes its tables below the shared folder
-def patrol_backtest(spark: SparkSession, location: str) -> DataFrame:
-    return patrol_history.publish_patrol_backtest(load_wiki(spark, location), run_folder(spark, "patrol_backtest"))
+def patrol_backtest(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    return patrol_history.publish_patrol_backtest(load_wiki(spark, location), None if dry else run_folder(spark, "patrol_backtest"))
 
 
-def merge_edit_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return merging.publish_merged_edits(load_wiki(spark, location), run_folder(spark, "merge_edit_conflicts"))
+def merge_edit_conflicts(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    return merging.publish_merged_edits(load_wiki(spark, location), None if dry else run_folder(spark, "merge_edit_conflicts"))
 
 
-def roll_back_user_edits(spark: SparkSession, location: str) -> DataFrame:
-    return rollback.publish_rollback(load_wiki(spark, location), run_folder(spark, "roll_back_user_edits"))
+def roll_back_user_edits(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    return rollback.publish_rollback(load_wiki(spark, location), None if dry else run_folder(spark, "roll_back_user_edits"))
 
 
-def catch_up_reminders(spark: SparkSession, location: str) -> DataFrame:
-    return reminders.publish_catch_up(load_wiki(spark, location), run_folder(spark, "catch_up_reminders"))
+def catch_up_reminders(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    return reminders.publish_catch_up(load_wiki(spark, location), None if dry else run_folder(spark, "catch_up_reminders"))
 
 
-def store_revision_texts(spark: SparkSession, location: str) -> DataFrame:
-    return text_store.store_revision_texts(load_wiki(spark, location), run_folder(spark, "store_revision_texts"))
+def store_revision_texts(spark: SparkSession, location: str, dry: bool = False) -> DataFrame:
+    return text_store.store_revision_texts(load_wiki(spark, location), None if dry else run_folder(spark, "store_revision_texts"))
 
 
 def redirect_target_suggestions(spark: SparkSession, location: str) -> DataFrame:

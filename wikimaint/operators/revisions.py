@@ -33,9 +33,9 @@ def page_text(wiki: Wiki, namespace: int, title: str) -> DataFrame:
     return current_text(wiki, page).select("page_id", "content")
 
 
-def current_page_text(wiki: Wiki) -> DataFrame:
-    """Current wikitext of every page with its full title and revision id."""
-    cur = current_text(wiki, wiki.wiki_page.select(
+def current_page_text(wiki: Wiki, pages: DataFrame | None = None) -> DataFrame:
+    """Current wikitext of ``pages`` (default: all) with full title and revision id."""
+    cur = current_text(wiki, (wiki.wiki_page if pages is None else pages).select(
         "page_id", "page_namespace", "page_title", "page_latest"))
     return cur.select("page_id", F.col("page_namespace").alias("namespace"),
                       full_title("page_namespace", "page_title").alias("full_title"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wikimaint.functions.line_merge import merge
-from wikimaint.sources.sinks import write_table
+from wikimaint.sources.sinks import stored
 from wikimaint.sources.tables import Wiki
 
 
@@ -31,11 +31,11 @@ def merge_edit_conflicts(wiki: Wiki) -> DataFrame:
         "ec_id", F.col("ec_page_id").alias("page_id"), status.alias("status"), F.coalesce(new, now).alias("content"))
 
 
-def publish_merged_edits(wiki: Wiki, out: str) -> DataFrame:
+def publish_merged_edits(wiki: Wiki, out: str | None) -> DataFrame:
     """Write all outcomes to ``out/outcomes``, the edits for the next run to
-    ``out/edits`` and the remaining conflicts to ``out/conflicts``."""
-    write_table(merge_edit_conflicts(wiki), f"{out}/outcomes")
-    outcomes = wiki.spark.read.parquet(f"{out}/outcomes")
-    write_table(outcomes.filter(F.col("status") == "applied").drop("status"), f"{out}/edits")
-    write_table(outcomes.filter(F.col("status") == "conflict").select("ec_id", "page_id"), f"{out}/conflicts")
+    ``out/edits`` and the remaining conflicts to ``out/conflicts``; returns the
+    outcomes. Without ``out`` nothing is written."""
+    outcomes = stored(merge_edit_conflicts(wiki), out, "outcomes")
+    stored(outcomes.filter(F.col("status") == "applied").drop("status"), out, "edits")
+    stored(outcomes.filter(F.col("status") == "conflict").select("ec_id", "page_id"), out, "conflicts")
     return outcomes

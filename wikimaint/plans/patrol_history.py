@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wikimaint.functions.redirects import patrol_reason
 from wikimaint.functions.titles import display_title
-from wikimaint.sources.sinks import write_table
+from wikimaint.sources.sinks import stored
 from wikimaint.sources.tables import Wiki
 
 
@@ -50,12 +50,11 @@ def reason_outcomes(backtest: DataFrame) -> DataFrame:
                                           F.count_if(~F.col("accepted")).alias("refused"))
 
 
-def publish_patrol_backtest(wiki: Wiki, out: str) -> DataFrame:
+def publish_patrol_backtest(wiki: Wiki, out: str | None) -> DataFrame:
     """Write the backtest to ``out/redirects`` and its outcomes by reason to
-    ``out/reasons``; returns the former as written."""
-    write_table(patrol_backtest(wiki), f"{out}/redirects")
-    rows = wiki.spark.read.parquet(f"{out}/redirects")
-    write_table(reason_outcomes(rows), f"{out}/reasons")
+    ``out/reasons``; returns the former. Without ``out`` nothing is written."""
+    rows = stored(patrol_backtest(wiki), out, "redirects")
+    stored(reason_outcomes(rows), out, "reasons")
     return rows
 
 

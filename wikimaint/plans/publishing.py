@@ -18,6 +18,31 @@ CHECKED = ("page", "revision", "pending", "page_text")
 PLAIN = ("category_link", "page_link", "template_link", "triage", "page_edit")
 
 
+def _summary(published: dict[str, DataFrame], aside: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, published, quarantined`` from the rows of each table."""
+    n, none = F.count(F.lit(1)), F.lit(0).cast("long")
+    counts = [rows.agg(F.lit(name).alias("table_name"), n.alias("published"), none.alias("quarantined"))
+              for name, rows in published.items()]
+    counts += [rows.agg(F.lit(name).alias("table_name"), none.alias("published"), n.alias("quarantined"))
+               for name, rows in aside.items()]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("published").alias("published"), F.sum("quarantined").alias("quarantined"))
+
+
+def preview_wiki_tables(wiki: Wiki) -> DataFrame:
+    """What :func:`publish_wiki_tables` would count; writes nothing."""
+    revisions, queue = ingest.revision_rows(wiki), pending.checked_pending_queue(wiki)
+    published = {
+        "page": ingest.ingest_wiki_pages(wiki), "revision": revisions.filter("known"), "pending": queue.filter("valid"),
+        "page_text": current_page_text(wiki), "triage": ingest.ingest_triage_state(wiki),
+        "page_edit": rewrites.all_page_edits(wiki),
+        **{name: ingest.deduplicated_links(wiki, name) for name in ("category_link", "page_link", "template_link")}}
+    return _summary(published, {
+        "page": ingest.page_rejections(wiki).filter(F.col("reason").isNotNull()),
+        "revision": revisions.filter("not known"), "pending": queue.filter("not valid"),
+        "page_text": rewrites.apply_page_edits(wiki).filter(F.col("status") == "conflict")})
+
+
 def publish_wiki_tables(wiki: Wiki, out: str) -> DataFrame:
     """Publish nine tables below ``out``, replacing those of an earlier run.
 
@@ -40,13 +65,8 @@ def publish_wiki_tables(wiki: Wiki, out: str) -> DataFrame:
         outcomes.filter(F.col("status") == "conflict").withColumn("reason", F.lit("page_changed_since")),
         f"{out}/page_text")
 
-    def rows(path: str, name: str, published: bool = True) -> DataFrame:
-        n, none = F.count(F.lit(1)), F.lit(0).cast("long")
-        return spark.read.parquet(path).agg(
-            F.lit(name).alias("table_name"), (n if published else none).alias("published"),
-            (none if published else n).alias("quarantined"))
+    def read(path: str) -> DataFrame:
+        return spark.read.parquet(f"{out}/{path}")
 
-    counts = [rows(f"{out}/{n}/clean", n) for n in CHECKED] + [rows(f"{out}/{n}", n) for n in PLAIN]
-    counts += [rows(f"{out}/{n}/quarantine", n, published=False) for n in CHECKED]
-    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
-        F.sum("published").alias("published"), F.sum("quarantined").alias("quarantined"))
+    return _summary({n: read(f"{n}/clean") for n in CHECKED} | {n: read(n) for n in PLAIN},
+                    {n: read(f"{n}/quarantine") for n in CHECKED})

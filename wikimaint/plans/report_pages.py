@@ -32,11 +32,12 @@ def report_pages(wiki: Wiki) -> dict[str, DataFrame]:
     }
 
 
-def publish_report_lines(wiki: Wiki, out: str) -> DataFrame:
+def publish_report_lines(wiki: Wiki, out: str | None) -> DataFrame:
     """Write each report to ``out/<report>`` as text files that give its lines
-    when read in name order, and return ``report, line_no, line`` of all."""
+    when read in name order, and return ``report, line_no, line`` of all.
+    Without ``out`` nothing is written."""
     pages = report_pages(wiki)
-    for name, lines in pages.items():
+    for name, lines in pages.items() if out is not None else ():
         (lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")
          .write.mode("overwrite").text(f"{out}/{name}"))
     return reduce(DataFrame.unionByName, [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wikimaint.functions.titles import full_title
 from wikimaint.operators.revisions import revision_texts
-from wikimaint.sources.sinks import write_table
+from wikimaint.sources.sinks import stored
 from wikimaint.sources.tables import Wiki
 
 MISFIRED_BOT = "Tidyline Bot"
@@ -56,13 +56,12 @@ def roll_back_user_edits(wiki: Wiki, user: str = MISFIRED_BOT) -> DataFrame:
     return _edits(_with_texts(wiki, user), user)
 
 
-def publish_rollback(wiki: Wiki, out: str, user: str = MISFIRED_BOT) -> DataFrame:
+def publish_rollback(wiki: Wiki, out: str | None, user: str = MISFIRED_BOT) -> DataFrame:
     """Write the proposed edits to ``out/edits`` and the pages whose text to
-    restore is hidden to ``out/hidden``; returns the edits as written."""
+    restore is hidden to ``out/hidden``; returns the edits. Without ``out`` nothing is written."""
     pages = _with_texts(wiki, user)
-    write_table(_edits(pages, user), f"{out}/edits")
-    write_table(pages.filter(F.col("new_content").isNull()).select("page_id", "title", "restored_rev_id"), f"{out}/hidden")
-    return wiki.spark.read.parquet(f"{out}/edits")
+    stored(pages.filter(F.col("new_content").isNull()).select("page_id", "title", "restored_rev_id"), out, "hidden")
+    return stored(_edits(pages, user), out, "edits")
 
 
 # Reference SQL (DuckDB, tables as views) stating the expected rows but for the summary.

@@ -63,9 +63,11 @@ def read_revisions(spark: SparkSession, store: str) -> DataFrame:
     return revisions.join(texts, "text_sha256", "left").drop("text_sha256")
 
 
-def store_revision_texts(wiki: Wiki, store: str) -> DataFrame:
-    """Add the dump to ``store`` and describe its distinct texts."""
-    add_revisions(wiki, store)
+def store_revision_texts(wiki: Wiki, store: str | None) -> DataFrame:
+    """Add the dump to ``store`` and describe its distinct texts. Without
+    ``store`` nothing is written."""
+    if store is not None:
+        add_revisions(wiki, store)
     return distinct_texts(wiki)
 
 

@@ -24,6 +24,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def stored(df: DataFrame, out: str | None, name: str) -> DataFrame:
+    """``df`` written to ``out/name`` and read again; in a dry run (``out`` is
+    None) ``df`` itself, and nothing is written."""
+    if out is None:
+        return df
+    write_table(df, f"{out}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}")
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write a one-row ``content`` report as a text file folder."""
     report.select("content").coalesce(1).write.mode("overwrite").text(path)
