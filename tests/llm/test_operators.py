@@ -251,3 +251,15 @@ def test_windows_pass_every_token_once_and_in_order(monkeypatch):
                     got[d].append(c)
                     last[k] = d
         assert got == want
+
+
+@pytest.mark.parametrize("message,body", [
+    (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n2;x=1\r\nde\r\n0\r\n\r\n", b"abcde"),
+    (b"HTTP/1.1 200 OK\r\ntransfer-encoding:CHUNKED\r\n\r\n1\r\na\r\n0\r\n\r\n", b"a"),
+    (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nplain text", b"plain text"),
+    (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n9\r\nshort\r\n", b"9\r\nshort\r\n"),
+    (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n", b""),
+    (b"HTTP/1.1 200 OK\r\n\r\n3\r\nabc", b"3\r\nabc"),
+])
+def test_bodies_with_and_without_chunks(message, body):
+    assert warc.decode_body(message) == body

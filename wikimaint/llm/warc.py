@@ -9,6 +9,7 @@ own reader and writer, so they may lie in any store that Spark reads.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
 
 _VERSION = "WARC/1."
+# The line before a chunk: its size in hexadecimal, and extensions that don't matter.
+_CHUNK_SIZE = re.compile(rb"[ \t]*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _FIELDS = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "origin_id"]
 _SCHEMA = (", ".join(f"{f} string" for f in _FIELDS)
@@ -124,18 +127,26 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, str]
 
 
 def decode_body(message: bytes) -> bytes:
-    """The body of an HTTP message, freed from chunked framing if it has one."""
+    """The body of an HTTP message, freed from chunked framing if it has one.
+
+    A body that is announced as chunked but isn't comes back as it is.
+    """
     head, _, body = message.partition(b"\r\n\r\n")
-    if b"transfer-encoding: chunked" not in head.lower():
+    fields = {name.strip().lower(): value for name, _, value in (line.partition(b":") for line in head.split(b"\r\n"))}
+    if b"chunked" not in fields.get(b"transfer-encoding", b"").lower():
         return body
     out, at = [], 0
-    while (end := body.find(b"\r\n", at)) >= 0:
-        size = int(body[at:end].split(b";")[0] or b"0", 16)
+    while size_line := _CHUNK_SIZE.match(body, at):
+        start = size_line.end()
+        size = int(size_line[1], 16)
         if size == 0:
+            return b"".join(out)
+        at = start + size
+        if body[at:at + 2] != b"\r\n":
             break
-        out.append(body[end + 2:end + 2 + size])
-        at = end + 2 + size + 2
-    return b"".join(out)
+        out.append(body[start:at])
+        at += 2
+    return body
 
 
 @F.arrow_udf(BinaryType())
