@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wikimaint.config import run_folder
@@ -168,6 +169,29 @@ def test_classifiers_rank_held_out_texts(spark, module, column):
     assert {r.score for r in module.score_documents(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_sees_short_words_in_any_script(spark):
+    # "zorg" and "зорг" are made-up slurs.
+    docs = [(i, text(i, 40) + (" zorg" if i % 4 == 1 else " Зорг" if i % 4 == 3 else "")) for i in range(400)]
+    odd = {1000: "ZORG", 1001: "зорг", 1002: "", 1003: None, 1004: text(7, 200_000), 1005: text(7, 200_000) + "\tzorg "}
+    docs = spark.createDataFrame(docs + list(odd.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_documents(docs, labels).collect()}
+    assert score[1000] > 0.5 > score[1002] == score[1003] and score[1001] > 0.5
+    assert score[1005] > score[1004]
+
+
+def test_character_ngrams_match_a_plain_search():
+    def grams(t):
+        t = re.sub(r"\s+", " ", f" {t or ''} ").lower()
+        return {t[i:i + k] for k in toxicity.GRAM_SIZES for i in range(len(t) - k + 1)}
+    texts = [None, "", "a", "AB\tab ab", "é😀é😀é", text(1, 9)]
+    got = [own.tolist() for own in toxicity.gram_buckets(pa.array(texts))]
+    assert [len(own) for own in got] == [len(grams(t)) for t in texts]
+    for a, own in zip(texts, got):
+        for b, other in zip(texts, got):
+            assert len(grams(a) & grams(b)) == len(set(own) & set(other))
+
+
 def test_language_model_counts_and_learns(spark):
     # Two made-up languages that never mix within a text.
     docs = [(i, " ".join(np.random.default_rng(i).choice([f"{a}{'xy'[i % 2]}" for a in "abcdefgh"], 400))) for i in range(200)]

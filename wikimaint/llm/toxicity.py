@@ -1,9 +1,9 @@
 """Toxicity scores from character n-grams weighted by naive Bayes ratios.
 
-A text is the set of its character n-grams, hashed into buckets. Each bucket's
-presence is scaled by the log ratio of its smoothed document frequencies among
-toxic and other labelled texts, and a logistic regression on the scaled
-features gives the score.
+A text is the set of its character n-grams of several lengths, hashed into
+buckets. Each bucket's presence is scaled by the log ratio of its smoothed
+document frequencies among toxic and other labelled texts, and a logistic
+regression on the scaled features gives the score.
 """
 
 from __future__ import annotations
@@ -12,38 +12,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikimaint.llm.labelled import labelled_texts
-from wikimaint.llm.text import (LOWER, SPACE, arrow_map, byte_slices, held_out, load, mix)
+from wikimaint.llm.text import arrow_map, held_out, load, mix, written
 
-GRAM_BYTES = 7
+# Characters of an n-gram; a short word is met by the shorter ones.
+GRAM_SIZES = (3, 5, 7)
 BUCKETS = 1 << 20
 # Smoothing of document frequencies, in documents, shared out by class size:
 # an unseen n-gram has ratio 0, a rare one a small ratio.
 SMOOTHING = 10.0
-# Buckets whose log ratio is nearer to 0 than this, or within this many standard
-# errors of it, carry no weight; otherwise the many chance n-grams of a long text
-# would drown the few that matter.
-LEAST_RATIO, LEAST_ERRORS = 1.0, 2.0
+# Buckets whose log ratio is within this many standard errors of 0 carry no weight;
+# otherwise the many chance n-grams of a long text would drown the few that matter.
+LEAST_ERRORS = 2.0
+PENALTY = 1e-3
 FOLDS, HELD_OUT_FOLD = 5, 0
 
 
-def gram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram buckets of each text. A-Z count as a-z and
-    each white-space byte as a space; a space is put at either end."""
-    for _, data, offsets in byte_slices(texts):
-        clean = np.where(SPACE[data], 32, LOWER[data]).astype(np.uint64)
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            own = np.full(b - a + 2, 32, np.uint64)
-            own[1:-1] = clean[a:b]
-            count = len(own) - GRAM_BYTES + 1
-            gram = np.zeros(max(count, 0), np.uint64)
-            for k in range(GRAM_BYTES if count > 0 else 0):
-                gram = (gram << np.uint64(8)) | own[k:k + count]
-            gram = np.sort((mix(gram) >> np.uint64(44)).astype(np.uint32))
-            yield gram[np.append(True, gram[1:] != gram[:-1])] if count > 0 else gram
+def gram_buckets(texts: pa.Array, among: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram buckets of each text (null: empty), only those
+    marked in ``among`` if given. Letters count as lower case and a run of white
+    space as one space; a space is put at either end."""
+    for text in texts:
+        plain = " ".join((text.as_py() or "").lower().split())
+        own = np.frombuffer(f" {plain} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+        gram, found = np.zeros(len(own) + 1, np.uint64), []
+        for k in range(min(GRAM_SIZES[-1], len(own))):
+            gram = gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[k:] + np.uint64(1)
+            if k + 1 in GRAM_SIZES:
+                bucket = (mix(gram) >> np.uint64(44)).astype(np.uint32)
+                found.append(bucket if among is None else bucket[among[bucket]])
+        gram = np.sort(np.concatenate(found or [np.zeros(0, np.uint32)]))
+        yield gram[np.append(True, gram[1:] != gram[:-1])] if len(gram) else gram
 
 
 def log_count_ratios(texts: DataFrame) -> np.ndarray:
@@ -66,57 +70,48 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
     docs = np.maximum(seen[:, -1:], 1)
     smooth = seen[:, :-1] + SMOOTHING * docs / docs.sum()
     ratio = np.log(smooth[1] / docs[1]) - np.log(smooth[0] / docs[0])
-    ratio[np.abs(ratio) < np.maximum(LEAST_RATIO, LEAST_ERRORS * np.sqrt((1 / smooth).sum(0)))] = 0
+    ratio[np.abs(ratio) < LEAST_ERRORS * np.sqrt((1 / smooth).sum(0))] = 0
     return ratio
 
 
-def fit_logistic(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray,
-                 penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept of an L2-penalised logistic regression on present
-    buckets scaled by ``ratio``, by Adam steps. Both classes weigh the same, so
-    that the rare one is not missed."""
-    used, codes = np.unique(np.concatenate(features), return_inverse=True)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    value = ratio[used][codes]
-    share = 1 / np.bincount(labels.astype(int), minlength=2).clip(1)[labels.astype(int)]
-    share /= share.sum()
-    w, first, second = np.zeros((3, len(used) + 1))  # the intercept comes last
-    for t in range(1, steps + 1):
-        margin = np.bincount(row, value * w[codes], len(features)) + w[-1]
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * share
-        grad = np.append(np.bincount(codes, value * error[row], len(used)) + penalty * w[:-1], error.sum())
-        first = 0.9 * first + 0.1 * grad
-        second = 0.99 * second + 0.01 * grad ** 2
-        w -= 0.02 * first / (1 - 0.9 ** t) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-8)
-    weights = np.zeros(len(ratio), np.float32)
-    weights[used] = w[:-1] * ratio[used]
-    return weights, float(w[-1])
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
                  fold: int = HELD_OUT_FOLD) -> tuple[np.ndarray, float]:
     """Bucket weights and intercept learned from ``labels.toxic``.
 
     Learns from a bounded sample of labelled rows outside the held-out fold
-    (see :mod:`wikimaint.llm.labelled`). Without any labelled row every text
-    scores 0.5.
+    (see :mod:`wikimaint.llm.labelled`). Both classes weigh the same, so that the
+    rare one is not missed. The texts and their n-grams stay in Spark, which sums
+    the gradients; only bucket totals and weights come to the driver. Without
+    labelled rows of both classes every text scores 0.5.
     """
+    spark = docs.sparkSession
     texts = labelled_texts(docs, labels, "toxic", folds, fold)
     ratio = log_count_ratios(texts)
     kept = ratio != 0
+    used = np.flatnonzero(kept)
+    weights = np.zeros(BUCKETS, np.float32)
 
     def informative(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        own = [g[kept[g]].astype(np.int32) for g in gram_buckets(batch.column("text"))]
+        own = [np.searchsorted(used, g).astype(np.int32) for g in gram_buckets(batch.column("text"), kept)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(own, pa.list_(pa.int32()))], ["label", "buckets"])
+            [batch.column("label"), pa.array(own, pa.list_(pa.int32()))], ["label", "places"])
+
+    rows = written(arrow_map(texts.select("label", "text"), "label int, places array<int>", informative),
+                   "toxicity-features")
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(sizes) < 2 or len(used) == 0:
+        return weights, 0.0
+    scale = spark.sparkContext.broadcast(ratio[used])  # at most 8 MB
+
+    @F.udf(VectorUDT())
+    def scaled(places):
+        return Vectors.sparse(len(scale.value), places, scale.value[places])
 
-    rows = arrow_map(texts.select("label", "text"), "label int, buckets array<int>", informative).toArrow()
-    if rows.num_rows == 0:
-        return np.zeros(BUCKETS, np.float32), 0.0
-    buckets = rows.column("buckets").combine_chunks()
-    at, values = buckets.offsets.to_numpy(), buckets.values.to_numpy()
-    return fit_logistic([values[a:b] for a, b in zip(at[:-1], at[1:])],
-                        rows.column("label").to_numpy().astype(float), ratio)
+    share = F.when(F.col("label") == 1, sum(sizes.values()) / sizes[1]).otherwise(sum(sizes.values()) / sizes[0])
+    model = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="share", maxIter=50).fit(
+        rows.select("label", scaled("places").alias("features"), share.alias("share")))
+    weights[used] = model.coefficients.toArray() * ratio[used]
+    return weights, float(model.intercept)
 
 
 def toxicity_score(spark: SparkSession, model: tuple[np.ndarray, float], text: Column) -> Column:
@@ -126,7 +121,7 @@ def toxicity_score(spark: SparkSession, model: tuple[np.ndarray, float], text: C
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         weights, intercept = shared.value
-        margin = np.array([weights[own].sum(dtype=float) for own in gram_buckets(texts)]) + intercept
+        margin = np.array([weights[own].sum(dtype=float) for own in gram_buckets(texts, weights != 0)]) + intercept
         return pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
     return score(text)
