@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the session, the documents that the
 stage before kept, and the folder that holds the side tables ``labels`` and
-``benchmark``. All stages but the last return rows of ``docs`` unchanged.
+``benchmark``. All stages but the last return rows of ``docs`` unchanged, with
+all their columns; from no rows comes no row.
 """
 
 from __future__ import annotations
@@ -19,29 +20,33 @@ from wikimaint.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is at most one half, the score that tells nothing;
+    without labels all stay. Null and empty texts are scored too, and repeated rows alike."""
     model = fit_toxicity(docs, load(spark, sf_dir, "labels"))
-    return docs.filter(toxicity_score(spark, model, F.col("text")) < 0.5)
+    return docs.filter(toxicity_score(spark, model, F.col("text")) <= 0.5)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score is at least one half."""
+    """Documents whose quality score is at least one half; without labels all stay.
+    Null and empty texts are scored too, and repeated rows alike."""
     model = fit_quality(docs, load(spark, sf_dir, "labels"))
     return docs.filter(quality_score(spark, model, F.col("text")) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates. Texts without words resemble
+    nothing and stay, rows without id too; of rows with one id, one stays."""
     return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item. Null and empty texts contain none,
+    and items without words are in no document."""
     return clean_documents(docs, load(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, decoded`` of every document that is left."""
+    """``doc_id, ids, decoded`` of every document that is left; a null text counts as empty."""
     return encode_documents(docs, tokenizer_path())
 
 
