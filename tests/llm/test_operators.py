@@ -265,9 +265,8 @@ def test_windows_pass_every_token_once_and_in_order(monkeypatch):
         at += int(bounds[-1])
     for most in (100, gru.MOST_HELD):
         monkeypatch.setattr(gru, "MOST_HELD", most)
-        monkeypatch.setattr(gru, "LANES", 8)
         got, last = [[] for _ in want], [None] * 8
-        for lanes, before, codes, fresh, documents in gru.windows(runs, -5):
+        for lanes, before, codes, fresh, documents in gru.windows(runs, -5, 8):
             assert len(codes) <= gru.WINDOW
             for t in range(len(codes)):
                 for k, b, c, f, d in zip(lanes, before[t], codes[t], fresh[t], documents[t]):

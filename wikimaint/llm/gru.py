@@ -18,7 +18,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 HIDDEN = 16
-LANES = 256
+# Lanes that train together and that are scored together. Scores don't depend on
+# their number; training takes fewer steps with more of them.
+LANES = 512
+SCORING_LANES = 1024
 WINDOW = 16
 # The learning rate falls with the root of the steps beyond these.
 STEADY_STEPS = 50
@@ -35,9 +38,9 @@ def initial_weights(classes: int, seed: int = 7) -> Weights:
         ("memory", (HIDDEN, HIDDEN), HIDDEN ** -0.5), ("output", (HIDDEN, classes), 0.1), ("bias", (classes,), 0.0))}
 
 
-def windows(runs: Iterable[tuple[np.ndarray, np.ndarray]], end: int
+def windows(runs: Iterable[tuple[np.ndarray, np.ndarray]], end: int, width: int
             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(lanes, inputs, targets, fresh, documents)`` of consecutive windows.
+    """``(lanes, inputs, targets, fresh, documents)`` of consecutive windows over ``width`` lanes.
 
     ``runs`` gives tokens and document bounds of one run of documents after the
     other. ``lanes`` names the lanes that take part; the other arrays have the
@@ -46,7 +49,7 @@ def windows(runs: Iterable[tuple[np.ndarray, np.ndarray]], end: int
     longest first; so a very long document keeps one lane busy while the others
     go on. ``documents`` counts through all runs.
     """
-    held = [np.zeros((3, 0), np.int64) for _ in range(LANES)]  # input or -1, target, document
+    held = [np.zeros((3, 0), np.int64) for _ in range(width)]  # input or -1, target, document
     runs, count, more = iter(runs), 0, True
     while True:
         sizes = np.array([lane.shape[1] for lane in held])
@@ -102,14 +105,17 @@ def forward(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray
     return np.stack(states), kept
 
 
-def class_shares(w: Weights, states: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of one class after each state, and the probabilities of all."""
+def class_shares(w: Weights, states: np.ndarray, classes: np.ndarray, learn: bool = False
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of one class after each state and, with ``learn``,
+    the probabilities of all."""
     logits = states @ w["output"]
     logits += w["bias"]
     picked = logits[np.arange(len(classes)), classes]
     share = np.exp(logits, out=logits)
     total = share.sum(1)
-    share /= total[:, None]
+    if learn:
+        share /= total[:, None]
     return picked - np.log(total), share
 
 
@@ -145,7 +151,7 @@ def gradients(w: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.nda
     states, kept = forward(w, state, inputs, fresh, True)
     steps, width = targets.shape
     flat = states.reshape(steps * width, HIDDEN)
-    logp, error = class_shares(w, flat, targets.ravel())
+    logp, error = class_shares(w, flat, targets.ravel(), True)
     loss = -float(logp.mean())
     error[np.arange(steps * width), targets.ravel()] -= 1
     error /= steps * width
@@ -192,7 +198,7 @@ class Trainer:
         """Learn from runs of words and document bounds."""
         state = np.zeros((LANES, HIDDEN), np.float32)
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        for lanes, before, own, fresh, _ in windows(runs, end):
+        for lanes, before, own, fresh, _ in windows(runs, end, LANES):
             g, state[lanes], _ = gradients(self.w, state[lanes], owner[before], owner[own], fresh, own, first)
             self.steps += 1
             rate = self.rate / (1 + self.steps / STEADY_STEPS) ** 0.5
@@ -207,9 +213,9 @@ def document_scores(w: Weights, runs: Iterable[tuple[np.ndarray, np.ndarray]], d
                     first: np.ndarray) -> np.ndarray:
     """Natural log probability of the words of each of all ``documents`` in ``runs``."""
     out = np.zeros(documents)
-    state = np.zeros((LANES, HIDDEN), np.float32)
+    state = np.zeros((SCORING_LANES, HIDDEN), np.float32)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    for lanes, before, own, fresh, document in windows(runs, end):
+    for lanes, before, own, fresh, document in windows(runs, end, SCORING_LANES):
         states, _ = forward(w, state[lanes], owner[before], fresh, False)
         state[lanes] = states[-1]
         flat, targets = states.reshape(-1, HIDDEN), owner[own].ravel()
