@@ -2,11 +2,12 @@
 
 Markup is stripped to one line for each block element. The lengths of the lines
 outside links are summed over a sliding window; the main text goes from the first
-point where these sums surge to the last where they dive to nothing again, with
-every line between, links included. Parts that markup
-declares to be menus, headers, footers and the like are left out, and where it
-declares an article, so is all outside. The name of a class or id alone never
-leaves out the article or most of the page's text.
+point where these sums surge to the last from where they dive, with every line
+between, links included. Short lines at either end belong to it if they stand in
+the same part of the page as the long ones, or are their headings. Parts that markup
+declares to be menus, headers, footers and the like are left out. Where it declares
+an article, all of that is the main text and nothing else. The name of a class or id
+alone never leaves out the article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from wikimaint.llm.text import arrow_map, load
 
 WINDOW = 3
+# Characters of a window at which text surges, if the fullest one has several times as many.
+SURGE, FULLEST_SHARE = 120, 3
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""", re.S)
@@ -45,6 +49,9 @@ BLOCKS = {
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
     "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 } | FURNITURE
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that divide a page into parts.
+PARTS = {"article", "center", "div", "main", "section", "table", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -137,12 +144,20 @@ def kept_elements(page: str) -> set[int]:
             if named and (before <= first and last <= after or 2 * (after - before) > size)}
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
-    """Lines of a page outside its furniture, the length of each, its length
-    outside links, and whether the page declares an article; if so, lines
-    outside the article have no length."""
+class Lines(NamedTuple):
+    """Lines of a page outside its furniture."""
+    texts: list[str]
+    sizes: np.ndarray      # length of each; none outside a declared article
+    plain: np.ndarray      # length outside links
+    parts: np.ndarray      # number of the part of the page that it stands in
+    headings: np.ndarray   # whether it is a heading
+    declared: bool         # whether the page declares an article
+
+
+def page_lines(page: str) -> Lines:
     lines: list[list[str]] = [[]]
-    plain, inside = [0], [False]
+    plain, inside, parts, headings = [0], [False], [0], [False]
+    open_parts: list[tuple[str, int]] = [("", 0)]
     links = 0
     open_furniture: list[str] = []   # the furniture element and those of its name inside it
     open_articles = 0
@@ -175,6 +190,12 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
                 continue
         if name == "a":
             links = 0 if closing else 1
+        if name in PARTS:
+            if not closing:
+                open_parts.append((name, start + 1))
+            elif any(name == other for other, _ in open_parts):
+                while open_parts.pop()[0] != name:
+                    pass
         if closing and articles and name == articles[-1] and not ended:
             open_articles -= 1
             articles.pop()
@@ -195,29 +216,53 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
                 lines.append([])
                 plain.append(0)
                 inside.append(False)
-            inside[-1] = open_articles > 0
+                parts.append(0)
+                headings.append(False)
+            inside[-1], parts[-1] = open_articles > 0, open_parts[-1][1]
+            headings[-1] = name in HEADINGS and not closing
         elif name in ("br", "td", "th"):
             add(" ")
     texts = [" ".join(html.unescape("".join(x)).split()) for x in lines]
     sizes = np.array([len(t) for t in texts])
     if found:
         sizes = sizes * np.array(inside)
-    return texts, sizes, np.minimum(np.array(plain), sizes), found
-
-
-def main_span(sizes: np.ndarray) -> tuple[int, int]:
-    """From where window sums first surge to where they last dive to nothing."""
-    sums = np.convolve(sizes, np.ones(WINDOW), "full")[WINDOW - 1:]  # of a line and those after it
-    some = np.flatnonzero(sums > 0)
-    return (int(some[0]), int(some[-1]) + 1) if len(some) else (0, 0)
+    return Lines(texts, sizes, np.minimum(np.array(plain), sizes), np.array(parts), np.array(headings), found)
+
+
+def surge_and_dive(sizes: np.ndarray) -> tuple[int, int]:
+    """The lines from where window sums of ``sizes`` first surge to where they last dive."""
+    sums = np.convolve(sizes, np.ones(WINDOW))
+    least = min(SURGE, sums.max() / FULLEST_SHARE)
+    if least == 0:
+        return 0, 0
+    # Of a line and those before it, and of a line and those after it.
+    first = int(np.argmax(sums[:len(sizes)] >= least))
+    last = int(np.flatnonzero(sums[WINDOW - 1:] >= least)[-1])
+    # Lines that had their part in a sum reached only together belong to it.
+    while first and sizes[first - 1] * WINDOW >= least:
+        first -= 1
+    while last + 1 < len(sizes) and sizes[last + 1] * WINDOW >= least:
+        last += 1
+    return first, last + 1
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page, blocks separated by an empty line."""
-    texts, sizes, plain, declared = page_lines(page or "")
-    # Inside a declared article every line counts, links included.
-    first, last = main_span(sizes if declared else plain)
-    return "\n\n".join([texts[i] for i in range(first, last) if sizes[i] > 0])
+    lines = page_lines(page or "")
+    some = np.flatnonzero(lines.sizes)
+    texts, plain = [lines.texts[i] for i in some], lines.plain[some]
+    if not lines.declared and len(some):
+        first, last = surge_and_dive(plain)
+        parts, headings = lines.parts[some], lines.headings[some]
+        # The parts of the page that the text surges in are whole.
+        full = np.unique(parts[first:last][plain[first:last] * FULLEST_SHARE >= plain.max(initial=0)])
+        same = np.flatnonzero(np.isin(parts, full))
+        if last and len(same):
+            first, last = min(first, int(same[0])), max(last, int(same[-1]) + 1)
+        while first and headings[first - 1]:
+            first -= 1
+        texts = texts[first:last]
+    return "\n\n".join(texts)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
