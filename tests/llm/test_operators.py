@@ -62,6 +62,25 @@ def test_items_are_found_inside_long_texts(spark):
     assert {r.doc_id for r in decontamination.clean_documents(docs, items).collect()} == {2, 3, 4}
 
 
+@pytest.mark.parametrize("letters", [1 << 21, 60])
+def test_items_match_a_plain_search(spark, monkeypatch, letters):
+    # In one block or in many; one item id has two texts.
+    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", letters)
+    items = [(i % 19, text(i, 3 + 2 * i)) for i in range(20)]
+    docs = {100 + i: " ".join([text(i + 50, 40), *t.split()[i % 3:], "x"]) for i, (_, t) in enumerate(items)}
+    docs |= {1: None, 2: "", 3: " ".join(t for _, t in items)}
+
+    def contained(t, item):
+        width = min(5, len(item.split()))
+        own = shingles(item, width)
+        both = len(own & shingles(t, width))
+        return (both, len(own)) if 100 * both >= 80 * len(own) else None
+    want = sorted((d, i, *found) for d, t in docs.items() if t for i, own in items if (found := contained(t, own)))
+    got = decontamination.find_items(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_prefix_hashes_find_the_longest_common_extension():
     a, b = "the same start, then Ünlike", "XX the same start, then alike"
     got = fingerprints.PrefixHashes(a).common_extension(0, fingerprints.PrefixHashes(b), 3)
@@ -141,6 +160,19 @@ def test_lines_of_links_stay_inside_the_main_text():
     assert main_text.main_text(page).split("\n\n")[1:] == ["Linked", *[f"Source {i}" for i in range(4)], "Bye."]
 
 
+def test_text_surges_and_dives_between_plain_parts():
+    # A made-up page that declares no article.
+    long = "Some long paragraph of the story, told at length. " * 6
+    story = [long.strip(), "A linked line", long.strip()]
+    apart = "<h1>Head</h1>" + "".join(f"<div>{t}</div>" for t in story).replace("A linked line", "<a href=x>A linked line</a>")
+    page = "<div>Log in or register</div>{}<div>Copyright 2020 Acme</div>"
+    assert main_text.main_text(page.format(apart)).split("\n\n") == ["Head", *story]
+    together = "<div><p>By us.</p>" + "".join(f"<p>{t}</p>" for t in story) + "<p>Bye.</p></div>"
+    assert main_text.main_text(page.format(together)).split("\n\n") == ["By us.", *story, "Bye."]
+    poem = [f"Line {i} of a poem" for i in range(12)]
+    assert main_text.main_text("".join(f"<div>{t}</div>" for t in poem)).split("\n\n") == poem
+
+
 def test_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
     path = bpe.tokenizer_path()

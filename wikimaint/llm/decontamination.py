@@ -9,6 +9,7 @@ whole shingle set.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -102,17 +103,15 @@ def contained_items(index: ItemIndex, texts: pa.Array, percent: int) -> list[lis
     return out
 
 
-def item_blocks(items: DataFrame, width: int, percent: int) -> list[ItemIndex]:
-    """Indexes of all ``items`` (``item_id, text``), each of bounded size."""
+def item_blocks(items: DataFrame, width: int, percent: int) -> Iterator[ItemIndex]:
+    """Indexes of all ``items`` (``item_id, text``), each of bounded size and built when its turn comes."""
     items = items.select(F.col("item_id").cast("long"), "text").filter("item_id is not null and text is not null").distinct()
     letters = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-letters // (4 * BLOCK_SHINGLES)))
     placed = items.withColumn("_block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-    out = []
     for k in range(blocks):
         rows = placed.filter(F.col("_block") == k).toArrow()
-        out.append(index_items(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), width, percent))
-    return out
+        yield index_items(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), width, percent)
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -137,7 +136,8 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int =
     at least ``percent`` in a hundred of an item's distinct ``width``-word shingles.
 
     Null, empty and wordless texts contain nothing; items without id or words
-    are found nowhere. Repeated rows of ``docs`` are each reported.
+    are found nowhere. Repeated rows of ``docs`` are each reported, and so are
+    different texts of one item id.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
