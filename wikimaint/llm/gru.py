@@ -18,10 +18,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 HIDDEN = 16
-# Lanes that train together and that are scored together. Scores don't depend on
-# their number; training takes fewer steps with more of them.
+# More lanes mean larger arrays; beyond this, those of all tasks of a machine no
+# longer fit its caches.
 LANES = 512
-SCORING_LANES = 1024
 WINDOW = 16
 # The learning rate falls with the root of the steps beyond these.
 STEADY_STEPS = 50
@@ -213,9 +212,9 @@ def document_scores(w: Weights, runs: Iterable[tuple[np.ndarray, np.ndarray]], d
                     first: np.ndarray) -> np.ndarray:
     """Natural log probability of the words of each of all ``documents`` in ``runs``."""
     out = np.zeros(documents)
-    state = np.zeros((SCORING_LANES, HIDDEN), np.float32)
+    state = np.zeros((LANES, HIDDEN), np.float32)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    for lanes, before, own, fresh, document in windows(runs, end, SCORING_LANES):
+    for lanes, before, own, fresh, document in windows(runs, end, LANES):
         states, _ = forward(w, state[lanes], owner[before], fresh, False)
         state[lanes] = states[-1]
         flat, targets = states.reshape(-1, HIDDEN), owner[own].ravel()
