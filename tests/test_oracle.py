@@ -97,6 +97,6 @@ def test_matches_reference_sql(spark, data_root, dump, name):
 def test_activity_stream_matches_reference_sql(spark, data_root, scratch):
     location = f"{data_root}/sf0.01"
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    stream_jobs.start_activity_stream(spark, location, out, ck).awaitTermination()
+    stream_jobs.start_activity_stream(spark, location, out, ck, files_per_batch=1).awaitTermination()
     assert_same_rows(stream_jobs.read_activity(spark, out), location,
                      stream_jobs.REVISION_ACTIVITY_WINDOWS_SQL)

@@ -6,6 +6,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import assert_same_rows
 from wikimaint import load_wiki
@@ -50,8 +51,8 @@ def test_patrol_and_accept_streams_survive_restart(spark, data_root, scratch):
     assert streamed.count() == streamed.select("pageid").distinct().count()
     assert _rows(streamed) == _rows(redirects.patrollable_redirects(wiki))
     out2, ck2 = f"{scratch}/accept", f"{scratch}/accept_ck"
-    stream_jobs.start_null_pending_stream(spark, loc, out2, ck2).awaitTermination()
-    stream_jobs.start_null_pending_stream(spark, loc, out2, ck2).awaitTermination()
+    stream_jobs.start_null_pending_stream(spark, loc, out2, ck2, files_per_batch=1).awaitTermination()
+    stream_jobs.start_null_pending_stream(spark, loc, out2, ck2, files_per_batch=1).awaitTermination()
     assert _rows(spark.read.parquet(out2)) == _rows(pending.null_pending_changes(wiki))
 
 
@@ -62,8 +63,8 @@ def test_latest_text_stream_and_merge_order(spark, data_root, scratch):
     wiki = load_wiki(spark, loc)
     expected = _rows(latest_text.latest_per_page(wiki.page_revision))
     table, ck = f"{scratch}/latest", f"{scratch}/latest_ck"
-    stream_jobs.start_latest_text_stream(spark, loc, table, ck).awaitTermination()
-    stream_jobs.start_latest_text_stream(spark, loc, table, ck).awaitTermination()
+    stream_jobs.start_latest_text_stream(spark, loc, table, ck, files_per_batch=1).awaitTermination()
+    stream_jobs.start_latest_text_stream(spark, loc, table, ck, files_per_batch=1).awaitTermination()
     assert _rows(latest_text.read_latest_table(spark, table)) == expected
     # Merging the same batches in another order, one of them twice, gives the same table.
     parts = sorted(os.listdir(f"{loc}/page_revision.parquet"))
@@ -95,7 +96,7 @@ def test_activity_windows(spark, data_root, scratch):
     loc = f"{scratch}/dump"
     _split_copy(src, loc, {"page_revision": 3})
     out, ck = f"{scratch}/act", f"{scratch}/act_ck"
-    stream_jobs.start_activity_stream(spark, loc, out, ck).awaitTermination()
+    stream_jobs.start_activity_stream(spark, loc, out, ck, files_per_batch=1).awaitTermination()
     got = _rows(stream_jobs.read_activity(spark, out))
     revs = spark.read.parquet(f"{src}/page_revision.parquet").dropDuplicates(["rev_id"])
     pages = spark.read.parquet(f"{src}/wiki_page.parquet")
@@ -130,11 +131,22 @@ def test_link_counts_survive_restarts_and_late_revisions(spark, data_root, scrat
     loc = f"{scratch}/dump"
     _split_copy(src, loc, {"page_revision": 4})
     changes, counts = f"{scratch}/changes", f"{scratch}/counts"
-    q = link_counts.start_link_change_stream(spark, loc, changes, f"{scratch}/ck1", available_now=False)
+    q = link_counts.start_link_change_stream(spark, loc, changes, f"{scratch}/ck1", files_per_batch=1, available_now=False)
     while not q.recentProgress:
         q.awaitTermination(1)
     q.stop()
     for _ in range(2):
-        link_counts.start_link_change_stream(spark, loc, changes, f"{scratch}/ck1").awaitTermination()
+        link_counts.start_link_change_stream(spark, loc, changes, f"{scratch}/ck1", files_per_batch=1).awaitTermination()
         link_counts.start_link_count_stream(spark, changes, counts, f"{scratch}/ck2").awaitTermination()
     assert_same_rows(link_counts.read_link_counts(spark, counts), src, link_counts.LINK_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("start, table", [
+    (stream_jobs.start_activity_stream, "page_revision"),
+])
+def test_a_backlog_of_small_files_is_one_batch(spark, data_root, scratch, start, table):
+    loc = f"{scratch}/dump"
+    _split_copy(f"{data_root}/sf0.001", loc, {table: 3})
+    query = start(spark, loc, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1

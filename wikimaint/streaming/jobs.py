@@ -79,7 +79,7 @@ def start_null_pending_stream(spark: SparkSession, location: str, output: str,
 
 
 def start_latest_text_stream(spark: SparkSession, location: str, target: str,
-                             checkpoint: str, files_per_batch: int = 1,
+                             checkpoint: str, files_per_batch: int | None = None,
                              available_now: bool = True):
     """Start the latest-text stream: each batch of revisions adds its newest
     ones to the table at ``target``. A batch replayed after a restart is merged
@@ -110,7 +110,7 @@ def activity_stream(wiki: Wiki, revision_stream: DataFrame) -> DataFrame:
 
 
 def start_activity_stream(spark: SparkSession, location: str, output: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True):
+                          files_per_batch: int | None = None, available_now: bool = True):
     """Start the activity stream; each batch's updated windows are written as
     ``batch=<id>`` under ``output``, see :func:`read_activity`."""
     wiki = Wiki(spark, location)
