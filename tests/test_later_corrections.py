@@ -166,3 +166,9 @@ def test_sketches_pass_through_cycles(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "c"), ("top", "a")], "src string, dst string")
     nodes = own.unionByName(spark.createDataFrame([("top", None)], "node string, sketch binary"))
     assert {tuple(r) for r in merged_below(nodes, edges).collect()} == {("a", 3), ("b", 3), ("c", 3), ("d", 1), ("top", 3)}
+
+
+def test_title_keys_are_never_broadcast(spark):
+    titles = spark.createDataFrame([("abcdef",), ("abcxyz",)], "title string")
+    pairs = nearest_titles.nearest_pairs(titles, titles.limit(1))
+    assert "SortMergeJoin [key" in pairs._jdf.queryExecution().executedPlan().toString()
