@@ -59,3 +59,15 @@ def test_a_word_speaks_for_every_category(spark):
     share = 607 / 2000
     weight = math.log((7 + 5 * share) / (20 + 5) / share)
     assert weight > 0 and (got.category, got.score) == ("Large", pytest.approx(weight + math.log(20)))
+
+
+def test_pages_meet_all_categories_block_by_block(spark, monkeypatch):
+    # Made-up pages: every page shares its word with every category.
+    monkeypatch.setattr(suggestions, "PAGES_AT_ONCE", 30)
+    monkeypatch.setattr(suggestions, "CATEGORIES_AT_ONCE", 40)
+    known = spark.createDataFrame([(i, "shared" if i < 300 else "other") for i in range(600)], "page_id long, text string")
+    members = spark.createDataFrame([(i, f"Cat_{i // 3:03d}") for i in range(300)], "page_id long, category string")
+    pages = spark.createDataFrame([(i, "shared") for i in range(100)] + [(100, None)], "page_id long, text string")
+    best = suggestions.suggest_categories(pages, known, members, top=2)
+    assert sorted((r.page_id, r.rank, r.category) for r in best.collect()) == [
+        (i, rank, f"Cat_{rank - 1:03d}") for i in range(101) for rank in (1, 2)]

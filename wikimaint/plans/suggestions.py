@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wikimaint.functions.titles import NS_ARTICLE, NS_DRAFT
 from wikimaint.operators.revisions import current_text
@@ -25,11 +29,9 @@ TOP_CATEGORIES = 3
 SMOOTHING = 5.0
 # Weight of the logarithm of a category's size beside the words.
 PRIOR = 1.0
-# Words on at least this share of the known pages speak for many categories. Their
-# weights are copied so often, and each page looks into one copy, so that no single
-# task has all the work for such a word. There are at most n / FREQUENT_SHARE of them
-# where pages have n distinct words on average, whatever the number of pages.
-FREQUENT_SHARE, WORD_COPIES = 0.01, 32
+# Pages and categories that one task scores against each other. Scores of all pairs
+# never leave their task; only each page's best categories do.
+PAGES_AT_ONCE, CATEGORIES_AT_ONCE = 1 << 16, 1 << 14
 ACCURACY_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 ACCURACY_RANKS = (1, 3, 5)
 
@@ -61,29 +63,74 @@ def suggest_categories(pages: DataFrame, known: DataFrame, memberships: DataFram
     joint = (words.join(members, "page_id").groupBy("category", "word")
              .agg(F.count(F.lit(1)).alias("together")))
     own_share = (F.col("together") + smoothing * F.col("share")) / (F.col("size") + smoothing)
-    frequent = F.col("share") >= FREQUENT_SHARE
     weights = (joint.join(share, "word").join(sizes, "category")
-               .select("category", "word", "share", F.log(own_share / F.col("share")).alias("weight"))
-               .filter(F.col("weight") > 0)
-               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(frequent, WORD_COPIES - 1).otherwise(0)))))
-    asked = (pages.select("page_id", F.explode(distinct_words(F.col("text"))).alias("word"))
-             .join(F.broadcast(share.filter(frequent)), "word", "left")
-             .withColumn("copy", F.when(F.col("share").isNull(), 0).otherwise(
-                 F.pmod(F.xxhash64("page_id"), F.lit(WORD_COPIES)).cast("int"))))
-    # Summed per page and category in each task before the shuffle.
-    found = asked.drop("share").join(weights, ["word", "copy"]).select("page_id", "category", "weight")
-    # The largest categories are candidates for every page.
-    largest = (sizes.orderBy(F.desc("size"), "category").limit(top)
-               .agg(F.collect_list("category")).scalar())
-    always = pages.select("page_id", F.explode(largest).alias("category"), F.lit(0.0).alias("weight"))
-    scored = (found.unionByName(always).groupBy("page_id", "category")
-              .agg(F.sum("weight").alias("evidence")).join(sizes, "category")
-              .withColumn("score", F.col("evidence") + prior * F.log("size")))
+               .select("category", F.xxhash64("word").alias("word"), F.log(own_share / F.col("share")).alias("weight"))
+               .filter(F.col("weight") > 0).groupBy("category")
+               .agg(F.collect_list(F.struct("word", "weight")).alias("words")))
+
+    def blocks(rows: DataFrame, at_once: int) -> Column:
+        return F.greatest(F.ceil(rows.agg(F.count(F.lit(1))).scalar() / at_once), F.lit(1)).cast("int")
+
+    def block(key: str, count: Column) -> Column:
+        return F.pmod(F.xxhash64(key), count).cast("int")
+
+    def numbers(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    # Every block of pages meets every block of categories.
+    page_blocks, category_blocks = blocks(pages, PAGES_AT_ONCE), blocks(sizes, CATEGORIES_AT_ONCE)
+    asked = (pages.groupBy("page_id").agg(F.flatten(F.collect_list(distinct_words(F.col("text")))).alias("words"))
+             .select("page_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
+                     block("page_id", page_blocks).alias("page_block"))
+             .withColumn("category_block", numbers(category_blocks)))
+    known_words = (sizes.join(weights, "category", "left")
+                   .select("category", "size", "words.word", "words.weight",
+                           block("category", category_blocks).alias("category_block"))
+                   .withColumn("page_block", numbers(page_blocks)))
+    schema = StructType([pages.schema["page_id"], *sizes.schema.fields]).add("score", "double")
+    keys = ["page_block", "category_block"]
+    best = asked.groupBy(*keys).cogroup(known_words.groupBy(*keys)).applyInArrow(
+        lambda own, known: _best_of_block(own, known, top, prior), schema)
     order = Window.partitionBy("page_id").orderBy(F.desc("score"), F.desc("size"), "category")
-    return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("page_id", "category", "score", "rank"))
 
 
+def _best_of_block(pages: pa.Table, categories: pa.Table, top: int, prior: float) -> pa.Table:
+    """``page_id, category, size, score`` of the ``top`` best ``categories`` of each of ``pages``."""
+    categories = categories.sort_by([("size", "descending"), ("category", "ascending")])  # the order of ties
+    count = len(categories)
+
+    def lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """All values of a column of lists, and how many each row has."""
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+        return pc.list_flatten(column).to_numpy(), sizes
+
+    words, sizes = lists(categories["word"])
+    weights, _ = lists(categories["weight"])
+    order = np.argsort(words, kind="stable")
+    words, weights, places = words[order], weights[order], np.repeat(np.arange(count), sizes)[order]
+    asked, sizes = lists(pages["words"])
+    first, last = np.searchsorted(words, asked), np.searchsorted(words, asked, "right")
+    ends = np.cumsum(sizes)
+    by_size = prior * np.log(categories["size"].to_numpy())
+    ranks = min(top, count)
+    found, scores = np.zeros((len(pages), ranks), np.int64), np.zeros((len(pages), ranks))
+    for page, (start, end) in enumerate(zip(ends - sizes, ends) if ranks else ()):
+        spans = [slice(a, b) for a, b in zip(first[start:end], last[start:end]) if a < b]
+        score = by_size.copy()
+        if spans:
+            score += np.bincount(np.concatenate([places[s] for s in spans]),
+                                 np.concatenate([weights[s] for s in spans]), count)
+        for rank in range(ranks):
+            best = found[page, rank] = score.argmax()
+            scores[page, rank] = score[best]
+            score[best] = -np.inf
+    chosen = categories.select(["category", "size"]).take(pa.array(found.ravel()))
+    ids = pages["page_id"].take(pa.array(np.repeat(np.arange(len(pages)), ranks)))
+    return pa.table({"page_id": ids, "category": chosen["category"], "size": chosen["size"], "score": scores.ravel()})
+
+
 def article_categories(wiki: Wiki) -> DataFrame:
     """``page_id, category`` of article memberships, maintenance categories left out."""
     cl = exclude_substrings(wiki.category_link.select("cl_from", "cl_to"), "cl_to")
