@@ -145,6 +145,7 @@ def test_link_counts_survive_restarts_and_late_revisions(spark, data_root, scrat
     (stream_jobs.start_activity_stream, "page_revision"),
     (stream_jobs.start_patrol_stream, "triage_page"),
     (stream_jobs.start_null_pending_stream, "pending_review"),
+    (link_counts.start_link_change_stream, "page_revision"),
 ])
 def test_a_backlog_of_small_files_is_one_batch(spark, data_root, scratch, start, table):
     loc = f"{scratch}/dump"

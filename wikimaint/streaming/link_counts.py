@@ -57,7 +57,7 @@ def _changes(page: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def start_link_change_stream(spark: SparkSession, location: str, output: str, checkpoint: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the first stream: revisions in, signed link changes appended once to ``output``."""
     revisions = read_stream(spark, location, "page_revision", files_per_batch)
     changes = article_links(Wiki(spark, location), revisions).groupBy("page_id").applyInPandasWithState(
