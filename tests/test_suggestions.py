@@ -71,3 +71,16 @@ def test_pages_meet_all_categories_block_by_block(spark, monkeypatch):
     best = suggestions.suggest_categories(pages, known, members, top=2)
     assert sorted((r.page_id, r.rank, r.category) for r in best.collect()) == [
         (i, rank, f"Cat_{rank - 1:03d}") for i in range(101) for rank in (1, 2)]
+
+
+def test_accuracy_does_not_depend_on_the_blocks(spark, monkeypatch):
+    # Made-up drafts: each of 60 topics has its own word.
+    def word(i):
+        return "topic" + chr(97 + i % 60 // 10) + chr(97 + i % 10)
+
+    rows = [(i, "Draft", T0 if i < 240 else suggestions.ACCURACY_CUTOFF, word(i), [word(i).title()]) for i in range(300)]
+    drafts = wiki_of(spark, accepted_draft=rows).accepted_draft
+    monkeypatch.setattr(suggestions, "PAGES_AT_ONCE", 25)
+    monkeypatch.setattr(suggestions, "CATEGORIES_AT_ONCE", 25)
+    got = suggestions.suggestion_accuracy(suggestions.held_out_suggestions(drafts)).orderBy("k").collect()
+    assert [tuple(r) for r in got] == [(k, 60, 1.0, pytest.approx(k / 60)) for k in (1, 3, 5)]
