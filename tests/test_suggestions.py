@@ -84,3 +84,26 @@ def test_accuracy_does_not_depend_on_the_blocks(spark, monkeypatch):
     monkeypatch.setattr(suggestions, "CATEGORIES_AT_ONCE", 25)
     got = suggestions.suggestion_accuracy(suggestions.held_out_suggestions(drafts)).orderBy("k").collect()
     assert [tuple(r) for r in got] == [(k, 60, 1.0, pytest.approx(k / 60)) for k in (1, 3, 5)]
+
+
+def test_large_categories_are_counted_in_parts(spark, monkeypatch):
+    # Made-up pages: 40 of one category, counted seven at a time, and one without words.
+    known = spark.createDataFrame([(i, "shared own" if i < 40 else "shared") for i in range(80)] + [(80, None)],
+                                  "page_id long, text string")
+    members = spark.createDataFrame([(i, "Own" if i < 40 else "Other") for i in range(80)] + [(80, "Silent")],
+                                    "page_id long, category string")
+    pages = spark.createDataFrame([(1, "own")], "page_id long, text string")
+
+    def best():
+        rows = suggestions.suggest_categories(pages, known, members)
+        shuffled = rows._jdf.queryExecution().executedPlan().toString()
+        return [(r.category, r.score) for r in rows.orderBy("rank").collect()], shuffled
+
+    whole, plan = best()
+    monkeypatch.setattr(suggestions, "PAGES_COUNTED_AT_ONCE", 7)
+    share = 40 / 81
+    weight = math.log((40 + 5 * share) / 45 / share)
+    assert best()[0] == whole == [("Own", pytest.approx(weight + math.log(40))), ("Other", pytest.approx(math.log(40))),
+                                  ("Silent", 0.0)]
+    # Single words never leave the task that read them off a text, but for the totals over all pages.
+    assert "hashpartitioning(category" in plan and "hashpartitioning(word" not in plan

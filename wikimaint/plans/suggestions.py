@@ -32,6 +32,8 @@ PRIOR = 1.0
 # Pages and categories that one task scores against each other. Scores of all pairs
 # never leave their task; only each page's best categories do.
 PAGES_AT_ONCE, CATEGORIES_AT_ONCE = 1 << 16, 1 << 14
+# Pages of one category whose words one task counts, and lists that hold the words of all pages.
+PAGES_COUNTED_AT_ONCE, WORD_PARTS = 10_000, 64
 ACCURACY_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 ACCURACY_RANKS = (1, 3, 5)
 
@@ -53,20 +55,25 @@ def suggest_categories(pages: DataFrame, known: DataFrame, memberships: DataFram
     score, rank``; nothing when no known page has a category. Ties go to the
     larger category, then by name.
     """
-    words = known.select("page_id", F.explode(distinct_words(F.col("text"))).alias("word"))
     members = memberships.join(known.select("page_id"), "page_id", "left_semi")
     sizes = members.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
-    total = known.agg(F.count(F.lit(1))).scalar()
-    share = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).select(
-        "word", (F.col("uses") / total).alias("share"))
-    # Pages per category and word, combined before the shuffle.
-    joint = (words.join(members, "page_id").groupBy("category", "word")
-             .agg(F.count(F.lit(1)).alias("together")))
-    own_share = (F.col("together") + smoothing * F.col("share")) / (F.col("size") + smoothing)
-    weights = (joint.join(share, "word").join(sizes, "category")
-               .select("category", F.xxhash64("word").alias("word"), F.log(own_share / F.col("share")).alias("weight"))
-               .filter(F.col("weight") > 0).groupBy("category")
-               .agg(F.collect_list(F.struct("word", "weight")).alias("words")))
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        """Words of ``rows`` and how many of them have each, as lists per ``keys``."""
+        words = rows.select(*keys, F.explode(distinct_words(F.col("text"))).alias("word"))
+        return (words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("uses"))
+                .withColumn("part", F.col("part") if "part" in keys else F.pmod("word", F.lit(WORD_PARTS)).cast("int"))
+                .groupBy(*[k for k in keys if k != "part"], "part")
+                .agg(F.collect_list(F.struct("word", F.col("uses").cast("int").alias("uses"))).alias("words")))
+
+    # Texts are moved to their categories and counted there, since they are far smaller
+    # than their words; a large category is counted in several parts.
+    parts = F.ceil(F.col("size") / PAGES_COUNTED_AT_ONCE)
+    placed = members.join(sizes, "category").withColumn("part", F.pmod(F.xxhash64("page_id"), parts).cast("int"))
+    filed = known.select("page_id", "text").join(placed, "page_id").select("category", "size", "part", "text")
+    category_words = counted(filed.repartition("category", "part"), "category", "size", "part")
+    all_words = counted(known).select(
+        F.lit(None).cast("string").alias("category"), known.agg(F.count(F.lit(1))).scalar().alias("size"), "words")
 
     def blocks(rows: DataFrame, at_once: int) -> Column:
         return F.greatest(F.ceil(rows.agg(F.count(F.lit(1))).scalar() / at_once), F.lit(1)).cast("int")
@@ -79,40 +86,64 @@ def suggest_categories(pages: DataFrame, known: DataFrame, memberships: DataFram
 
     # Every block of pages meets every block of categories.
     page_blocks, category_blocks = blocks(pages, PAGES_AT_ONCE), blocks(sizes, CATEGORIES_AT_ONCE)
-    asked = (pages.groupBy("page_id").agg(F.flatten(F.collect_list(distinct_words(F.col("text")))).alias("words"))
-             .select("page_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
-                     block("page_id", page_blocks).alias("page_block"))
+    asked = (pages.groupBy("page_id").agg(F.collect_list("text").alias("texts"))
+             .select("page_id", F.transform(F.flatten(F.transform("texts", distinct_words)), lambda w: F.xxhash64(w))
+                     .alias("words"), block("page_id", page_blocks).alias("page_block"))
              .withColumn("category_block", numbers(category_blocks)))
-    known_words = (sizes.join(weights, "category", "left")
-                   .select("category", "size", "words.word", "words.weight",
-                           block("category", category_blocks).alias("category_block"))
+    # Categories are listed once more without words, for those whose pages have none.
+    known_words = (category_words.drop("part").unionByName(sizes, allowMissingColumns=True)
+                   .withColumn("category_block", block("category", category_blocks))
+                   .unionByName(all_words.withColumn("category_block", numbers(category_blocks)))
+                   .select("category", "size", "words.word", "words.uses", "category_block")
                    .withColumn("page_block", numbers(page_blocks)))
     schema = StructType([pages.schema["page_id"], *sizes.schema.fields]).add("score", "double")
     keys = ["page_block", "category_block"]
     best = asked.groupBy(*keys).cogroup(known_words.groupBy(*keys)).applyInArrow(
-        lambda own, known: _best_of_block(own, known, top, prior), schema)
+        lambda own, known: _best_of_block(own, known, top, smoothing, prior), schema)
     order = Window.partitionBy("page_id").orderBy(F.desc("score"), F.desc("size"), "category")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("page_id", "category", "score", "rank"))
 
 
-def _best_of_block(pages: pa.Table, categories: pa.Table, top: int, prior: float) -> pa.Table:
-    """``page_id, category, size, score`` of the ``top`` best ``categories`` of each of ``pages``."""
-    categories = categories.sort_by([("size", "descending"), ("category", "ascending")])  # the order of ties
-    count = len(categories)
+def _best_of_block(pages: pa.Table, known: pa.Table, top: int, smoothing: float, prior: float) -> pa.Table:
+    """``page_id, category, size, score`` of the ``top`` best categories of each of ``pages``.
 
+    ``known`` has the words of each category in one or more rows, and those of all
+    known pages in rows without a category.
+    """
     def lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All values of a column of lists, and how many each row has."""
         sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
         return pc.list_flatten(column).to_numpy(), sizes
 
-    words, sizes = lists(categories["word"])
-    weights, _ = lists(categories["weight"])
-    order = np.argsort(words, kind="stable")
-    words, weights, places = words[order], weights[order], np.repeat(np.arange(count), sizes)[order]
     asked, sizes = lists(pages["words"])
-    first, last = np.searchsorted(words, asked), np.searchsorted(words, asked, "right")
     ends = np.cumsum(sizes)
+    everywhere = known.filter(pc.is_null(known["category"]))
+    known = known.filter(pc.is_valid(known["category"])).sort_by(
+        [("size", "descending"), ("category", "ascending")])  # the order of ties
+    names = known["category"].combine_chunks()
+    new = np.ones(len(known), bool)
+    new[1:] = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+    categories, count = known.select(["category", "size"]).filter(pa.array(new)), int(new.sum())
+
+    # Uses of each word in each category, parts of a category summed up.
+    words, lengths = lists(known["word"])
+    uses, places = lists(known["uses"])[0], np.repeat(np.cumsum(new) - 1, lengths)
+    wanted = np.isin(words, asked)
+    words, uses, places = words[wanted], uses[wanted], places[wanted]
+    order = np.lexsort((places, words))
+    words, uses, places = words[order], uses[order], places[order]
+    first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (places[1:] != places[:-1]))[:len(words)])
+    uses = np.add.reduceat(uses, first, dtype=float) if len(first) else uses.astype(float)
+    words, places = words[first], places[first]
+
+    all_words, _ = lists(everywhere["word"])
+    order = np.argsort(all_words)
+    share = lists(everywhere["uses"])[0][order[np.searchsorted(all_words, words, sorter=order)]] / (
+        everywhere["size"][0].as_py() if len(everywhere) else 1)
+    weights = np.log((uses + smoothing * share) / (categories["size"].to_numpy()[places] + smoothing) / share)
+    words, weights, places = words[weights > 0], weights[weights > 0], places[weights > 0]
+    first, last = np.searchsorted(words, asked), np.searchsorted(words, asked, "right")
     by_size = prior * np.log(categories["size"].to_numpy())
     ranks = min(top, count)
     found, scores = np.zeros((len(pages), ranks), np.int64), np.zeros((len(pages), ranks))
@@ -126,7 +157,7 @@ def _best_of_block(pages: pa.Table, categories: pa.Table, top: int, prior: float
             best = found[page, rank] = score.argmax()
             scores[page, rank] = score[best]
             score[best] = -np.inf
-    chosen = categories.select(["category", "size"]).take(pa.array(found.ravel()))
+    chosen = categories.take(pa.array(found.ravel()))
     ids = pages["page_id"].take(pa.array(np.repeat(np.arange(len(pages)), ranks)))
     return pa.table({"page_id": ids, "category": chosen["category"], "size": chosen["size"], "score": scores.ravel()})
 
