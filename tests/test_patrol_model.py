@@ -56,3 +56,19 @@ def test_scores_every_unreviewed_redirect(spark):
     rows = out.collect()
     assert len(rows) == 10
     assert all(0.5 < r.score <= 1.0 and r.reason == "Rule C" for r in rows)
+
+
+def test_redirects_are_computed_once(spark):
+    # Made-up reviews; each row counts how often it is computed.
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        seen.add(1)
+        return title
+
+    rows = patrol_model.reviewed_redirects(_wiki(spark, 20))
+    n = rows.count()
+    scored = patrol_model.scored_undecided(rows.withColumn("title", counted("title")))
+    assert scored.count() == 10 and scored.filter("score > 0.5").count() > 0
+    assert seen.value == n == 30

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikimaint.config import ensure_checkpoint_dir
 from wikimaint.functions.redirects import AUTOPATROL, RULE_LABELS, patrol_reason
 from wikimaint.functions.titles import NS_ARTICLE
 from wikimaint.plans.redirects import autopatrol_allowlist, classify_redirects, redirect_candidates
@@ -94,7 +95,9 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def scored_undecided(rows: DataFrame) -> DataFrame:
     """Undecided redirects of ``rows`` (see :func:`with_features`) with their
     score, learned from the decided ones; 0.5 for all when none is decided."""
-    features = with_features(rows)
+    # Both are read several times, by every pass of the fit among others.
+    ensure_checkpoint_dir(rows.sparkSession)
+    features = with_features(rows.checkpoint()).checkpoint()
     undecided = features.filter(F.col("label").isNull())
     known = labelled(features)
     if known.isEmpty():
