@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tests.builders import T0, page, wiki_of
+from wikimaint.operators.graph import pagerank
 from wikimaint.plans import graphs
 
 
@@ -91,3 +92,20 @@ def test_pagerank_on_dump_matches_numpy(spark, data_root):
     got = {r.page_id: r.rank for r in graphs.link_pagerank(w).collect()}
     assert len(got) == n
     assert max(abs(got[v] - rank[index[v]]) for v in ids) < 1e-10
+
+
+def test_pagerank_leaves_edges_in_place(spark, monkeypatch):
+    nodes, edges = graphs.article_graph(_article_wiki(spark, 4, [(1, 2), (2, 3), (3, 1), (4, 1)]))
+    plans, frame = [], type(nodes)
+    write = frame.checkpoint
+
+    def noted(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    settings = "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"
+    before = [spark.conf.get(k) for k in settings]
+    pagerank(nodes, edges, tol=0.5)  # few rounds
+    assert plans[-1].count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(dst" in plans[-1]
+    assert before == [spark.conf.get(k) for k in settings]

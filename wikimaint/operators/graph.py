@@ -9,8 +9,10 @@ lost executor costs one round, not the whole history.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikimaint.config import ensure_checkpoint_dir
@@ -20,6 +22,30 @@ from wikimaint.config import ensure_checkpoint_dir
 COMPACT_EVERY = 8
 
 
+# Edges that one task of a round handles.
+EDGES_PER_TASK = 250_000
+
+
+@contextmanager
+def steady_partitions(spark: SparkSession, edges: int) -> Iterator[None]:
+    """Run rounds with a fixed number of partitions that suits ``edges``.
+
+    Checkpoints written under adaptive execution forget how their rows are
+    partitioned, so every round would shuffle the whole graph again. The session's
+    settings are put back afterwards.
+    """
+    own = {"spark.sql.adaptive.enabled": "false",
+           "spark.sql.shuffle.partitions": str(math.ceil(edges / EDGES_PER_TASK) + 1)}
+    before = {k: spark.conf.get(k) for k in own}
+    try:
+        for k, v in own.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -198,13 +224,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
-    e = edges.select("src", "dst").distinct()
+    e = edges.select("src", "dst").distinct().checkpoint()
+    with steady_partitions(spark, e.count()):
+        return _ranked(nodes, e, n, damping, tol)
+
+
+def _ranked(nodes: DataFrame, e: DataFrame, n: int, damping: float, tol: float) -> DataFrame:
+    """The rounds of :func:`pagerank` over ``n`` nodes and distinct edges ``e``.
+    Edges and ranks stay where they are; only summed contributions move."""
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = e.join(out, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
     weighted = weighted.repartition("src").checkpoint()
     outdeg = nodes.select("node").join(out, nodes.node == out.src, "left").select(
         "node", F.coalesce("_out", F.lit(0)).alias("_out"))
-    ranks = outdeg.select("node", "_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = outdeg.select("node", "_out", F.lit(1.0 / n).alias("rank")).repartition("node").checkpoint()
     dangling = ranks.filter(F.col("_out") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(math.ceil(math.log(tol / 2, damping)) + 1):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
