@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tests.builders import T0, page, wiki_of
+from wikimaint.operators import graph
 from wikimaint.operators.graph import pagerank
 from wikimaint.plans import graphs
 
@@ -30,6 +31,18 @@ def test_descendants_and_cycles(spark):
     assert cycles == {"Root": 2, "A": 3, "B": 3, "C": 2, "D": 1}
 
 
+def test_cycles_take_few_rounds_on_long_paths(spark, monkeypatch):
+    """A path of 80 categories that ends in a ring of 30 with a short cut."""
+    path = [(f"P{i}", f"P{i + 1}") for i in range(79)] + [("P79", "R0")]
+    ring = [(f"R{i}", f"R{(i + 1) % 30}") for i in range(30)] + [("R5", "R4"), ("R7", "R9"), ("R20", "R20")]
+    rounds, contraction = [], graph._contraction
+    monkeypatch.setattr(graph, "_contraction", lambda *a: rounds.append(contraction(*a)) or rounds[-1])
+    w = _cat_wiki(spark, path + ring)
+    got = {r.category: r.cycle_length for r in graphs.category_cycles(w).collect()}
+    assert got == {f"R{i}": 29 for i in range(30)} | {"R4": 2, "R5": 2, "R8": 30, "R20": 1}
+    assert len(rounds) == 1 and max(map(len, rounds)) < 25
+
+
 def _article_wiki(spark, n, links):
     pages = [page(i, 0, f"P{i}") for i in range(1, n + 1)]
     pages.append(page(n + 1, 0, "Redir", 1))

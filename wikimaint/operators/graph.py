@@ -15,7 +15,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikimaint.config import ensure_checkpoint_dir
+from wikimaint.config import ensure_checkpoint_dir, run_folder
+from wikimaint.sources.parts import PartTable
+from wikimaint.sources.sinks import stored
 
 # Visited sets are kept as a union of checkpointed pieces and compacted
 # into one checkpoint after this many pieces.
@@ -81,70 +83,84 @@ def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _union(visited).filter(F.col("depth") > 0)
 
 
-# Peeling steps composed into one checkpointed round of trimming: each
-# round is cheap, so several peels share one job.
-PEELS_PER_ROUND = 3
+def _contraction(edges: DataFrame, folder: str) -> list[DataFrame]:
+    """Take nodes out of a graph in rounds, until no edge is left.
 
+    Paths through a node that goes live on as edges between its neighbours, so
+    distances and reachability among the others stay as they are. A round takes
+    out many nodes, none next to each other, and only such as need no more new edges
+    than they had; so long paths and trees take a number of rounds that grows with the
+    logarithm of their length. Where no node is like that, the limit is raised, which
+    happens only once every node lies on or between cycles.
 
-def _peel(e: DataFrame) -> DataFrame:
-    has_out = e.select(F.col("src").alias("_n")).distinct()
-    has_in = e.select(F.col("dst").alias("_n")).distinct()
-    return (e.join(has_in, e.src == has_in._n, "left_semi")
-            .join(has_out, e.dst == has_out._n, "left_semi"))
-
-
-def trim_acyclic(edges: DataFrame) -> DataFrame:
-    """Edges left after repeatedly removing nodes without in- or out-edges.
-
-    Only nodes that lie on a cycle, or between cycles, keep edges.
+    Returns the edges of each round, ``src, dst, steps, gone``: ``gone`` is the end
+    that the round takes out, null where both stay. Loops are left out.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").distinct().checkpoint()
-    size = e.count()
+    rounds: list[DataFrame] = []
+    limit = 1
+    e = edges.filter("src != dst").select("src", "dst", F.lit(1).alias("steps")).distinct()
     while True:
-        kept = e
-        for _ in range(PEELS_PER_ROUND):
-            kept = _peel(kept)
-        kept = kept.checkpoint()
-        kept_size = kept.count()
-        if kept_size == size:
-            return kept
-        e, size = kept, kept_size
+        turn = F.lit(len(rounds))
+        ends = e.select(F.col("src").alias("gone"), F.col("dst").alias("_other"), F.lit(1).alias("_out")).unionByName(
+            e.select(F.col("dst").alias("gone"), F.col("src").alias("_other"), F.lit(0).alias("_out")))
+        # A node may go if its hash is below those of all its neighbours.
+        going = ends.groupBy("gone").agg(
+            F.sum("_out").alias("_outs"), F.count(F.lit(1)).alias("_all"),
+            F.min(F.xxhash64("_other", turn)).alias("_least")).filter(
+            (F.col("_outs") * (F.col("_all") - F.col("_outs")) <= limit * F.col("_all"))
+            & (F.xxhash64("gone", turn) < F.col("_least")))
+        links = stored(
+            e.join(going.select(F.col("gone").alias("src"), F.col("gone").alias("_a")), "src", "left")
+            .join(going.select(F.col("gone").alias("dst"), F.col("gone").alias("_b")), "dst", "left")
+            .select("src", "dst", "steps", F.coalesce("_a", "_b").alias("gone")), folder, f"edges-{len(rounds)}")
+        left, taken = links.agg(F.count(F.lit(1)), F.count("gone")).first()
+        if left == 0:
+            return rounds
+        rounds.append(links)
+        limit = 1 if taken else limit * 2
+        bridges = _through(links).filter("before != after").select(
+            F.col("before").alias("src"), F.col("after").alias("dst"), (F.col("steps_in") + F.col("steps_out")).alias("steps"))
+        e = links.filter("gone IS NULL").select("src", "dst", "steps").unionByName(bridges).groupBy("src", "dst").agg(
+            F.min("steps").alias("steps"))
+
+
+def _through(links: DataFrame) -> DataFrame:
+    """Ways through the nodes that a round takes out: ``gone, before, steps_in, after, steps_out``."""
+    into = links.filter("gone = dst").select("gone", F.col("src").alias("before"), F.col("steps").alias("steps_in"))
+    onward = links.filter("gone = src").select("gone", F.col("dst").alias("after"), F.col("steps").alias("steps_out"))
+    return into.join(onward, "gone")
 
 
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """Fewest steps from each node back to itself, for nodes on a cycle.
 
-    Runs a breadth-first search from every node that survives
-    :func:`trim_acyclic`; a search stops once it returns to its start. Work
-    grows with the reachable pairs inside cyclic parts of the graph.
+    Nodes are taken out of the graph in rounds (:func:`_contraction`) and put back in
+    reverse order. A node that comes back learns its distances from and to its neighbours
+    from those between the neighbours. Only pairs on a common cycle have a way back.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = trim_acyclic(edges)
-    starts = e.select(F.col("src").alias("start")).distinct()
-    frontier = starts.select("start", F.col("start").alias("node")).checkpoint()
-    visited = [frontier]
-    found: list[DataFrame] = []
-    depth = 0
-    while True:
-        depth += 1
-        # One expansion per round, checkpointed once; returns and the new
-        # frontier are both cheap filters of it.
-        step = (frontier.join(e, frontier.node == e.src)
-                .select("start", F.col("dst").alias("node")).distinct()).checkpoint()
-        closed = step.filter(F.col("start") == F.col("node")).select(
-            F.col("start").alias("node"), F.lit(depth).alias("cycle_length"))
-        found = _compact(found + [closed])
-        done = _union(found).select(F.col("node").alias("start"))
-        new = (step.filter(F.col("start") != F.col("node"))
-               .join(_union(visited), ["start", "node"], "left_anti")
-               .join(done, "start", "left_anti")).checkpoint()
-        if new.isEmpty():
-            return _union(found)
-        visited = _compact(visited + [new])
-        frontier = new
+    folder = run_folder(spark, "cycles")
+    e = stored(edges.select("src", "dst").distinct(), folder, "edges")
+    # Fewest steps from ``after`` back to ``before``; a node's own cycle where both are the same.
+    back = PartTable(spark, f"{folder}/back")
+    back.append(e.filter("src = dst").select(F.col("src").alias("before"), F.col("dst").alias("after"), F.lit(1).alias("back")))
+    with steady_partitions(spark, e.count()):
+        for links in reversed(_contraction(e, folder)):
+            ways = _through(links)
+            closed = ways.filter("before = after").withColumn("back", F.lit(0)).unionByName(
+                ways.filter("before != after").join(back.read(), ["before", "after"]))
+            whole = F.col("steps_in") + F.col("back") + F.col("steps_out")
+            pairs = closed.select(F.explode(F.array(
+                F.struct(F.col("gone").alias("before"), "after", (F.col("back") + F.col("steps_in")).alias("back")),
+                F.struct("before", F.col("gone").alias("after"), (F.col("steps_out") + F.col("back")).alias("back")),
+                F.struct(F.col("gone").alias("before"), F.col("gone").alias("after"), whole.alias("back")),
+                # The neighbour's own way round, which the contraction drops as a loop.
+                F.when(F.col("before") == F.col("after"), F.struct("before", "after", whole.alias("back"))))).alias("_p"))
+            back.append(pairs.filter("_p IS NOT NULL").select("_p.*").groupBy("before", "after").agg(
+                F.min("back").alias("back")))
+    return back.read().filter("before = after").groupBy(F.col("before").alias("node")).agg(
+        F.min("back").alias("cycle_length"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
