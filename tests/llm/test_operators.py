@@ -201,6 +201,13 @@ def test_classifiers_rank_held_out_texts(spark, module, column):
     assert {r.score for r in module.score_documents(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_features_become_sparse_vectors(spark):
+    places = pa.array([[9], [0, 2], [], [1]], pa.list_(pa.int32()))[1:]
+    got = toxicity.sparse_vectors(places, np.array([0.5, 1.5, -2.0])).to_pylist()
+    assert got == [{"type": 0, "size": 3, "indices": i, "values": v}
+                   for i, v in (([0, 2], [0.5, -2.0]), ([], []), ([1], [1.5]))]
+
+
 def test_toxicity_sees_short_words_in_any_script(spark):
     # "zorg" and "зорг" are made-up slurs.
     docs = [(i, text(i, 40) + (" zorg" if i % 4 == 1 else " Зорг" if i % 4 == 3 else "")) for i in range(400)]

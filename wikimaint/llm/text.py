@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wikimaint.config import run_folder
 
@@ -135,7 +136,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int
     return (np.concatenate(parts) if parts else words[:0]), np.cumsum(sizes)
 
 
-def arrow_map(df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+def arrow_map(df: DataFrame, schema: str | StructType, fn: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
               ) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wikimaint.llm.labelled import labelled_texts
 from wikimaint.llm.text import arrow_map, held_out, load, mix, written
@@ -31,6 +32,8 @@ SMOOTHING = 10.0
 LEAST_ERRORS = 2.0
 PENALTY = 1e-3
 FOLDS, HELD_OUT_FOLD = 5, 0
+# Texts whose features a task holds at once.
+ROWS_AT_ONCE = 500
 
 
 def gram_buckets(texts: pa.Array, among: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -74,6 +77,16 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
     return ratio
 
 
+def sparse_vectors(places: pa.ListArray, scale: np.ndarray) -> pa.StructArray:
+    """Sparse vectors, in the layout of Spark's vector type, with ``scale[i]`` at each of a row's ``places``."""
+    n, flat = len(places), places.flatten()
+    offsets = pa.array(np.append(0, np.cumsum(places.value_lengths().to_numpy())), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(n, np.int8)), pa.array(np.full(n, len(scale), np.int32)),
+         pa.ListArray.from_arrays(offsets, flat), pa.ListArray.from_arrays(offsets, pa.array(scale[flat.to_numpy()]))],
+        ["type", "size", "indices", "values"])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
                  fold: int = HELD_OUT_FOLD) -> tuple[np.ndarray, float]:
     """Bucket weights and intercept learned from ``labels.toxic``.
@@ -92,9 +105,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
     weights = np.zeros(BUCKETS, np.float32)
 
     def informative(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        own = [np.searchsorted(used, g).astype(np.int32) for g in gram_buckets(batch.column("text"), kept)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(own, pa.list_(pa.int32()))], ["label", "places"])
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(first, ROWS_AT_ONCE)
+            own = [np.searchsorted(used, g).astype(np.int32) for g in gram_buckets(part.column("text"), kept)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("label"), pa.array(own, pa.list_(pa.int32()))], ["label", "places"])
 
     rows = written(arrow_map(texts.select("label", "text"), "label int, places array<int>", informative),
                    "toxicity-features")
@@ -103,13 +118,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
         return weights, 0.0
     scale = spark.sparkContext.broadcast(ratio[used])  # at most 8 MB
 
-    @F.udf(VectorUDT())
-    def scaled(places):
-        return Vectors.sparse(len(scale.value), places, scale.value[places])
+    def scaled(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(first, ROWS_AT_ONCE)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("label"), sparse_vectors(part.column("places"), scale.value)], ["label", "features"])
 
     share = F.when(F.col("label") == 1, sum(sizes.values()) / sizes[1]).otherwise(sum(sizes.values()) / sizes[0])
+    features = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("features", VectorUDT())])
     model = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="share", maxIter=50).fit(
-        rows.select("label", scaled("places").alias("features"), share.alias("share")))
+        arrow_map(rows, features, scaled).withColumn("share", share))
     weights[used] = model.coefficients.toArray() * ratio[used]
     return weights, float(model.intercept)
 
