@@ -31,7 +31,7 @@ def test_descendants_and_cycles(spark):
     assert cycles == {"Root": 2, "A": 3, "B": 3, "C": 2, "D": 1}
 
 
-def test_cycles_take_few_rounds_on_long_paths(spark, monkeypatch):
+def test_cycles_and_trees_take_few_rounds_on_long_paths(spark, monkeypatch):
     """A path of 80 categories that ends in a ring of 30 with a short cut."""
     path = [(f"P{i}", f"P{i + 1}") for i in range(79)] + [("P79", "R0")]
     ring = [(f"R{i}", f"R{(i + 1) % 30}") for i in range(30)] + [("R5", "R4"), ("R7", "R9"), ("R20", "R20")]
@@ -40,7 +40,9 @@ def test_cycles_take_few_rounds_on_long_paths(spark, monkeypatch):
     w = _cat_wiki(spark, path + ring)
     got = {r.category: r.cycle_length for r in graphs.category_cycles(w).collect()}
     assert got == {f"R{i}": 29 for i in range(30)} | {"R4": 2, "R5": 2, "R8": 30, "R20": 1}
-    assert len(rounds) == 1 and max(map(len, rounds)) < 25
+    counts = {r.category: r.pages for r in graphs.category_tree_page_counts(w).collect()}
+    assert len(counts) == 111 and set(counts.values()) <= {0, 1} and counts["Elsewhere"] == 1
+    assert len(rounds) == 2 and max(map(len, rounds)) < 25
 
 
 def _article_wiki(spark, n, links):

@@ -192,8 +192,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("component"))
 
 
-# Steps along the edges that share one checkpoint.
-STEPS_PER_ROUND = 5
+# Sketches that weigh as much as one edge in a task.
+SKETCHES_PER_EDGE = 0.1
 
 
 def merged_below(sketches: DataFrame, edges: DataFrame) -> DataFrame:
@@ -201,28 +201,38 @@ def merged_below(sketches: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``sketches`` has ``node, sketch`` (null where a node has none of its own) and
     names every node, ``edges`` has ``src, dst``. Returns ``node, members``, the estimate of the merged
-    sketch. Each step hands on only sketches that grew in the step before, so the
-    work ends when nothing grows any more, also on cycles: merging a sketch twice
-    changes nothing. A sketch has a bounded size, however much it counts.
+    sketch. Nodes are taken out of the graph in rounds (:func:`_contraction`), leaving their
+    sketches to the nodes above them; put back in reverse order, each is merged with the
+    finished sketches of the nodes below it. So a sketch moves a few times, however long
+    the paths are, and cycles need no care: merging a sketch twice changes nothing.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    above = edges.filter(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("node")).agg(
-        F.collect_set("src").alias("_above")).checkpoint()
-    own = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
-    state = sketches.select("node", "sketch", own.alias("members"), (own > 0).alias("grew")).checkpoint()
-    while not state.filter("grew").isEmpty():
-        for _ in range(STEPS_PER_ROUND):
-            # A node keeps its sketch and hands a copy to each node above it.
-            takers = F.when(F.col("grew") & F.col("_above").isNotNull(), F.col("_above")).otherwise(F.array())
-            handed = state.join(above, "node", "left").select(
-                "sketch", "node", "members", F.explode(F.concat(F.array("node"), takers)).alias("_taker"))
-            merged = handed.groupBy(F.col("_taker").alias("node")).agg(
-                F.hll_union_agg("sketch").alias("sketch"),
-                F.max(F.when(F.col("_taker") == F.col("node"), F.col("members"))).alias("_before"))
-            size = F.hll_sketch_estimate("sketch")
-            state = merged.select("node", "sketch", size.alias("members"), (size != F.col("_before")).alias("grew"))
-        state = state.checkpoint()
-    return state.select("node", "members")
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = run_folder(spark, "merged-below")
+    e = stored(edges.select("src", "dst").distinct(), folder, "edges")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.when(F.count("sketch") > 0, F.hll_union_agg("sketch")).alias("sketch"))
+
+    with steady_partitions(spark, int(e.count() / SKETCHES_PER_EDGE)):
+        rounds = _contraction(e, folder)
+        own, states = sketches.select("node", "sketch"), []
+        for i, links in enumerate(rounds):
+            ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "gone").groupBy("node").agg(
+                F.coalesce(F.max(F.col("gone") == F.col("node")), F.lit(False)).alias("goes"))
+            # Nodes without edges are finished; ``goes`` is null for them.
+            state = stored(own.join(ends, "node", "left"), folder, f"own-{i}")
+            left_to = links.filter("gone = dst").select(F.col("dst").alias("node"), F.col("src").alias("_above")).join(
+                state.filter("goes AND sketch IS NOT NULL"), "node").select(F.col("_above").alias("node"), "sketch")
+            own = merged(state.filter("NOT goes").select("node", "sketch").unionByName(left_to))
+            states.append(state)
+        done = PartTable(spark, f"{folder}/done")
+        done.append(own)
+        for links, state in reversed(list(zip(rounds, states))):
+            below = links.filter("gone = src").select(F.col("src").alias("_top"), F.col("dst").alias("node")).join(
+                done.read().filter("sketch IS NOT NULL"), "node").select(F.col("_top").alias("node"), "sketch")
+            done.append(merged(state.filter("goes IS NOT FALSE").select("node", "sketch").unionByName(below)))
+    return done.read().select("node", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("members"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
