@@ -53,3 +53,14 @@ def assert_same_rows(df, location: str, sql: str, ordered: bool = False):
                [tuple(_norm(v) for v in r) for r in d_rows]
     else:
         assert normalized(s_rows) == normalized(d_rows)
+
+
+def shuffled_bytes(df) -> int:
+    """Runs ``df`` and returns the bytes that its own plan shuffled (adaptive execution has to be off)."""
+    df.collect()
+
+    def total(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
