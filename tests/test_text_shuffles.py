@@ -50,3 +50,9 @@ def test_current_text_shuffles_the_texts_of_its_pages(spark, large_pages):
     assert texts.count() == 5
     for rows in (texts, rewrites.fix_stub_names(w)):
         assert 5 * len(TEXT) <= shuffled_bytes(rows) < 400 * len(TEXT)
+
+
+def test_applying_edits_shuffles_the_texts_of_edited_pages(spark, large_pages):
+    outcomes = rewrites.apply_page_edits(_wiki(spark))
+    assert [r.status for r in outcomes.collect()] == ["applied"] * 5
+    assert 5 * len(TEXT) <= shuffled_bytes(outcomes) < 400 * len(TEXT)
