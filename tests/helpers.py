@@ -57,6 +57,7 @@ def assert_same_rows(df, location: str, sql: str, ordered: bool = False):
 
 def shuffled_bytes(df) -> int:
     """Runs ``df`` and returns the bytes that its own plan shuffled (adaptive execution has to be off)."""
+    df = df.select("*")  # a plan of its own, since one run before skips its shuffles
     df.collect()
 
     def total(node) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import page, rev, wiki_of
 from tests.helpers import shuffled_bytes
 from wikimaint.operators.revisions import MARK_WORDS, current_text, near_revisions
-from wikimaint.plans import rewrites
+from wikimaint.plans import ingest, rewrites
 
 TEXT = "{{Asbox|name=Old}}" + "x" * 1000
 
@@ -56,3 +56,26 @@ def test_applying_edits_shuffles_the_texts_of_edited_pages(spark, large_pages):
     outcomes = rewrites.apply_page_edits(_wiki(spark))
     assert [r.status for r in outcomes.collect()] == ["applied"] * 5
     assert 5 * len(TEXT) <= shuffled_bytes(outcomes) < 400 * len(TEXT)
+
+
+def test_only_doubtful_revisions_are_shuffled(spark, large_pages):
+    w = _wiki(spark)
+    # Made up: two copies of a revision, and two revisions of a page that does not exist, one of them twice.
+    more = [rev(10, 1, TEXT), rev(10, 1, TEXT), rev(7, 5000, TEXT), rev(8, 5000, None), rev(8, 5000, None)]
+    w = w.with_table("page_revision", w.page_revision.union(spark.createDataFrame(more, w.page_revision.schema)))
+    rows = ingest.revision_rows(w)
+    assert sorted((r.rev_id, r.known) for r in rows.collect()) == [(7, False), (8, False)] + [
+        (i * 10, True) for i in range(1, 2001)]
+    assert len(TEXT) <= shuffled_bytes(rows) < 400 * len(TEXT)
+
+
+def test_page_texts_are_shuffled_once_for_publishing(spark, large_pages):
+    w = _wiki(spark)
+    outcomes = spark.createDataFrame(
+        [(1, 10, "applied", "new"), (2, 20, "conflict", "refused"), (3, 30, "unchanged", TEXT)],
+        "page_id long, base_rev_id long, status string, content string")
+    texts = rewrites.updated_page_text(w, outcomes)
+    assert texts.columns == ["page_id", "namespace", "full_title", "rev_id", "content"]
+    got = {r.page_id: r.content for r in texts.collect()}
+    assert got == {i: "new" if i == 1 else TEXT for i in range(1, 2001)}
+    assert 2000 * len(TEXT) <= shuffled_bytes(texts) < 3000 * len(TEXT)

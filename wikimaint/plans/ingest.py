@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikimaint.operators.revisions import mark_revisions
 from wikimaint.sources.sinks import write_table, write_with_quarantine
 from wikimaint.sources.tables import SCHEMAS, Wiki
 
@@ -25,7 +26,8 @@ MAX_TITLE_BYTES = 255
 
 def page_rejections(wiki: Wiki) -> DataFrame:
     """Distinct page rows with ``reason``: the first rule a row breaks, or null."""
-    rows = wiki.wiki_page.select(*PAGE_COLUMNS).distinct()
+    # Copies meet by id, as the count per id needs them, so rows move once for both.
+    rows = wiki.wiki_page.select(*PAGE_COLUMNS).repartition("page_id").distinct()
     by_id = Window.partitionBy("page_id")
     by_name = Window.partitionBy("page_namespace", "page_title")
     title = F.col("page_title")
@@ -49,11 +51,24 @@ def ingest_wiki_pages(wiki: Wiki) -> DataFrame:
 
 def revision_rows(wiki: Wiki) -> DataFrame:
     """One row per revision id (repeated rows are identical copies) with
-    ``known``: whether the revision's page exists."""
-    revs = wiki.page_revision.select(*REVISION_COLUMNS).dropDuplicates(["rev_id"])
+    ``known``: whether the revision's page exists.
+
+    Both are first looked up on the ids alone. Rows that are neither repeated
+    nor of an unknown page then pass as they are, so their texts stay in place.
+    """
+    revs = wiki.page_revision.select(*REVISION_COLUMNS)
     pages = wiki.wiki_page.select(F.col("page_id").alias("_pid")).distinct()
-    joined = revs.join(pages, revs.rev_page == pages._pid, "left")
-    return joined.select(*REVISION_COLUMNS, F.col("_pid").isNotNull().alias("known"))
+
+    def with_page(rows: DataFrame) -> DataFrame:
+        return rows.join(pages, rows.rev_page == pages._pid, "left")
+
+    doubtful = (with_page(revs.select("rev_id", "rev_page")).groupBy("rev_id")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.count("_pid").alias("_known"))
+                .filter((F.col("_rows") > 1) | (F.col("_known") == 0)).select("rev_id"))
+    marked = mark_revisions(revs, doubtful)
+    checked = with_page(marked.filter("near").dropDuplicates(["rev_id"]))
+    return marked.filter("not near").select(*REVISION_COLUMNS, F.lit(True).alias("known")).union(
+        checked.select(*REVISION_COLUMNS, F.col("_pid").isNotNull().alias("known")))
 
 
 def ingest_revision_dump(wiki: Wiki) -> DataFrame:

@@ -57,11 +57,10 @@ def publish_wiki_tables(wiki: Wiki, out: str) -> DataFrame:
     pending.publish_pending_queue(wiki, f"{out}/pending")
     write_table(rewrites.all_page_edits(wiki), f"{out}/page_edit")
     edits = spark.read.parquet(f"{out}/page_edit")
-    snapshot = current_page_text(wiki)
-    edited = snapshot.join(edits.select("page_id"), "page_id", "left_semi")
-    outcomes = rewrites.apply_edits(edited, edits)
+    edited = wiki.wiki_page.join(edits.select("page_id"), "page_id", "left_semi")
+    outcomes = rewrites.apply_edits(current_page_text(wiki, edited), edits)
     write_with_quarantine(
-        rewrites.updated_snapshot(snapshot, outcomes),
+        rewrites.updated_page_text(wiki, outcomes),
         outcomes.filter(F.col("status") == "conflict").withColumn("reason", F.lit("page_changed_since")),
         f"{out}/page_text")
 
